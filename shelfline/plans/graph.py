@@ -1,0 +1,40 @@
+"""Connected components of a bipartite graph by min-label propagation.
+
+Used to split ordered admission problems (checkouts competing for the same
+items) into independent groups that can be decided in parallel. Each round is
+two joins and two aggregates; labels are checkpointed every round to cut
+lineage. Rounds stop when no label changes; the number of rounds grows with
+the graph's diameter, not its size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.plans.joins import checkpoint_dir
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+    """Component label of every left node: the smallest left id reachable through shared right nodes.
+
+    ``edges`` holds (left, right) pairs; ``left`` ids must be orderable.
+    Returns (left, component).
+    """
+    checkpoint_dir(edges.sparkSession)
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
+    labels = e.select("l").distinct().withColumn("c", F.col("l"))
+    for _ in range(max_rounds):
+        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("c").alias("rc"))
+        new = e.join(right_labels, "r").groupBy("l").agg(F.min("rc").alias("c2"))
+        merged = labels.join(new, "l", "left").select(
+            "l", F.least(F.col("c"), F.coalesce(F.col("c2"), F.col("c"))).alias("c"),
+            (F.coalesce(F.col("c2"), F.col("c")) < F.col("c")).alias("_moved"))
+        merged = merged.checkpoint(eager=True)
+        moved = merged.filter("_moved").limit(1).count()
+        labels = merged.drop("_moved")
+        if moved == 0:
+            break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return labels.select(F.col("l").alias(left), F.col("c").alias("component"))

@@ -2,18 +2,20 @@
 
 A :class:`Warehouse` is a folder of append-only Parquet tables:
 
-``ledger/etl_run_id=<n>/business_date=<d>/``
+``ledger/run=<token>/business_date=<d>/``
     signed stock events with their ``event_id`` (load order across all passes);
-``staging_outcomes/etl_run_id=<n>/``
+``staging_outcomes/run=<token>/``
     what each pass did with every row it handled (loaded, rejected, skipped),
     with the row's normalised content so quarantined rows can be retried
     even when the feed that carried them is a stream that will not resend them;
-``dim_product/etl_run_id=<n>/``, ``dim_store/etl_run_id=<n>/``
+``dim_product/run=<token>/``, ``dim_store/run=<token>/``
     type-1 dimension snapshots, one per pass;
-``etl_runs/etl_run_id=<n>/``
-    the run audit. It is written last, so it is the commit record: readers
-    see only runs with an audit row, and a pass that dies half way leaves
-    nothing visible. No path is ever overwritten.
+``etl_runs/run=<token>/``
+    the run audit (run id, token, counts, largest event id). It is written
+    last, so it is the commit record: readers see only attempts with an
+    audit row, and a pass that dies half way - or a replayed streaming batch
+    that retries it - leaves an orphan folder nobody reads. Every attempt
+    writes under a fresh token, so no path is ever overwritten.
 
 :func:`run_etl` retries every quarantined row, loads each ``source_ref`` at
 most once across passes, and does nothing (and logs no run) when no row is
@@ -35,7 +37,7 @@ from shelfline.plans.joins import checkpoint_dir, number_rows
 
 OUTCOME_COLUMNS = etl.EVENT_COLUMNS + ["load_status", "note", "event_id"]
 
-RUN_SCHEMA = ("etl_run_id int, trigger_source string, started_at timestamp, finished_at timestamp, "
+RUN_SCHEMA = ("etl_run_id int, run string, trigger_source string, started_at timestamp, finished_at timestamp, "
               "rows_read bigint, rows_loaded bigint, rows_rejected bigint, rows_skipped bigint, "
               "max_event_id bigint")
 
@@ -52,9 +54,9 @@ class Warehouse:
         """A new, empty warehouse folder under the cluster's shared checkpoint folder."""
         return cls(spark, os.path.join(checkpoint_dir(spark), f"shelfline-{name}-{uuid.uuid4().hex}"))
 
-    def path(self, table: str, run_id: int | None = None) -> str:
+    def path(self, table: str, token: str | None = None) -> str:
         base = f"{self.root}/{table}"
-        return base if run_id is None else f"{base}/etl_run_id={run_id}"
+        return base if token is None else f"{base}/run={token}"
 
     def _exists(self, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -68,19 +70,21 @@ class Warehouse:
             return self.spark.createDataFrame([], RUN_SCHEMA)
         return self.spark.read.schema(RUN_SCHEMA).parquet(self.path("etl_runs"))
 
-    def run_state(self) -> tuple[list[int], int]:
-        """Committed run ids and the largest event id so far (one row per pass reaches the driver)."""
-        rows = self.runs().select("etl_run_id", "max_event_id").collect()
-        ids = sorted(r["etl_run_id"] for r in rows)
+    def run_state(self) -> tuple[dict[str, int], int]:
+        """Committed attempts (token -> run id) and the largest event id so far; one row per pass."""
+        rows = self.runs().select("etl_run_id", "run", "max_event_id").collect()
+        tokens = {r["run"]: r["etl_run_id"] for r in rows}
         top = max((r["max_event_id"] or 0 for r in rows), default=0)
-        return ids, int(top)
+        return tokens, int(top)
 
-    def _committed(self, table: str, schema: str | None = None) -> DataFrame | None:
-        ids, _ = self.run_state()
-        if not ids or not self._exists(table):
+    def _committed(self, table: str) -> DataFrame | None:
+        """Rows of committed attempts only, tagged with their run id (the token map is one row per pass)."""
+        tokens, _ = self.run_state()
+        if not tokens or not self._exists(table):
             return None
         df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
-        return df.filter(F.col("etl_run_id").isin(ids))
+        runs = self.spark.createDataFrame(list(tokens.items()), "run string, etl_run_id int")
+        return df.join(F.broadcast(runs), "run", "inner").drop("run")
 
     def ledger(self) -> DataFrame:
         df = self._committed("ledger")
@@ -140,8 +144,9 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
     pending = pending_events(warehouse, incoming.select(*etl.EVENT_COLUMNS))
     if pending.isEmpty():
         return None
-    ids, top_event = warehouse.run_state()
-    run_id = (max(ids) + 1) if ids else 1
+    tokens, top_event = warehouse.run_state()
+    run_id = (max(tokens.values()) + 1) if tokens else 1
+    token = uuid.uuid4().hex
     started = spark.range(1).select(F.current_timestamp()).first()[0]
 
     # Dimensions are refreshed on every pass that has work.
@@ -149,23 +154,23 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
                                         warehouse.dimension("dim_product"))
     dim_store = dims.load_dim_store(tables["store_code_map"], tables["store_master"],
                                     warehouse.dimension("dim_store"))
-    dim_product.drop("change").write.parquet(warehouse.path("dim_product", run_id))
-    dim_store.drop("change").write.parquet(warehouse.path("dim_store", run_id))
-    dim_product = spark.read.parquet(warehouse.path("dim_product", run_id))
-    dim_store = spark.read.parquet(warehouse.path("dim_store", run_id))
+    dim_product.drop("change").write.parquet(warehouse.path("dim_product", token))
+    dim_store.drop("change").write.parquet(warehouse.path("dim_store", token))
+    dim_product = spark.read.parquet(warehouse.path("dim_product", token))
+    dim_store = spark.read.parquet(warehouse.path("dim_store", token))
 
     masters = etl.Masters(tables["item_allow_list"], dim_product, tables["store_code_map"], dim_store)
     validated = etl.validate_events(etl.conform_events(pending, masters, tz)).checkpoint(eager=True)
 
     facts = number_rows(etl.valid_events(validated), etl.load_order(), "event_id", start=top_event)
-    facts.write.partitionBy("business_date").parquet(warehouse.path("ledger", run_id))
-    loaded = spark.read.parquet(warehouse.path("ledger", run_id)).select("source_ref", "event_id")
+    facts.write.partitionBy("business_date").parquet(warehouse.path("ledger", token))
+    loaded = spark.read.parquet(warehouse.path("ledger", token)).select("source_ref", "event_id")
 
     status = etl.load_status(validated).select("source_ref", "load_status", "note")
     outcomes = validated.select(*etl.EVENT_COLUMNS).join(status, "source_ref", "inner").join(
         loaded, "source_ref", "left")
-    outcomes.select(*OUTCOME_COLUMNS).write.parquet(warehouse.path("staging_outcomes", run_id))
-    written = spark.read.parquet(warehouse.path("staging_outcomes", run_id))
+    outcomes.select(*OUTCOME_COLUMNS).write.parquet(warehouse.path("staging_outcomes", token))
+    written = spark.read.parquet(warehouse.path("staging_outcomes", token))
 
     audit = written.agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -174,11 +179,11 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
         F.count_if(F.col("load_status") == "skipped").alias("rows_skipped"),
         F.max("event_id").alias("max_event_id"),
     ).select(
-        F.lit(run_id).alias("etl_run_id"), F.lit(trigger).alias("trigger_source"),
+        F.lit(run_id).alias("etl_run_id"), F.lit(token).alias("run"), F.lit(trigger).alias("trigger_source"),
         F.lit(started).cast("timestamp").alias("started_at"), F.current_timestamp().alias("finished_at"),
         "rows_read", "rows_loaded", "rows_rejected", "rows_skipped",
         F.coalesce(F.col("max_event_id"), F.lit(top_event)).cast("long").alias("max_event_id"),
     )
     # The audit row is the commit record, written last.
-    audit.coalesce(1).write.parquet(warehouse.path("etl_runs", run_id))
+    audit.coalesce(1).write.parquet(warehouse.path("etl_runs", token))
     return run_id

@@ -1,0 +1,20 @@
+"""Task-side Python for grouped pandas folds.
+
+Functions handed to ``applyInPandas`` are shipped to executors by value, so a
+job runs even where this package is not installed on the workers.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+
+
+def portable(fn: Callable) -> Callable:
+    """Return ``fn`` after registering its module to be pickled by value with each task."""
+    module = sys.modules.get(fn.__module__)
+    if module is not None:
+        cloudpickle.register_pickle_by_value(module)
+    return fn
