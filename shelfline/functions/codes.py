@@ -39,16 +39,18 @@ def _case(key: Column, mapping: dict, default=None) -> Column:
     return expr.otherwise(F.lit(default))
 
 
+def _signed(sign: Column, units: Column) -> Column:
+    return F.when(sign == 0, F.lit(0)).otherwise(sign * units).cast("int")
+
+
 def shelf_delta(event_type: Column, units: Column) -> Column:
-    """Signed change of shelf units for an event; 0 for unknown or null types."""
-    sign = _case(event_type, {k: v[0] for k, v in EVENT_DELTAS.items()}, 0)
-    return F.coalesce(sign * units, F.lit(0)).cast("int")
+    """Signed change of shelf units for an event; 0 for types that do not move the shelf or are null."""
+    return _signed(_case(event_type, {k: v[0] for k, v in EVENT_DELTAS.items()}, 0), units)
 
 
 def reserved_delta(event_type: Column, units: Column) -> Column:
-    """Signed change of reserved units for an event; 0 for unknown or null types."""
-    sign = _case(event_type, {k: v[1] for k, v in EVENT_DELTAS.items()}, 0)
-    return F.coalesce(sign * units, F.lit(0)).cast("int")
+    """Signed change of reserved units for an event; 0 for types that do not move reserved units or are null."""
+    return _signed(_case(event_type, {k: v[1] for k, v in EVENT_DELTAS.items()}, 0), units)
 
 
 def reservation_event_type(status: Column) -> Column:

@@ -1,0 +1,28 @@
+runs AS (
+    SELECT sync_no, min(run_at) AS run_at FROM website_sync_lines WHERE status = 'done' GROUP BY sync_no
+),
+shown AS (
+    SELECT DISTINCT s.sync_no, s.item_no, s.after_qty, r.run_at FROM website_sync_lines s JOIN runs r USING (sync_no)
+),
+blocked AS (
+    SELECT e.*,
+           (SELECT max_by(r.sync_no, (r.run_at, r.sync_no)) FROM runs r WHERE r.run_at < e.arrival_ts) AS prev_sync
+      FROM ledger e WHERE e.event_type = 'checkout_blocked'
+),
+causes AS (
+SELECT b.source_ref, b.order_ref AS basket, b.event_ts AS attempted_at, b.product_code, b.units AS quantity_in_bag,
+       b.store_code AS pickup_store,
+       (sh.after_qty - coalesce((SELECT sum(l.units) FROM ledger l WHERE l.product_code = b.product_code
+                                   AND l.event_type = 'reservation' AND l.arrival_ts > sh.run_at
+                                   AND (l.arrival_ts, l.event_ts, l.stage, l.source_ref)
+                                       < (b.arrival_ts, b.event_ts, b.stage, b.source_ref)), 0))::BIGINT
+           AS website_showed,
+       coalesce((SELECT sum(l.quantity_change) FROM ledger l WHERE l.product_code = b.product_code
+                   AND (l.arrival_ts, l.event_ts, l.stage, l.source_ref)
+                       < (b.arrival_ts, b.event_ts, b.stage, b.source_ref)), 0)::BIGINT AS actual_combined_at_checkout
+  FROM blocked b LEFT JOIN shown sh ON sh.sync_no = b.prev_sync AND sh.item_no = b.product_code
+)
+-- select
+SELECT *, CASE WHEN actual_combined_at_checkout < quantity_in_bag THEN 'stale website stock'
+               ELSE 'stock split across stores' END AS reason
+  FROM causes

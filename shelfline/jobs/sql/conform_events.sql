@@ -1,0 +1,3 @@
+-- select
+SELECT source_ref, event_type, item_no, product_code, store_code, pickup_store_code, business_date, event_ts, units,
+       quantity_change, reserved_change FROM conformed

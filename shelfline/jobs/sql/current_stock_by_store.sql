@@ -1,0 +1,15 @@
+grid AS (
+    SELECT s.store_code, s.store_name, p.product_code, p.product_name, p.category,
+           coalesce((SELECT sum(quantity_change) FROM ledger l WHERE l.store_code = s.store_code
+                      AND l.product_code = p.product_code), 0)::BIGINT AS in_store_quantity,
+           coalesce((SELECT sum(reserved_change) FROM ledger l WHERE l.store_code = s.store_code
+                      AND l.product_code = p.product_code), 0)::BIGINT AS reserved_quantity,
+           (SELECT max(event_ts) FROM ledger l WHERE l.store_code = s.store_code
+             AND l.product_code = p.product_code) AS last_event_at
+      FROM dim_store_physical s CROSS JOIN dim_product p
+)
+-- select
+SELECT store_code, store_name, product_code, product_name, category, in_store_quantity, reserved_quantity,
+       (in_store_quantity + reserved_quantity)::BIGINT AS total_on_hand, in_store_quantity <= 2 AS low_stock,
+       last_event_at
+  FROM grid

@@ -1,0 +1,14 @@
+sales AS (
+    SELECT business_date AS full_date,
+           CASE WHEN event_type = 'store_sale' THEN store_code ELSE pickup_store_code END AS store_code,
+           product_code, CASE WHEN event_type = 'store_sale' THEN 'in-store' ELSE 'online' END AS channel,
+           CASE WHEN event_type = 'cancellation' THEN -units ELSE units END AS units
+      FROM ledger WHERE event_type IN ('store_sale', 'reservation', 'cancellation')
+)
+-- select
+SELECT s.full_date, strftime(s.full_date, '%A') AS day_name, isodow(s.full_date) >= 6 AS is_weekend,
+       d.store_name, s.channel, p.category,
+       sum(s.units)::BIGINT AS units_sold, sum(s.units * p.unit_price)::DECIMAL(31, 2) AS sales_value_at_current_price
+  FROM sales s JOIN dim_product p USING (product_code)
+  LEFT JOIN (SELECT store_code, min(store_name) AS store_name FROM dim_store_physical GROUP BY ALL) d USING (store_code)
+ GROUP BY s.full_date, s.store_code, d.store_name, s.channel, p.category

@@ -1,0 +1,6 @@
+-- select
+SELECT 'manual' AS trigger_source, count(*) AS rows_read,
+       count(*) FILTER (WHERE event_type IS NOT NULL AND reject_reason IS NULL) AS rows_loaded,
+       count(*) FILTER (WHERE event_type IS NOT NULL AND reject_reason IS NOT NULL) AS rows_rejected,
+       count(*) FILTER (WHERE event_type IS NULL) AS rows_skipped
+  FROM validated HAVING count(*) > 0

@@ -1,0 +1,3 @@
+-- select
+SELECT source_ref, event_type, product_code, store_code, pickup_store_code, business_date, event_ts, arrival_ts, units,
+       quantity_change, reserved_change, order_ref, source_system FROM ledger

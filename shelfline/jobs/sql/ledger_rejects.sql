@@ -1,0 +1,3 @@
+-- select
+SELECT source_ref, source_system, stg_table, item_no, store_source_code, reject_reason
+  FROM validated WHERE event_type IS NOT NULL AND reject_reason IS NOT NULL

@@ -1,0 +1,10 @@
+grid AS (
+    SELECT s.store_code, p.product_code,
+           coalesce((SELECT sum(quantity_change) FROM ledger l WHERE l.store_code = s.store_code
+                      AND l.product_code = p.product_code), 0) <= 2 AS low
+      FROM dim_store_physical s CROSS JOIN dim_product p
+)
+-- select
+SELECT store_code, count(*) FILTER (WHERE low)::BIGINT AS low_count,
+       coalesce(string_agg(product_code, ', ' ORDER BY product_code) FILTER (WHERE low), '') AS low_products
+  FROM grid GROUP BY store_code

@@ -1,0 +1,3 @@
+-- select
+SELECT source_ref, stg_table, source_system, event_type, skip_reason, store_source_code, pickup_source_code, item_no,
+       units, event_ts, order_ref FROM events

@@ -1,0 +1,13 @@
+shown AS (
+    SELECT w.item_no AS product_code, p.product_name, w.available_quantity AS online_shown,
+           coalesce((SELECT sum(quantity_change) FROM ledger l WHERE l.product_code = w.item_no), 0)::BIGINT
+               AS actual_in_store,
+           w.last_synced_at AS synced_at
+      FROM web_catalogue w JOIN dim_product p ON p.product_code = w.item_no
+)
+-- select
+SELECT product_code, product_name, online_shown, actual_in_store, (online_shown - actual_in_store)::BIGINT AS overstated_by,
+       CASE WHEN online_shown > actual_in_store THEN 'overstated - oversell risk'
+            WHEN online_shown < actual_in_store THEN 'understated - lost sales risk' ELSE 'matches' END AS status,
+       synced_at
+  FROM shown

@@ -1,0 +1,13 @@
+stock AS (SELECT DISTINCT store_no, item_no, in_store_quantity, reserved_quantity FROM shelf_stock),
+bal AS (SELECT store_code, product_code, sum(quantity_change)::BIGINT AS wi, sum(reserved_change)::BIGINT AS wr
+          FROM ledger GROUP BY ALL)
+-- select
+SELECT s.store_no, s.item_no, x.store_code, l.item_no AS product_code, s.in_store_quantity AS source_in_store,
+       b.wi AS warehouse_in_store, s.reserved_quantity AS source_reserved, b.wr AS warehouse_reserved,
+       CASE WHEN l.item_no IS NULL THEN 'unknown item' WHEN x.store_code IS NULL THEN 'unmapped store'
+            WHEN s.in_store_quantity <> coalesce(b.wi, 0) OR s.reserved_quantity <> coalesce(b.wr, 0)
+                THEN 'quantity differs' ELSE 'match' END AS status
+  FROM stock s
+  LEFT JOIN xref x ON x.source_system = 'STORE' AND x.source_code = s.store_no
+  LEFT JOIN listed l ON l.item_no = s.item_no
+  LEFT JOIN bal b ON b.store_code = x.store_code AND b.product_code = l.item_no

@@ -1,0 +1,2 @@
+-- select
+SELECT source_ref, attempt_no, basket_id, item_no, quantity, pickup_cp_code, result, attempted_at FROM stg_checkout

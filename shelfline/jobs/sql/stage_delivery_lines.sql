@@ -1,0 +1,3 @@
+-- select
+SELECT source_ref, delivery_no, line_no, supplier_id, supplier_order_no, location_code, item_no, cartons,
+       units_per_carton, delivered_at_utc FROM stg_delivery

@@ -1,0 +1,2 @@
+-- select
+SELECT source_ref, sale_no, line_no, store_no, item_no, quantity, sold_at FROM stg_sale

@@ -1,0 +1,6 @@
+-- select
+SELECT source_ref, stg_table,
+       CASE WHEN event_type IS NULL THEN 'skipped' WHEN reject_reason IS NOT NULL THEN 'rejected' ELSE 'loaded' END
+           AS load_status,
+       coalesce(reject_reason, skip_reason) AS note
+  FROM validated

@@ -1,0 +1,31 @@
+runs AS (
+    SELECT sync_no, min(run_at) AS run_at FROM website_sync_lines WHERE status = 'done' GROUP BY sync_no
+),
+windows AS (
+    SELECT sync_no, (SELECT max(r2.run_at) FROM runs r2 WHERE (r2.run_at, r2.sync_no) < (r.run_at, r.sync_no))
+               AS window_start, run_at AS window_end
+      FROM runs r
+),
+touched AS (
+    SELECT DISTINCT w.sync_no, w.window_start, w.window_end, l.store_code, l.product_code
+      FROM windows w JOIN ledger l ON l.arrival_ts <= w.window_end
+       AND (w.window_start IS NULL OR l.arrival_ts > w.window_start)
+),
+balances AS (
+    SELECT t.*,
+           coalesce((SELECT sum(quantity_change) FROM ledger l WHERE l.store_code = t.store_code
+                      AND l.product_code = t.product_code AND l.arrival_ts <= t.window_start), 0) AS in_before,
+           coalesce((SELECT sum(quantity_change) FROM ledger l WHERE l.store_code = t.store_code
+                      AND l.product_code = t.product_code AND l.arrival_ts <= t.window_end), 0) AS in_after,
+           coalesce((SELECT sum(reserved_change) FROM ledger l WHERE l.store_code = t.store_code
+                      AND l.product_code = t.product_code AND l.arrival_ts <= t.window_start), 0) AS res_before,
+           coalesce((SELECT sum(reserved_change) FROM ledger l WHERE l.store_code = t.store_code
+                      AND l.product_code = t.product_code AND l.arrival_ts <= t.window_end), 0) AS res_after
+      FROM touched t
+)
+-- select
+SELECT sync_no, store_code, product_code, 'in_store' AS measure, in_before::BIGINT AS before_qty,
+       in_after::BIGINT AS after_qty, in_before <> in_after AS changed FROM balances
+UNION ALL
+SELECT sync_no, store_code, product_code, 'reserved', res_before::BIGINT, res_after::BIGINT, res_before <> res_after
+  FROM balances WHERE res_before <> 0 OR res_after <> 0

@@ -1,0 +1,5 @@
+-- select
+SELECT DISTINCT s.sync_no, s.item_no AS product_code, 'ONLINE' AS store_code, 'online_available' AS measure,
+       s.before_qty, s.after_qty, s.before_qty <> s.after_qty AS changed
+  FROM website_sync_lines s JOIN dim_product p ON p.product_code = s.item_no
+ WHERE s.status = 'done'

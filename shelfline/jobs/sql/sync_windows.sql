@@ -1,0 +1,13 @@
+runs AS (
+    SELECT sync_no, min(run_at) AS run_at FROM website_sync_lines WHERE status = 'done' GROUP BY sync_no
+),
+windows AS (
+    SELECT sync_no, (SELECT max(r2.run_at) FROM runs r2 WHERE (r2.run_at, r2.sync_no) < (r.run_at, r.sync_no))
+               AS window_start, run_at AS window_end
+      FROM runs r
+)
+-- select
+SELECT sync_no, window_start, window_end,
+       (SELECT count(*) FROM ledger l WHERE l.arrival_ts <= w.window_end
+          AND (w.window_start IS NULL OR l.arrival_ts > w.window_start))::BIGINT AS events
+  FROM windows w

@@ -1,0 +1,2 @@
+-- select
+SELECT source_ref, event_type, reject_reason FROM validated

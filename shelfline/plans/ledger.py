@@ -37,6 +37,17 @@ from shelfline.plans.joins import checkpoint_dir, number_rows
 
 OUTCOME_COLUMNS = etl.EVENT_COLUMNS + ["load_status", "note", "event_id"]
 
+# File schemas of the warehouse tables (partition columns last), so empty passes read back cleanly.
+LEDGER_SCHEMA = ("source_ref string, event_type string, product_code string, store_code string, "
+                 "pickup_store_code string, event_ts timestamp, arrival_ts timestamp, units int, "
+                 "quantity_change int, reserved_change int, order_ref string, source_system string, "
+                 "stg_table string, stage int, event_id bigint, business_date date")
+OUTCOME_SCHEMA = ("source_ref string, stg_table string, source_system string, event_type string, "
+                  "skip_reason string, store_source_code string, pickup_source_code string, item_no string, "
+                  "units int, event_ts timestamp, order_ref string, arrival_ts timestamp, stage int, "
+                  "load_status string, note string, event_id bigint")
+TABLE_SCHEMAS = {"ledger": LEDGER_SCHEMA, "staging_outcomes": OUTCOME_SCHEMA}
+
 RUN_SCHEMA = ("etl_run_id int, run string, trigger_source string, started_at timestamp, finished_at timestamp, "
               "rows_read bigint, rows_loaded bigint, rows_rejected bigint, rows_skipped bigint, "
               "max_event_id bigint")
@@ -82,14 +93,17 @@ class Warehouse:
         tokens, _ = self.run_state()
         if not tokens or not self._exists(table):
             return None
-        df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        reader = self.spark.read.option("basePath", self.path(table))
+        if table in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[table] + ", run string")
+        df = reader.parquet(self.path(table))
         runs = self.spark.createDataFrame(list(tokens.items()), "run string, etl_run_id int")
         return df.join(F.broadcast(runs), "run", "inner").drop("run")
 
     def ledger(self) -> DataFrame:
         df = self._committed("ledger")
         if df is None:
-            return self.spark.createDataFrame([], _ledger_schema())
+            return self.spark.createDataFrame([], LEDGER_SCHEMA + ", etl_run_id int")
         return df
 
     def outcomes(self) -> DataFrame | None:
@@ -113,13 +127,6 @@ class Warehouse:
         return df.filter(F.col("etl_run_id") == top).drop("etl_run_id")
 
 
-def _ledger_schema() -> str:
-    return ("source_ref string, event_type string, product_code string, store_code string, "
-            "pickup_store_code string, event_ts timestamp, arrival_ts timestamp, units int, "
-            "quantity_change int, reserved_change int, order_ref string, source_system string, "
-            "stg_table string, stage int, event_id bigint, etl_run_id int, business_date date")
-
-
 def pending_events(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """New normalised rows not yet settled, plus every quarantined row (retried each pass)."""
     incoming = incoming.dropDuplicates(["source_ref"])
@@ -164,13 +171,14 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
 
     facts = number_rows(etl.valid_events(validated), etl.load_order(), "event_id", start=top_event)
     facts.write.partitionBy("business_date").parquet(warehouse.path("ledger", token))
-    loaded = spark.read.parquet(warehouse.path("ledger", token)).select("source_ref", "event_id")
+    loaded = spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.path("ledger", token)).select(
+        "source_ref", "event_id")
 
     status = etl.load_status(validated).select("source_ref", "load_status", "note")
     outcomes = validated.select(*etl.EVENT_COLUMNS).join(status, "source_ref", "inner").join(
         loaded, "source_ref", "left")
     outcomes.select(*OUTCOME_COLUMNS).write.parquet(warehouse.path("staging_outcomes", token))
-    written = spark.read.parquet(warehouse.path("staging_outcomes", token))
+    written = spark.read.schema(OUTCOME_SCHEMA).parquet(warehouse.path("staging_outcomes", token))
 
     audit = written.agg(
         F.count(F.lit(1)).alias("rows_read"),

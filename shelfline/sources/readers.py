@@ -51,11 +51,15 @@ def read_table(
 def stream_table(
     spark: SparkSession, root: str, name: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one source table with its declared schema (files arriving under ``root``)."""
+    """Streaming read of one source table with its declared schema.
+
+    The table may be one exported file or a folder that new files land in;
+    the path is given as a glob so the file source accepts either.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(root, name, fmt))
+    return reader.load(os.path.join(root, "{" + f"{name}.{fmt}" + "}"))
 
 
 class Tables(Mapping[str, DataFrame]):
