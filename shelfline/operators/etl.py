@@ -142,8 +142,13 @@ def conform_events(events: DataFrame, masters: Masters, tz: str = DEFAULT_TZ,
     xref = broadcast_if_small(masters.store_code_map.select("source_system", "source_code", "store_code")
                               .dropDuplicates(["source_system", "source_code"]))
     physical = broadcast_if_small(dims.physical_stores(masters.dim_store).select("store_code").distinct())
-    listed = masters.item_allow_list.select(F.col("item_no").alias("_listed_item")).distinct()
-    in_dim = masters.dim_product.select(F.col("product_code").alias("_dim_item")).distinct()
+    # One item lookup (allow-list and product dimension together), so the skewed event stream is joined on
+    # item once; AQE splits a hot item's partition.
+    listed = masters.item_allow_list.select(F.col("item_no").alias("_item"), F.lit(True).alias("_l")).distinct()
+    in_dim = masters.dim_product.select(F.col("product_code").alias("_item"), F.lit(True).alias("_d")).distinct()
+    items = listed.join(in_dim, "_item", "full_outer").select(
+        "_item", F.when(F.col("_l"), F.col("_item")).alias("_listed_item"),
+        F.when(F.col("_d"), F.col("_item")).alias("_dim_item"))
 
     e = events.alias("e")
     x1 = xref.alias("x1")
@@ -151,8 +156,7 @@ def conform_events(events: DataFrame, masters: Masters, tz: str = DEFAULT_TZ,
     p1 = physical.select(F.col("store_code").alias("_phys_store")).alias("p1")
     p2 = physical.select(F.col("store_code").alias("_phys_pickup")).alias("p2")
     joined = (
-        e.join(listed, F.col("e.item_no") == F.col("_listed_item"), "left")
-        .join(in_dim, F.col("e.item_no") == F.col("_dim_item"), "left")
+        e.join(items, F.col("e.item_no") == F.col("_item"), "left")
         .join(x1, (F.col("x1.source_system") == F.col("e.source_system"))
               & (F.col("x1.source_code") == F.col("e.store_source_code")), "left")
         .join(x2, (F.col("x2.source_system") == F.col("e.source_system"))
@@ -225,15 +229,21 @@ def ledger_events(tables, tz: str = DEFAULT_TZ) -> DataFrame:
     return valid_events(transform(tables, tz))
 
 
-def load_status(validated: DataFrame) -> DataFrame:
-    """Outcome of one pass for each staged row: loaded, rejected or skipped, with a note."""
-    return validated.select(
-        "source_ref", "stg_table", "source_system", "item_no", "store_source_code", "units", "event_ts",
-        "event_type", "reject_reason",
+def status_columns() -> list[Column]:
+    """load_status (loaded, rejected or skipped) and note (reject or skip reason) of a validated row."""
+    return [
         F.when(F.col("event_type").isNull(), F.lit("skipped"))
         .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("loaded")).alias("load_status"),
         F.coalesce(F.col("reject_reason"), F.col("skip_reason")).alias("note"),
+    ]
+
+
+def load_status(validated: DataFrame) -> DataFrame:
+    """Outcome of one pass for each staged row: loaded, rejected or skipped, with a note."""
+    return validated.select(
+        "source_ref", "stg_table", "source_system", "item_no", "store_source_code", "units", "event_ts",
+        "event_type", "reject_reason", *status_columns(),
     )
 
 

@@ -149,34 +149,32 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
     if incoming is None:
         incoming = etl.normalise_events(etl.StagedFeeds.from_sources(tables))
     pending = pending_events(warehouse, incoming.select(*etl.EVENT_COLUMNS))
-    if pending.isEmpty():
-        return None
     tokens, top_event = warehouse.run_state()
+
+    # Validation needs only dimension membership, so it runs against the incoming dimension rows; the
+    # checkpoint both cuts lineage and tells cheaply whether any row is waiting.
+    masters = etl.Masters.from_sources(tables)
+    validated = etl.validate_events(etl.conform_events(pending, masters, tz)).checkpoint(eager=True)
+    if validated.isEmpty():
+        return None
     run_id = (max(tokens.values()) + 1) if tokens else 1
     token = uuid.uuid4().hex
     started = spark.range(1).select(F.current_timestamp()).first()[0]
 
-    # Dimensions are refreshed on every pass that has work.
+    # Dimensions are refreshed on every pass that has work; keys of existing members never change.
     dim_product = dims.load_dim_product(tables["item_allow_list"], tables["shelf_products"],
                                         warehouse.dimension("dim_product"))
     dim_store = dims.load_dim_store(tables["store_code_map"], tables["store_master"],
                                     warehouse.dimension("dim_store"))
     dim_product.drop("change").write.parquet(warehouse.path("dim_product", token))
     dim_store.drop("change").write.parquet(warehouse.path("dim_store", token))
-    dim_product = spark.read.parquet(warehouse.path("dim_product", token))
-    dim_store = spark.read.parquet(warehouse.path("dim_store", token))
-
-    masters = etl.Masters(tables["item_allow_list"], dim_product, tables["store_code_map"], dim_store)
-    validated = etl.validate_events(etl.conform_events(pending, masters, tz)).checkpoint(eager=True)
 
     facts = number_rows(etl.valid_events(validated), etl.load_order(), "event_id", start=top_event)
     facts.write.partitionBy("business_date").parquet(warehouse.path("ledger", token))
     loaded = spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.path("ledger", token)).select(
         "source_ref", "event_id")
 
-    status = etl.load_status(validated).select("source_ref", "load_status", "note")
-    outcomes = validated.select(*etl.EVENT_COLUMNS).join(status, "source_ref", "inner").join(
-        loaded, "source_ref", "left")
+    outcomes = validated.select(*etl.EVENT_COLUMNS, *etl.status_columns()).join(loaded, "source_ref", "left")
     outcomes.select(*OUTCOME_COLUMNS).write.parquet(warehouse.path("staging_outcomes", token))
     written = spark.read.schema(OUTCOME_SCHEMA).parquet(warehouse.path("staging_outcomes", token))
 
