@@ -65,19 +65,27 @@ def price_receipts(requests: DataFrame, shelf_products: DataFrame) -> DataFrame:
 
 
 def _fold_receipts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered all-or-nothing admission of one store's contended receipts."""
+    """Ordered all-or-nothing admission of one store's contended receipts, in one pass over sorted lines."""
     stock_rows = pdf[pdf["kind"] == "stock"]
     stock = dict(zip(stock_rows["item_no"], stock_rows["qty"].astype("int64")))
     lines = pdf[pdf["kind"] == "line"].sort_values(["sold_at", "sale_no", "item_no"])
-    out = []
-    for sale_no, grp in lines.groupby(["sold_at", "sale_no"], sort=True):
-        demand = grp.groupby("item_no")["qty"].sum()
-        ok = all(stock.get(i, 0) >= d for i, d in demand.items())
+    sales = lines["sale_no"].to_numpy()
+    items = lines["item_no"].to_numpy()
+    qtys = lines["qty"].to_numpy()
+    out_sale, out_ok = [], []
+    i, n = 0, len(sales)
+    while i < n:
+        sale, demand = sales[i], {}
+        while i < n and sales[i] == sale:
+            demand[items[i]] = demand.get(items[i], 0) + int(qtys[i])
+            i += 1
+        ok = all(stock.get(k, 0) >= d for k, d in demand.items())
         if ok:
-            for i, d in demand.items():
-                stock[i] = stock.get(i, 0) - d
-        out.append((int(sale_no[1]), bool(ok)))
-    return pd.DataFrame(out, columns=["sale_no", "accepted"])
+            for k, d in demand.items():
+                stock[k] = stock.get(k, 0) - d
+        out_sale.append(int(sale))
+        out_ok.append(ok)
+    return pd.DataFrame({"sale_no": pd.Series(out_sale, dtype="int64"), "accepted": pd.Series(out_ok, dtype="bool")})
 
 
 def apply_sales(shelf_stock: DataFrame, receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
