@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import put, schema_with
+from shelfline.llm.frames import put, schema_with, settle
 from shelfline.llm.words import Alphabet, Texts, Words, hash_words, mix, text_groups
 
 LONGEST = 4
@@ -97,12 +97,12 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
                     for k in np.unique(word_lang):
                         keys, total = np.unique(hashes[word_lang[owner] == k], return_counts=True)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([names[k].as_py()] * len(keys), pa.string()), pa.array(np.full(len(keys), n)),
+                            [pa.repeat(names[k], len(keys)), pa.array(np.full(len(keys), n)),
                              pa.array(keys.view(np.int64)), pa.array(total)], names=["lang", "length", "hash", "n"])
 
     counts = sample.mapInArrow(count, "lang string, length long, hash long, n long").groupBy("length", "hash", "lang").agg(F.sum("n").alias("n"))
-    entries = counts.groupBy("length", "hash").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).filter(F.col("total") >= least)
+    entries = settle(counts.groupBy("length", "hash").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).filter(F.col("total") >= least))
     keys, logs, languages, parts = [], [], set(), []
     for n in range(LONGEST + 1):
         rows = entries.filter(F.col("length") == n).orderBy(F.desc("total"), "hash").limit(most_entries).select("hash", F.explode("by")).toArrow()

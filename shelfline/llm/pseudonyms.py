@@ -8,9 +8,13 @@ and two values never share one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.frames import spare
+
 ROUNDS = 8
 
 #: What may be personal data. Quantifiers are possessive or bounded, so that matching stays linear in the text.
@@ -18,16 +22,22 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
+    "phone": r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
     "national": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
-ANY = "|".join(PATTERNS.values())
+#: All of them; one look at the next character rules most places out for the numbers.
+ANY = PATTERNS["email"] + r"|(?=[\d(+])(?:" + "|".join(p for k, p in PATTERNS.items() if k != "email") + ")"
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
 #: Dates are permuted within 340 * 215 days from this day, up to February 2100.
 FIRST_DAY, DATE_SIDES = "1900-01-01", (340, 215)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def feistel(left: Column, right: Column, sides: tuple[Column | int, Column | int], key: str, format_name: str) -> Column:
     """Permute the pairs (left, right) with left below ``sides[0]`` and right below ``sides[1]``; a struct (l, r).
 
@@ -53,11 +63,17 @@ def _digits(value: Column) -> Column:
 
 def permute_digits(digits: Column, key: str, format_name: str) -> Column:
     """Another digit string of the same length (2 to 36)."""
-    half = F.floor(F.length(digits) / 2).cast("int")
-    rest = F.length(digits) - half
-    tens = [F.rpad(F.lit("1"), n + 1, "0").cast("long") for n in (half, rest)]
-    out = feistel(F.substr(digits, F.lit(1), half), F.substr(digits, half + 1, rest), (tens[0], tens[1]), key, format_name)
-    return F.transform(F.array(out), lambda s: F.concat(F.lpad(s.l.cast("string"), half, "0"), F.lpad(s.r.cast("string"), rest, "0")))[0]
+
+    def permute(h: Column) -> Column:
+        tens = [F.rpad(F.lit("1"), F.length(x) + 1, "0").cast("long").alias(n) for n, x in (("p", h.a), ("q", h.b))]
+        out = let(F.struct(*tens), lambda t: feistel(h.a, h.b, (t.p, t.q), key, format_name))
+        return let(out, lambda s: F.concat(F.lpad(s.l.cast("string"), F.length(h.a), "0"), F.lpad(s.r.cast("string"), F.length(h.b), "0")))
+
+    def halve(d: Column) -> Column:
+        half = F.floor(F.length(d) / 2).cast("int")
+        return F.struct(F.substr(d, F.lit(1), half).alias("a"), F.substr(d, half + 1, F.length(d)).alias("b"))
+
+    return let(let(digits, halve), permute)
 
 
 def luhn_sum(digits: Column, doubled: int) -> Column:
@@ -74,45 +90,55 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
 def _pour(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by ``digits``."""
 
-    def put(text: Column, i: Column) -> Column:
-        c = F.substr(value, i, F.lit(1))
-        place = F.length(_digits(F.substr(value, F.lit(1), i)))
-        return F.concat(text, F.when(c.between("0", "9"), F.substr(digits, place, F.lit(1))).otherwise(c))
+    def poured(new: Column) -> Column:
+        def put(text: Column, i: Column) -> Column:
+            c = F.substr(value, i, F.lit(1))
+            place = F.length(_digits(F.substr(value, F.lit(1), i)))
+            return F.concat(text, F.when(c.between("0", "9"), F.substr(new, place, F.lit(1))).otherwise(c))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), F.lit(""), put)
+        return F.aggregate(F.sequence(F.lit(1), F.length(value)), F.lit(""), put)
+
+    return let(digits, poured)
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    payload = F.concat(F.substring(digits, 1, 1), permute_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card"))
-    check = (10 - luhn_sum(payload, 1) % 10) % 10
-    return F.when(luhn_sum(digits, 0) % 10 == 0, _pour(value, F.concat(payload, check.cast("string"))))
+    def renumber(digits: Column) -> Column:
+        payload = F.concat(F.substring(digits, 1, 1), permute_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card"))
+        full = let(payload, lambda p: F.concat(p, ((10 - luhn_sum(p, 1) % 10) % 10).cast("string")))
+        return F.when(luhn_sum(digits, 0) % 10 == 0, _pour(value, full))
+
+    return let(_digits(value), renumber)
 
 
 def _phone(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    country = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?!\d)", 1))
-    kept = F.when(country > 0, country).when(value.startswith("+"), F.greatest(F.lit(1), F.length(digits) - 10)).otherwise(0)
-    return _pour(value, F.concat(F.substr(digits, F.lit(1), kept), permute_digits(F.substr(digits, kept + 1, F.length(digits)), key, "phone")))
+    """Keep the country code: what stands apart after the plus sign, or else all but ten digits."""
+
+    def renumber(digits: Column) -> Column:
+        country = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?!\d)", 1))
+        kept = F.when(country > 0, country).when(value.startswith("+"), F.greatest(F.lit(1), F.length(digits) - 10)).otherwise(0)
+        return let(kept, lambda k: F.concat(F.substr(digits, F.lit(1), k), permute_digits(F.substr(digits, k + 1, F.length(digits)), key, "phone")))
+
+    return _pour(value, let(_digits(value), renumber))
 
 
 def _ip(value: Column, key: str) -> Column:
     part = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     pair = feistel(part[0] * 256 + part[1], part[2] * 256 + part[3], (65536, 65536), key, "ip")
-    out = F.transform(F.array(pair), lambda s: F.concat_ws(
-        ".", F.shiftright(s.l, 8), s.l % 256, F.shiftright(s.r, 8), s.r % 256))[0]
+    out = let(pair, lambda s: F.concat_ws(".", F.shiftright(s.l, 8), s.l % 256, F.shiftright(s.r, 8), s.r % 256))
     return F.when(F.array_max(part) < 256, out)
 
 
 def _date(value: Column, key: str) -> Column:
-    out = F.lit(None).cast("string")
-    for form in reversed(DATE_FORMATS):
-        day = F.date_diff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        p, q = DATE_SIDES
-        moved = F.transform(F.array(feistel(F.floor(day / q), day % q, DATE_SIDES, key, "date")), lambda s: F.date_format(
-            F.date_add(F.lit(FIRST_DAY).cast("date"), (s.l * q + s.r).cast("int")), form))[0]
-        out = F.when(day.between(0, p * q - 1), moved).otherwise(out)
-    return out
+    p, q = DATE_SIDES
+    first = F.lit(FIRST_DAY).cast("date")
+    readings = F.array(*[F.struct(F.date_diff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).alias("day"), F.lit(i).alias("form"))
+                         for i, form in enumerate(DATE_FORMATS)])
+
+    def move(x: Column) -> Column:
+        new = let(feistel(F.floor(x.day / q), x.day % q, DATE_SIDES, key, "date"), lambda s: F.date_add(first, (s.l * q + s.r).cast("int")))
+        return let(new, lambda d: F.array(*[F.date_format(d, form) for form in DATE_FORMATS]))[x.form]
+
+    return F.get(F.transform(F.filter(readings, lambda x: x.day.between(0, p * q - 1)), move), F.lit(0))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -134,18 +160,23 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     makers = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "national": lambda v, k: _pour(v, permute_digits(_digits(v), k, "national")), "card": _card}
 
     def convert(value: Column) -> Column:
-        out = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))
-        for kind, make in reversed(makers.items()):
-            new = F.when(value.rlike(rf"\A(?:{PATTERNS[kind]})\z"), make(value, key))
-            out = F.when(new.isNotNull(), F.struct(F.lit(kind).alias("kind"), new.alias("value"))).otherwise(out)
-        return out
+        made = [F.struct(F.lit(kind).alias("kind"), F.when(value.rlike(rf"\A(?:{PATTERNS[kind]})\z"), make(value, key)).alias("value"))
+                for kind, make in makers.items()]
+        kept = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))
+        return F.filter(F.array(*made, kept), lambda m: m.value.isNotNull())[0]
 
     text = F.col(text_col)
-    has = text.rlike(ANY)
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), convert)
     gaps = F.split(text, ANY, -1)
-    joined = F.array_join(F.flatten(F.zip_with(gaps, F.concat(F.transform("_found", lambda x: x.value), F.array(F.lit(""))), lambda gap, new: F.array(gap, new))), "")
-    return (docs.drop("replaced").withColumn("_found", F.when(has, found))
-            .withColumns({text_col: F.when(F.col("_found").isNotNull(), joined).otherwise(text),
-                          "replaced": F.coalesce(F.array_compact(F.transform("_found", lambda x: x.kind)), F.array().cast("array<string>"))})
-            .drop("_found"))
+
+    def assemble(found: Column) -> Column:
+        new = F.concat(F.transform(found, lambda x: x.value), F.array(F.lit("")))
+        whole = F.array_join(F.flatten(F.zip_with(gaps, new, lambda gap, value: F.array(gap, value))), "")
+        return F.struct(whole.alias("text"), F.array_compact(F.transform(found, lambda x: x.kind)).alias("kinds"))
+
+    # Every pattern needs a digit or an @, which is cheap to look for.
+    matches = F.when(text.rlike("[@0-9]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    done = let(matches, lambda m: F.when(F.size(m) > 0, let(F.transform(m, convert), assemble)))
+    out, = spare([*docs.columns, "replaced"], "_done")
+    return (docs.drop("replaced").withColumn(out, done)
+            .withColumns({text_col: F.coalesce(F.col(out)["text"], text),
+                          "replaced": F.coalesce(F.col(out)["kinds"], F.array().cast("array<string>"))}).drop(out))

@@ -13,6 +13,8 @@ from shelfline.llm.frames import put, schema_with
 from shelfline.llm.words import Alphabet, Texts, alphabet, hash_words, ngrams, text_groups
 
 SLOTS = 1 << 18
+#: Slot 0 is the intercept; these two say whether a word is repeated.
+REPEATED, NOT_REPEATED = 1, 2
 #: Learners that each see a part of the sample; their weights are averaged.
 LEARNERS = 8
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.0005, 0.001
@@ -32,15 +34,23 @@ TOKENS = _letters_and_marks()
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of every text's words and word pairs, and where each text's begin."""
+    """Slots of every text's words and word pairs, and where each text's begin.
+
+    A word that stands one or two places before as well is marked as repeated,
+    whatever the word, so that repetition is learned from few examples.
+    """
     words = hash_words(texts, TOKENS)
     pairs = ngrams(words.hashes, 2)
-    slots = np.zeros((len(words.hashes), 2), dtype=np.int64)
-    slots[:, 0] = words.hashes % np.uint64(SLOTS - 1) + np.uint64(1)
-    slots[:len(pairs), 1] = pairs % np.uint64(SLOTS - 1) + np.uint64(1)
+    slots = np.full((len(words.hashes), 3), NOT_REPEATED)
+    slots[:, 0] = words.hashes % np.uint64(SLOTS - 3) + np.uint64(3)
+    slots[:len(pairs), 1] = pairs % np.uint64(SLOTS - 3) + np.uint64(3)
     last = words.first[1:][np.diff(words.first) > 0] - 1
     slots[last, 1] = slots[last, 0]  # no pair runs on into the next text
-    return slots.reshape(-1), 2 * words.first
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    for back in (1, 2):
+        same = (words.hashes[back:] == words.hashes[:-back]) & (text[back:] == text[:-back])
+        slots[back + np.flatnonzero(same), 2] = REPEATED
+    return slots.reshape(-1), 3 * words.first
 
 
 def learn(rows: list[tuple[np.ndarray, int]]) -> np.ndarray:
