@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +84,41 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), _longs(np.concatenate(arrays) if arrays else np.zeros(0, _U64)))
 
 
-def _shingled(width: int, signed: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text: its set's name and size, and the signature's band keys (``signed``) or the whole set."""
+#: Bits in one row of an id filter, and the most bits of all its rows together.
+FILTER_ROW, FILTER_BITS = 32_768, 1 << 28
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits that are set for every id of a one-column frame; at most 32 MB.
+
+    It spares shuffling texts that a later exact join would drop. Bits may also
+    be set for other ids, the more the fuller it gets.
+    """
+    bits = min(FILTER_BITS, (16 * ids.count() // FILTER_ROW + 1) * FILTER_ROW)
+    place = F.pmod(F.coalesce(ids[0], F.lit(-1)), F.lit(bits))
+    rows = ids.select(F.floor(place / FILTER_ROW).alias("row"), (place % FILTER_ROW).alias("bit")).groupBy("row").agg(
+        F.bitmap_construct_agg("bit").alias("bits")).collect()
+    out = np.zeros((bits // FILTER_ROW, FILTER_ROW // 8), np.uint8)
+    for row, found in rows:
+        out[row] = np.frombuffer(found, np.uint8)
+    return out.reshape(-1)
+
+
+def _among(ids: pa.Array, bits: np.ndarray) -> pa.Array:
+    place = ids.fill_null(-1).to_numpy(zero_copy_only=False) % (8 * len(bits))
+    return pa.array((bits[place >> 3] >> (place & 7)) & 1 == 1)
+
+
+def _shingled(width: int, signed: bool, among: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per text: its set's name and size, and the signature's band keys (``signed``) or the whole set.
+
+    ``among`` may hold an id filter, for the texts to take.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if among is not None:
+                batch = batch.filter(_among(batch.column(0), among.value))
             ids = batch.column(0)
             for texts in text_groups(batch.column(1)):
                 words = hash_words(texts, SPACED_LOWER)
@@ -113,9 +144,8 @@ def _shingled(width: int, signed: bool) -> Callable[[Iterator[pa.RecordBatch]],
 def _pairs(members: DataFrame, groups: DataFrame | None, leaders: int, least_percent: int) -> DataFrame:
     """Pairs of sets that share a band, between different groups, whose sizes allow the similarity.
 
-    In a band of up to ``leaders`` sets every set meets every other. In a larger
-    one all sets meet the leader, the set whose bands are the most shared, and about
-    ``leaders`` others.
+    All sets of a band meet its first set, the one whose bands are the most
+    shared, and about ``leaders`` others; with no more sets than that, all meet.
     """
     if groups is not None:
         members = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -133,7 +163,7 @@ def _pairs(members: DataFrame, groups: DataFrame | None, leaders: int, least_per
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    least_percent: int = 75, leaders: int = 16) -> DataFrame:
+                    least_percent: int = 75, leaders: int = 32) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are alike.
 
     Words are runs between ASCII white space, A-Z lower-cased. Two documents are
@@ -148,10 +178,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns are ignored.
 
     Scale: copies collapse first, so a text repeated any number of times is one
-    set. Bands are never expanded to all pairs while they are large: their sets
-    meet a few leaders, and only a band whose sets still fall into different
-    groups is met by four times as many leaders in the next round, until all
-    have met. The chance to miss a link at exactly 75 % is below 1 in 10,000.
+    set. A band isn't expanded to all pairs: its sets meet its most typical one
+    first, which settles a group of near copies of any size. Only where sets
+    still fall into different groups do they meet ``leaders`` others, then four
+    times as many, until all have met. The chance to miss a link at exactly 75 % is below 1 in 10,000.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     kinds = "id long, set_a long, set_b long, n long, hashes array<long>"
@@ -164,30 +194,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     busy = bands.groupBy("band").agg(F.count("*").alias("shared")).filter("shared > 1")
     members = settle(bands.join(busy, "band"))
     weight = members.groupBy("node").agg(F.sum("shared").alias("weight"))
-    tops = (members.filter(F.col("shared") > leaders).join(weight, "node")
+    tops = (members.join(weight, "node")
             .groupBy("band").agg(F.max(F.struct("weight", "node")).alias("t")).select("band", F.col("t.node").alias("top")))
     members = settle(members.join(tops, "band", "left").withColumn("top", F.coalesce(F.col("top") == F.col("node"), F.lit(False))))
 
-    links, groups = None, None
+    # Only sets that share a band are fetched whole, once. They stay dealt by node, so that rounds move just the pairs.
+    wanted = members.select("node").distinct().join(sets, "node").select("node", "set_a", "set_b", "least_id")
+    among = docs.sparkSession.sparkContext.broadcast(id_filter(wanted.select("least_id")))
+    found = rows.mapInArrow(_shingled(width, signed=False, among=among), kinds).dropDuplicates(["set_a", "set_b"])
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    full = (found.join(wanted.drop("least_id"), ["set_a", "set_b"]).select("node", F.col("hashes").alias("set"))
+            .repartition(parts, "node").persist(StorageLevel.DISK_ONLY))
+
+    tested, groups, heads = None, None, 0
     most = members.agg(F.max("shared")).first()[0] or 0
-    while most:
-        pairs = settle(_pairs(members, groups, leaders, least_percent))
-        if pairs.isEmpty() and leaders >= most:
-            break
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node").select(
-            "node", "set_a", "set_b", "least_id")
-        texts = rows.join(wanted.select(F.col("least_id").alias("id")).distinct(), "id", "left_semi")
-        full = (texts.mapInArrow(_shingled(width, signed=False), kinds).join(wanted.drop("least_id"), ["set_a", "set_b"])
-                .select("node", F.col("hashes").alias("set")))
-        full = settle(full.dropDuplicates(["node"]))
+    while heads < most:
+        pairs = _pairs(members, groups, heads, least_percent)
+        if tested is not None:
+            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
         common = F.size(F.array_intersect("set_a", "set_b"))
-        found = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-                 .filter(100 * common >= least_percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
-        links = settle(found if links is None else links.union(found))
-        groups = connect(links)
-        if leaders >= most:
-            break
-        leaders *= 4
+        alike = 100 * common >= least_percent * (F.size("set_a") + F.size("set_b") - common)
+        new = settle(pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").select("a", "b", alike.alias("linked")))
+        tested = new if tested is None else tested.union(new)
+        groups = connect(tested.filter("linked").select("a", "b"))
+        heads = max(leaders, 4 * heads)
+    full.unpersist()
 
     named = sets.select("set_a", "set_b", "node", "least_id")
     if groups is not None:
