@@ -26,6 +26,8 @@ from shelfline.llm.words import SPACED_LOWER, Words, hash_words, mix, ngrams, ru
 
 BANDS = 36
 ROWS = 5
+#: Sets in a band up to which they are compared as pairs, and in a block of a larger band.
+FEW, BLOCK = 16, 512
 _U64 = np.uint64
 _FRACTION_BITS = _U64(48)
 _FRACTION = _U64((1 << 48) - 1)
@@ -141,29 +143,51 @@ def _shingled(width: int, signed: bool, among: Broadcast | None = None) -> Calla
     return run
 
 
-def _pairs(members: DataFrame, groups: DataFrame | None, leaders: int, least_percent: int) -> DataFrame:
-    """Pairs of sets that share a band, between different groups, whose sizes allow the similarity.
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common members of every two sets, by a product of 0/1 matrices over the members that several have."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.sum()), 4096):
+        own = slice(*np.searchsorted(column, [low, low + 4096]))
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[owner[own], column[own] - low] = 1
+        out += part @ part.T
+    return out.astype(np.int64)
+
+
+def _links_within(least_percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between different groups among the sets of one table."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, root = table.column("node").to_numpy(), table.column("root").to_numpy()
+        sets = [np.asarray(x.values) for x in table.column("set").combine_chunks()]
+        size, common = np.array([len(x) for x in sets]), overlaps(sets)
+        alike = 100 * common >= least_percent * (size[:, None] + size - common)
+        a, b = np.nonzero(alike & (root[:, None] < root))
+        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
 
-    All sets of a band meet its first set, the one whose bands are the most
-    shared, and about ``leaders`` others; with no more sets than that, all meet.
-    """
-    if groups is not None:
-        members = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        members = members.join(mixed.filter("low <> high").select("band"), "band")
-    else:
-        members = members.withColumn("root", F.col("node"))
-    chance = F.pmod(F.xxhash64("node", "band"), F.col("shared"))
-    heads = members.filter(F.col("top") | (chance < leaders)).select(
-        "band", F.col("node").alias("head"), F.col("root").alias("head_root"), F.col("n").alias("head_n"))
-    met = members.join(heads, "band").filter(
-        (F.col("root") != F.col("head_root"))
-        & (100 * F.least("n", "head_n") >= least_percent * F.greatest("n", "head_n")))
-    return met.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+    return run
+
+
+def _compare(pairs: DataFrame, full: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike."""
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return (pairs.distinct().join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+            .filter(100 * common >= least_percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+
+
+def _pair(x: str, y: str) -> list:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    least_percent: int = 75, leaders: int = 32) -> DataFrame:
+                    least_percent: int = 75) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are alike.
 
     Words are runs between ASCII white space, A-Z lower-cased. Two documents are
@@ -178,10 +202,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns are ignored.
 
     Scale: copies collapse first, so a text repeated any number of times is one
-    set. A band isn't expanded to all pairs: its sets meet its most typical one
-    first, which settles a group of near copies of any size. Only where sets
-    still fall into different groups do they meet ``leaders`` others, then four
-    times as many, until all have met. The chance to miss a link at exactly 75 % is below 1 in 10,000.
+    set. The sets of a band first meet its most typical one, which settles most of
+    a group of near copies, whatever its size. Only bands that then still hold
+    different groups are compared throughout: small ones as pairs, large ones
+    in blocks of up to 1,024 sets, which give out links and no pairs. The chance to miss a link at exactly 75 % is below 1 in 10,000.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     kinds = "id long, set_a long, set_b long, n long, hashes array<long>"
@@ -194,9 +218,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     busy = bands.groupBy("band").agg(F.count("*").alias("shared")).filter("shared > 1")
     members = settle(bands.join(busy, "band"))
     weight = members.groupBy("node").agg(F.sum("shared").alias("weight"))
-    tops = (members.join(weight, "node")
-            .groupBy("band").agg(F.max(F.struct("weight", "node")).alias("t")).select("band", F.col("t.node").alias("top")))
-    members = settle(members.join(tops, "band", "left").withColumn("top", F.coalesce(F.col("top") == F.col("node"), F.lit(False))))
+    tops = (members.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", "node", "n")).alias("t"))
+            .select("band", F.col("t.node").alias("top"), F.col("t.n").alias("top_n")))
+    members = settle(members.join(tops, "band"))
 
     # Only sets that share a band are fetched whole, once. They stay dealt by node, so that rounds move just the pairs.
     wanted = members.select("node").distinct().join(sets, "node").select("node", "set_a", "set_b", "least_id")
@@ -206,25 +230,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = (found.join(wanted.drop("least_id"), ["set_a", "set_b"]).select("node", F.col("hashes").alias("set"))
             .repartition(parts, "node").persist(StorageLevel.DISK_ONLY))
 
-    tested, groups, heads = None, None, 0
-    most = members.agg(F.max("shared")).first()[0] or 0
-    while heads < most:
-        pairs = _pairs(members, groups, heads, least_percent)
-        if tested is not None:
-            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        alike = 100 * common >= least_percent * (F.size("set_a") + F.size("set_b") - common)
-        new = settle(pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").select("a", "b", alike.alias("linked")))
-        tested = new if tested is None else tested.union(new)
-        groups = connect(tested.filter("linked").select("a", "b"))
-        heads = max(leaders, 4 * heads)
+    # First every set meets the most typical one of each of its bands.
+    near = (F.col("top") != F.col("node")) & (100 * F.least("n", "top_n") >= least_percent * F.greatest("n", "top_n"))
+    links = settle(_compare(members.filter(near).select(*_pair("node", "top")), full, least_percent))
+
+    # Then the sets of bands that still hold several groups meet one another: as pairs if few, else in blocks.
+    placed = members.join(connect(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    open_ = settle(placed.join(mixed.select("band"), "band").select("band", "node", "root", "n", "shared", "top"))
+    few = open_.filter(F.col("shared") <= FEW)
+    other = few.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("other_n"))
+    pairs = few.join(other, "band").filter(
+        (F.col("root") < F.col("other_root")) & (F.col("top") != F.col("node")) & (F.col("top") != F.col("other"))
+        & (100 * F.least("n", "other_n") >= least_percent * F.greatest("n", "other_n"))).select(*_pair("node", "other"))
+    blocks = F.ceil(F.col("shared") / BLOCK).cast("int")
+    many = (open_.filter(F.col("shared") > FEW).withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1))).join(full, "node")
+            .groupBy("band", F.least("block", "with"), F.greatest("block", "with")))
+    within = many.applyInArrow(_links_within(least_percent), "a long, b long")
+    groups = connect(links.union(_compare(pairs, full, least_percent)).union(within))
     full.unpersist()
 
     named = sets.select("set_a", "set_b", "node", "least_id")
-    if groups is not None:
-        named = named.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        smallest = named.groupBy("root").agg(F.min("least_id").alias("least_id"))
-        named = named.drop("least_id").join(smallest, "root")
+    named = named.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = named.groupBy("root").agg(F.min("least_id").alias("least_id"))
+    named = named.drop("least_id").join(smallest, "root")
     out = marks.select("id", "set_a", "set_b", "n").join(named.select("set_a", "set_b", "least_id"), ["set_a", "set_b"], "left")
     component = F.coalesce("least_id", "id")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
