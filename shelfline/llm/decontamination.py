@@ -91,6 +91,8 @@ def prefix_windows(texts: list[str], width: int, docs: DataFrame, text_col: str)
 
 def find_windows(hashes: np.ndarray, first: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """(first word, window) of every occurrence of a window inside one text."""
+    if not len(windows.rare):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     low = np.searchsorted(windows.rare, hashes, side="left")
     hit = np.flatnonzero((low < len(windows.rare)) & (windows.rare[np.minimum(low, len(windows.rare) - 1)] == hashes))
     low = low[hit]

@@ -199,6 +199,6 @@ def mix_sources(docs: DataFrame, weights: list[float], source_col: str = "source
                                   f"{s} string, source_size long, target double")
     pieces = cut_blocks(lay_out(docs, source_col, size_col, [*order, size_col], start), start, size_col, block, text_col, block_words)
     slots = plan_mix(sizes, targets, block_words, shards, seed, spark).toDF("shard", "slot", s, b)
-    taken = pieces.join(slots, F.col(source_col).eqNullSafe(F.col(s)) & (F.col(block) == F.col(b)), "left").drop(s, b, block, start)
+    taken = pieces.join(slots.hint("merge"), F.col(source_col).eqNullSafe(F.col(s)) & (F.col(block) == F.col(b)), "left").drop(s, b, block, start)
     return (taken.withColumn("words", F.when(F.col("shard").isNull(), 0).otherwise(F.col("words")))
             .join(F.broadcast(facts), F.col(source_col).eqNullSafe(F.col(s))).drop(s))

@@ -53,13 +53,15 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return slots.reshape(-1), 3 * words.first
 
 
-def learn(rows: list[tuple[np.ndarray, int]]) -> np.ndarray:
-    """FTRL-proximal logistic regression over (slots, label) rows; slot 0 is the intercept."""
+def as_example(slots: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """A text as a sparse vector: its distinct slots, their weight in the text, and the label."""
+    at, count = np.unique(slots, return_counts=True)
+    return (np.append(0, at).astype(np.int32), np.append(1.0, SCALE * count / max(1, len(slots))).astype(np.float32), label)
+
+
+def learn(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """FTRL-proximal logistic regression; slot 0 is the intercept."""
     z, n = np.zeros(SLOTS), np.zeros(SLOTS)
-    examples = []
-    for slots, label in rows:
-        at, count = np.unique(slots, return_counts=True)
-        examples.append((np.append(0, at), np.append(1.0, SCALE * count / max(1, len(slots))), label))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
@@ -95,7 +97,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         for batch in group.to_batches():
             for t in text_groups(batch.column("text")):
                 slots, first = features(t)
-                rows += [(slots[first[i]:first[i + 1]], labels[len(rows) + i]) for i in range(t.hi - t.lo)]
+                for i in range(t.hi - t.lo):
+                    rows.append(as_example(slots[first[i]:first[i + 1]], labels[len(rows)]))
         return pa.table({"n": [len(rows)], "weights": [learn(rows).astype(np.float32).tobytes()]})
 
     models = rows.groupBy("learner").applyInArrow(fit, "n long, weights binary").collect()

@@ -7,7 +7,7 @@ the sum of ``T[byte] * M**position`` modulo 2**64, with random ``T`` and odd
 ``M``, then scrambled. All words of a group of texts are hashed in a few array
 passes.
 
-Memory stays bounded: texts are taken in groups of about one megabyte, and a
+Memory stays bounded: texts are taken in groups of about 256 kB, and a
 longer text is hashed in blocks cut between words.
 """
 
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _U64 = np.uint64
 
@@ -93,15 +93,15 @@ class Texts(NamedTuple):
 
 
 def text_groups(column: pa.Array) -> Iterator[Texts]:
-    """Split a string column into runs of rows of about a megabyte; null counts as empty."""
-    column = column.cast(pa.large_string())
+    """Split a string column into runs of rows of about 256 kB; null counts as empty."""
     if column.null_count:
         column = column.fill_null("")
     n = len(column)
     if not n:
         return
     _, offsets, data = column.buffers()
-    ends = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + n + 1]
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    ends = np.frombuffer(offsets, dtype=width)[column.offset:column.offset + n + 1].astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     lo = 0
     while lo < n:
