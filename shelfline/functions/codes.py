@@ -79,7 +79,7 @@ def ean13_valid(barcode: Column) -> Column:
         lambda acc, x: acc + x,
     )
     check = F.pmod(F.lit(10) - F.pmod(weighted, F.lit(10)), F.lit(10))
-    shaped = F.coalesce(barcode.rlike("^[0-9]{13}$"), F.lit(False))
+    shaped = F.coalesce(barcode.rlike(r"^[0-9]{13}\z"), F.lit(False))
     return F.when(shaped, check == F.substring(barcode, 13, 1).cast("int")).otherwise(F.lit(False))
 
 

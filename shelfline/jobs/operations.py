@@ -90,13 +90,6 @@ def order_detail(spark: SparkSession, root: str) -> DataFrame:
     return j.select("order_no", "line_no", "item_no", "quantity", "reservation_no", "status", "store_no")
 
 
-def place_orders(spark: SparkSession, root: str) -> DataFrame:
-    t = read_sources(spark, root)
-    lines = _lines(t).select("attempt_no", "item_no", "quantity", "attempted_at", "pickup_cp_code")
-    outcomes, _ = fulfilment.place_orders(lines, t["shelf_stock"], t["store_code_map"], t["store_master"])
-    return outcomes
-
-
 def refresh_website_stock(spark: SparkSession, root: str) -> DataFrame:
     t = read_sources(spark, root)
     return fulfilment.refresh_website_stock(t["web_catalogue"], t["shelf_stock"])

@@ -18,13 +18,10 @@ def statement(query: str) -> str:
     """The full SQL statement for one query."""
     own = _text(f"{query}.sql")
     views, select = own.split("-- select", 1) if "-- select" in own else ("", own)
-    base = _text("ledger_views.sql").strip()
-    views = views.strip()
-    return "WITH " + base + (",\n" + views if views else "") + "\n" + select.strip()
+    return ("WITH " + views.strip() + "\n" if views.strip() else "") + select.strip()
 
 
 def reference_sql() -> dict[str, str]:
     """Every query that has reference SQL, by query name."""
-    names = sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                   if p.name.endswith(".sql") and p.name != "ledger_views.sql")
+    names = sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
     return {n: statement(n) for n in names}

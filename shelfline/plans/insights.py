@@ -210,7 +210,7 @@ def event_history(ledger: DataFrame, limit: int = 50, offset: int = 0, filters:
     if offset:
         page = page.offset(offset)
     j = page.join(outs, ["order_ref", "product_code", "event_type"], "left")
-    return _one_row(j).join(F.broadcast(total), "_k").select(
+    return _one_row(j).join(F.broadcast(total), "_k").orderBy(*order).select(
         "source_ref", "event_ts", "event_type", "store_code", "product_code", "units",
         doc.alias("document"), supplier.alias("supplier_id"), "origin", "total")
 
@@ -218,7 +218,7 @@ def event_history(ledger: DataFrame, limit: int = 50, offset: int = 0, filters:
 def blocked_detail(causes: DataFrame, checkout_items: DataFrame, dim_product: DataFrame) -> DataFrame:
     j = causes.join(checkout_items.select("source_ref", "attempt_no", "basket_id"), "source_ref", "left").join(
         dim_product.select("product_code", "unit_price"), "product_code", "left")
-    return j.select(
+    return j.orderBy(F.desc("attempted_at"), "source_ref").select(
         "source_ref", "attempt_no", "basket_id", "attempted_at", "pickup_store", "product_code",
         F.col("quantity_in_bag").alias("units"),
         (F.col("quantity_in_bag").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(31,2)").alias("value"),

@@ -8,6 +8,8 @@ a shuffle join, which AQE may still turn into a broadcast from real sizes.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if not conf:
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+            if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+                raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+            conf = tempfile.mkdtemp(prefix="shelfline-")  # one machine: every task sees it
         spark.sparkContext.setCheckpointDir(conf)
         d = spark.sparkContext.getCheckpointDir()
     return d

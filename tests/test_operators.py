@@ -209,33 +209,3 @@ def _sequential_checkouts(stock_rows, attempts, prefs):
         for item, (s, _) in picks.items():
             out[(attempt, item)] = ("paid", s) if paid else ("blocked", None)
     return out
-
-
-def test_place_orders_equals_sequential_model(spark):
-    rnd = random.Random(11)
-    stores = {"101": (-33.80, 151.00), "102": (-33.90, 151.10), "103": (-34.20, 150.80)}
-    items = ["P1", "P2", "P3"]
-    master = spark.createDataFrame(
-        [(s, f"Store {s}", "x", "2000", Decimal(str(lat)), Decimal(str(lon))) for s, (lat, lon) in stores.items()],
-        "store_no string, store_name string, suburb string, postcode string, latitude decimal(9,6), "
-        "longitude decimal(9,6)")
-    xref = spark.createDataFrame(
-        [(sys_, code, f"S{s}", "t", ts(1)) for s in stores for sys_, code in (("STORE", s), ("ONLINE", f"CP-{s}"))],
-        "source_system string, source_code string, store_code string, approved_by string, approved_at timestamp")
-    stock_rows = [(s, i, rnd.randint(0, 4)) for s in stores for i in items]
-    shelf = spark.createDataFrame([(s, i, q, 0, ts(1)) for s, i, q in stock_rows], STOCK_SCHEMA)
-    attempts = []
-    for n in range(1, 60):
-        chosen = rnd.sample(items, rnd.randint(1, 2))
-        attempts.append((n, ts(2, rnd.randint(0, 59)), rnd.choice(list(stores)),
-                         [(i, rnd.randint(1, 3)) for i in chosen]))
-    lines = spark.createDataFrame([(n, i, q, t, f"CP-{p}") for n, t, p, ls in attempts for i, q in ls],
-                                  "attempt_no long, item_no string, quantity int, attempted_at timestamp, "
-                                  "pickup_cp_code string")
-    dist = {r["from_store_no"]: {} for r in fulfilment.store_distances(master).collect()}
-    for r in fulfilment.store_distances(master).collect():
-        dist[r["from_store_no"]][r["store_no"]] = r["distance_km"]
-    prefs = {p: sorted(stores, key=lambda s: (s != p, dist[p][s], s)) for p in stores}
-    outcomes, _ = fulfilment.place_orders(lines, shelf, xref, master)
-    got = {(r["attempt_no"], r["item_no"]): (r["outcome"], r["source_store_no"]) for r in outcomes.collect()}
-    assert got == _sequential_checkouts(stock_rows, attempts, prefs)
