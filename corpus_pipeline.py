@@ -29,9 +29,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group; repeated rows count once."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id", "n_shingles").distinct()
+    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.join(kept.select(F.col("doc_id").alias("_id")).distinct(), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

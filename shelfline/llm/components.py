@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import settle
+from shelfline.llm.frames import map_batches, settle
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def connect(links: DataFrame) -> DataFrame:
     folder; nothing but two totals reaches the driver.
     """
     links = links.toDF("node", "root").filter("node <> root")
-    links = settle(links.mapInArrow(_union_find, "node long, root long").distinct())
+    links = settle(map_batches(links, _union_find, "node long, root long").distinct())
     before = None
     while True:
         totals = links.agg(F.count("*"), F.sum(F.col("root").cast("decimal(38,0)")),

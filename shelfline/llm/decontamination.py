@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import put, settle
+from shelfline.llm.frames import map_batches, put, settle
 from shelfline.llm.words import ALNUM_LOWER, hash_words, text_groups
 
 #: Benchmark items whose windows are held in memory at a time.
@@ -68,7 +68,7 @@ def word_counts(docs: DataFrame, text_col: str, wanted: np.ndarray) -> dict[int,
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["k", "n"])
 
-    found = docs.select(text_col).mapInArrow(count, "k long, n long").groupBy("k").agg(F.sum("n"))
+    found = map_batches(docs.select(text_col), count, "k long, n long").groupBy("k").agg(F.sum("n"))
     return dict(map(tuple, found.collect()))
 
 
@@ -178,4 +178,4 @@ def _mark(docs: DataFrame, text_col: str, names: list[str], windows: Windows) ->
                     items[t.lo + i] = sorted({*items[t.lo + i], *(names[k] for k in np.unique(windows.item[window[own]]))})
             yield put(batch, n_words=pa.array(counts), leaks=pa.array(leaks, _SPANS), leaked_items=pa.array(items, pa.list_(pa.string())))
 
-    return docs.mapInArrow(mark, docs.schema)
+    return map_batches(docs, mark, docs.schema)

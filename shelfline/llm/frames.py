@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +11,26 @@ from pyspark.sql.types import StructType
 from shelfline.plans.joins import checkpoint_dir
 
 
+#: Most bytes of rows that go to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """Have the session of ``df`` pass rows to Python in batches of at most 4 MB, and return ``df``.
+
+    Spark's own bound is 64 MB, which a task holds several times over: in the
+    JVM, in Python and again on the way back. The setting stays for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with bounded batches."""
+    return bound_batches(df).mapInArrow(run, schema)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and go on from there.
 

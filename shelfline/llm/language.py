@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import put, schema_with, settle
+from shelfline.llm.frames import map_batches, put, schema_with, settle
 from shelfline.llm.words import Alphabet, Texts, Words, hash_words, mix, text_groups
 
 LONGEST = 4
@@ -100,7 +100,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
                             [pa.repeat(names[k], len(keys)), pa.array(np.full(len(keys), n)),
                              pa.array(keys.view(np.int64)), pa.array(total)], names=["lang", "length", "hash", "n"])
 
-    counts = sample.mapInArrow(count, "lang string, length long, hash long, n long").groupBy("length", "hash", "lang").agg(F.sum("n").alias("n"))
+    counts = map_batches(sample, count, "lang string, length long, hash long, n long").groupBy("length", "hash", "lang").agg(F.sum("n").alias("n"))
     entries = settle(counts.groupBy("length", "hash").agg(
         F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).filter(F.col("total") >= least))
     keys, logs, languages, parts = [], [], set(), []
@@ -173,4 +173,4 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
                     score[t.lo + some] = odds.max(axis=1) / odds.sum(axis=1)
             yield put(batch, lang_pred=pa.array(names[best], pa.string()), score=pa.array(score))
 
-    return docs.mapInArrow(run, schema_with(docs, lang_pred="string", score="double"))
+    return map_batches(docs, run, schema_with(docs, lang_pred="string", score="double"))

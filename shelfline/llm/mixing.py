@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import put, schema_with, spare
+from shelfline.llm.frames import map_batches, put, schema_with, spare
 from shelfline.llm.words import SPACED, hash_words, mix, text_groups
 
 SHARDS = 64
@@ -75,7 +75,7 @@ def with_word_count(docs: DataFrame, text_col: str = "text", out: str = "size")
             counts = [np.diff(hash_words(t, SPACED).first) for t in text_groups(batch.column(text_col))]
             yield put(batch, **{out: pa.array(np.concatenate(counts) if counts else [], pa.int64())})
 
-    return docs.mapInArrow(count, schema_with(docs, **{out: "long"}))
+    return map_batches(docs, count, schema_with(docs, **{out: "long"}))
 
 
 def lay_out(docs: DataFrame, source_col: str, size_col: str, order: list[str], start: str) -> DataFrame:
@@ -130,7 +130,7 @@ def cut_blocks(docs: DataFrame, start: str, size_col: str, block: str, text_col:
             whole = put(narrow, **text, **{block: pa.array(at), "from_word": pa.array(low - begin[row]), "words": pa.array(words)})
             yield whole.select(schema.names)
 
-    return docs.mapInArrow(cut, schema)
+    return map_batches(docs, cut, schema)
 
 
 def plan_mix(sizes: dict[str | None, int], targets: dict[str | None, float], block_words: int, shards: int,
@@ -165,7 +165,7 @@ def plan_mix(sizes: dict[str | None, int], targets: dict[str | None, float], blo
             yield pa.RecordBatch.from_arrays([b.column("shard"), b.column("slot"), b.column("source"),
                                               pa.array(permute(turn % n, n, key))], names=["shard", "slot", "source", "block"])
 
-    return each.mapInArrow(pick, "shard int, slot long, source string, block long")
+    return map_batches(each, pick, "shard int, slot long, source string, block long")
 
 
 def mix_sources(docs: DataFrame, weights: list[float], source_col: str = "source", size_col: str = "size",

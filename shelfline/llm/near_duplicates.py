@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connect
-from shelfline.llm.frames import settle
+from shelfline.llm.frames import map_batches, settle
 from shelfline.llm.words import SPACED_LOWER, Words, hash_words, mix, ngrams, run_hash, text_groups
 
 BANDS = 36
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     kinds = "id long, set_a long, set_b long, n long, hashes array<long>"
-    marks = settle(rows.mapInArrow(_shingled(width, signed=True), kinds))
+    marks = settle(map_batches(rows, _shingled(width, signed=True), kinds))
     sets = settle(marks.filter("n > 0").groupBy("set_a", "set_b")
                   .agg(F.min("id").alias("least_id"), F.first("n").alias("n"), F.first("hashes").alias("bands"))
                   .withColumn("node", F.monotonically_increasing_id()))
@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Only sets that share a band are fetched whole, once. They stay dealt by node, so that rounds move just the pairs.
     wanted = members.select("node").distinct().join(sets, "node").select("node", "set_a", "set_b", "least_id")
     among = docs.sparkSession.sparkContext.broadcast(id_filter(wanted.select("least_id")))
-    found = rows.mapInArrow(_shingled(width, signed=False, among=among), kinds).dropDuplicates(["set_a", "set_b"])
+    found = map_batches(rows, _shingled(width, signed=False, among=among), kinds).dropDuplicates(["set_a", "set_b"])
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full = (found.join(wanted.drop("least_id"), ["set_a", "set_b"]).select("node", F.col("hashes").alias("set"))
             .repartition(parts, "node").persist(StorageLevel.DISK_ONLY))

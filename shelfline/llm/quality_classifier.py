@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import put, schema_with
+from shelfline.llm.frames import bound_batches, map_batches, put, schema_with
 from shelfline.llm.words import Alphabet, Texts, alphabet, hash_words, ngrams, text_groups
 
 SLOTS = 1 << 18
@@ -90,18 +90,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select(
         F.pmod(F.xxhash64(id_col), F.lit(LEARNERS)).alias("learner"), F.xxhash64("text", id_col).alias("order"), "text", "label")
 
-    def fit(group: pa.Table) -> pa.Table:
-        group = group.sort_by("order").combine_chunks()
-        labels = group.column("label").to_pylist()
-        rows = []
-        for batch in group.to_batches():
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in batches:
+            order, labels = batch.column("order").to_pylist(), batch.column("label").to_pylist()
             for t in text_groups(batch.column("text")):
                 slots, first = features(t)
-                for i in range(t.hi - t.lo):
-                    rows.append(as_example(slots[first[i]:first[i + 1]], labels[len(rows)]))
-        return pa.table({"n": [len(rows)], "weights": [learn(rows).astype(np.float32).tobytes()]})
+                found += [(order[t.lo + i], as_example(slots[first[i]:first[i + 1]], labels[t.lo + i])) for i in range(t.hi - t.lo)]
+        found.sort(key=lambda x: x[0])
+        weights = learn([example for _, example in found]).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"n": [len(found)], "weights": [weights.tobytes()]})
 
-    models = rows.groupBy("learner").applyInArrow(fit, "n long, weights binary").collect()
+    models = bound_batches(rows).groupBy("learner").applyInArrow(fit, "n long, weights binary").collect()
     total = sum(m.n for m in models)
     return sum((np.frombuffer(m.weights, np.float32) * (m.n / total) for m in models), np.zeros(SLOTS, np.float32)).astype(np.float32)
 
@@ -125,4 +125,4 @@ def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text", out: str
                 logits.append(w[0] + SCALE * sums / np.maximum(1, np.diff(first)))
             yield put(batch, **{out: pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(logits), -35, 35))))})
 
-    return docs.mapInArrow(run, schema_with(docs, **{out: "double"}))
+    return map_batches(docs, run, schema_with(docs, **{out: "double"}))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import put, schema_with
+from shelfline.llm.frames import map_batches, put, schema_with
 from shelfline.llm.words import SPACED, alphabet, hash_words, ngrams, sums_between, text_groups
 
 LINES = alphabet({0x0A}, fold_case=False)
@@ -75,7 +75,7 @@ def measure(docs: DataFrame, text_col: str = "text", width: int = 3) -> DataFram
             table = np.concatenate(rows)
             yield put(batch, **{m: pa.array(table[:, k]) for k, m in enumerate(MEASURES)}).select(schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)
 
 
 def _share(rule: str) -> Column:
