@@ -9,7 +9,6 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.operators import dimensions as dims
 from shelfline.operators import etl, staging
@@ -141,15 +140,3 @@ def store_code_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = read_sources(spark, root)
     dim_store = dims.store_rows(t["store_code_map"], t["store_master"])
     return dims.store_code_matrix(dim_store, t["store_code_map"])
-
-
-def ledger_control_counts(tables) -> DataFrame:
-    """Per staged row status counts of a full pass, as (measure, value)."""
-    out = etl.load_status(etl.transform(tables))
-    agg = out.agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(F.col("load_status") == "loaded").alias("loaded_events"),
-        F.count_if(F.col("load_status") == "rejected").alias("rejected_rows"),
-        F.count_if(F.col("load_status") == "skipped").alias("skipped_rows"),
-    )
-    return agg

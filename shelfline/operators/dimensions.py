@@ -133,10 +133,6 @@ def build_dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2
     )
 
 
-def calendar_bounds(start: str = "2020-01-01", end: str = "2035-12-31") -> tuple[dt.date, dt.date]:
-    return dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-
-
 def approve_items(requests: DataFrame, shelf_products: DataFrame, item_allow_list: DataFrame,
                   approved_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide allow-list requests and extend the list.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.codes import ORDER_EVENT_TYPES
-from shelfline.functions.timefns import DEFAULT_TZ, instant, local_date, whole_minutes_between, whole_seconds_between
+from shelfline.functions.timefns import DEFAULT_TZ, local_date, whole_minutes_between, whole_seconds_between
 from shelfline.operators import dimensions as dims
 from shelfline.operators import refresh
 from shelfline.operators.etl import LOAD_ORDER
@@ -190,12 +190,11 @@ def checkout_blocked_causes(state: RefreshState, website_sync_lines: DataFrame)
     """Per blocked checkout line: website number and true combined stock at that moment, and the cause.
 
     The blocked event lies in refresh window k. The website number it saw is
-    the after-number of refresh k-1 (the latest before its arrival) less the
-    reservations of that product that arrived in window k before it; the
-    true stock is the product's shelf total after window k-1 plus the shelf
-    changes in window k before it. Ordered work is therefore confined to
-    (product, window) partitions that hold a blocked line - refresh windows
-    bound it - and the per-window totals come from the refresh change tables.
+    the after-number of the latest earlier refresh that lists the product, less
+    the product's reservations since then; the true stock is the product's shelf
+    total after window k-1 plus the shelf changes in window k before the event.
+    Events are therefore put in order only inside (product, window) partitions
+    that hold a blocked line; all else comes from totals by window.
     """
     placed = state.placed
     blocked_keys = placed.filter(F.col("event_type") == "checkout_blocked").select(
@@ -210,22 +209,23 @@ def checkout_blocked_causes(state: RefreshState, website_sync_lines: DataFrame)
         F.coalesce(F.sum("quantity_change").over(wprev), F.lit(0)).alias("_shelf_before"),
     ).filter(F.col("event_type") == "checkout_blocked")
 
-    # Shelf total of each product at the end of each earlier window: running sum of per-window totals.
-    per_window = placed.groupBy("product_code", "window_idx").agg(F.sum("quantity_change").alias("_dq"))
-    wcum = Window.partitionBy("product_code").orderBy("window_idx").rowsBetween(Window.unboundedPreceding, -1)
-    opening = per_window.select("product_code", "window_idx",
-                                F.coalesce(F.sum("_dq").over(wcum), F.lit(0)).alias("_opening"))
-
-    # Website number set by the refresh that closed the previous window.
-    prev = state.windows.select(F.col("sync_no"), (F.col("window_idx") + 1).alias("window_idx"))
-    shown = refresh.stage_sync_lines(website_sync_lines).select(
-        "sync_no", F.col("item_no").alias("product_code"), "after_qty")
-    prev_shown = shown.join(F.broadcast(prev), "sync_no", "inner").select("product_code", "window_idx", "after_qty")
-
-    j = ordered.join(opening, ["product_code", "window_idx"], "left").join(
-        prev_shown, ["product_code", "window_idx"], "left")
+    # What each product enters a window with: running sums of the totals of earlier windows, and the last number
+    # a refresh set, which holds until the next refresh that lists the product.
+    per_window = placed.groupBy("product_code", "window_idx").agg(
+        F.sum("quantity_change").alias("_dq"), F.sum(res_units).alias("_rq"))
+    shown = refresh.stage_sync_lines(website_sync_lines).join(state.windows.select("sync_no", "window_idx"), "sync_no").select(
+        F.col("item_no").alias("product_code"), "window_idx", "after_qty")
+    by_product = Window.partitionBy("product_code").orderBy("window_idx")
+    earlier = by_product.rowsBetween(Window.unboundedPreceding, -1)
+    reserved = F.coalesce(F.sum("_rq").over(by_product.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    opening = per_window.join(shown, ["product_code", "window_idx"], "full_outer").withColumn("_reserved", reserved).select(
+        "product_code", "window_idx", F.coalesce(F.sum("_dq").over(earlier), F.lit(0)).alias("_opening"),
+        (F.last(F.col("after_qty") + F.col("_reserved"), ignorenulls=True).over(earlier)
+         - F.last("_reserved").over(earlier)).alias("_shown"))
+
+    j = ordered.join(opening, ["product_code", "window_idx"], "left")
     actual = (F.coalesce(F.col("_opening"), F.lit(0)) + F.col("_shelf_before")).cast("long")
-    website = (F.col("after_qty") - F.col("_res_before")).cast("long")
+    website = (F.col("_shown") - F.col("_res_before")).cast("long")
     return j.select(
         "source_ref", F.col("order_ref").alias("basket"), F.col("event_ts").alias("attempted_at"), "product_code",
         F.col("units").alias("quantity_in_bag"), F.col("store_code").alias("pickup_store"),
@@ -358,9 +358,5 @@ def seven_day_floor(as_of: Column, tz: str = DEFAULT_TZ, days: int = 7) -> Colum
     return F.date_sub(local_date(as_of, tz), days)
 
 
-def as_of_instant(text: str = "2026-11-01T00:00:00Z") -> Column:
-    return instant(text)
-
-
 def dim_date(spark: SparkSession) -> DataFrame:
     return dims.build_dim_date(spark)

@@ -110,7 +110,7 @@ def source_feed_summary(spark: SparkSession, root: str, fmt: str = "parquet") ->
     parts = []
     for name in SOURCE_TABLES:
         ok = same_shape(file_schema(spark, root, name, fmt), SCHEMAS[name])
-        df = spark.read.format(fmt).load(table_path(root, name, fmt))
+        df = spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(root, name, fmt))
         parts.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count", F.lit(ok).alias("schema_ok")

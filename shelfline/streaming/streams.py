@@ -14,7 +14,7 @@ import json
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -103,11 +103,12 @@ def stream_balances(spark: SparkSession, ledger_path: str, ledger_schema, out_pa
                     available_now: bool = True, processing_time: str | None = None):
     """Running shelf and reserved balance per store and product as ledger files stream in.
 
-    Aggregation state lives in the state store (update mode); every batch
+    An event counts once, however often its ``source_ref`` arrives: the refs seen
+    and the sums live in the state store (update mode). Every batch
     appends its updated pairs under ``out_path/batch_id=<n>`` (a replay appends the same rows again).
     """
     events = spark.readStream.schema(ledger_schema).option("basePath", ledger_path).parquet(ledger_path)
-    agg = events.groupBy(*BALANCE_KEY).agg(
+    agg = events.dropDuplicates(["source_ref"]).groupBy(*BALANCE_KEY).agg(
         F.sum("quantity_change").cast("long").alias("in_store"),
         F.sum("reserved_change").cast("long").alias("reserved"),
         F.count(F.lit(1)).alias("event_count"),
@@ -134,12 +135,12 @@ def latest_by_batch(spark: SparkSession, out_path: str, key: list[str]) -> DataF
 def stream_website_refresh(spark: SparkSession, root: str, ledger: DataFrame, dim_product: DataFrame,
                            out_path: str, checkpoint: str, available_now: bool = True,
                            processing_time: str | None = None):
-    """Load each finished refresh once as it streams in: its run, ledger window and changed numbers.
+    """Keep the history of finished refreshes as their log streams in: run, ledger window and changed numbers.
 
-    Every batch holds refresh ticks; a tick runs whether or not events came
-    in. The refresh log seen so far is kept under ``out_path/lines`` so each
-    batch can order its refreshes after all earlier ones; runs already loaded
-    are skipped, so a replayed batch adds nothing.
+    The log seen so far is kept under ``out_path/lines``. Each batch writes the
+    history that follows from it, so a refresh whose lines arrive in several
+    batches, or after a later refresh, ends up as if all had come at once. A
+    replayed batch writes the same history again.
     """
     lines_path = os.path.join(out_path, "lines")
     runs_path = os.path.join(out_path, "runs")
@@ -149,25 +150,18 @@ def stream_website_refresh(spark: SparkSession, root: str, ledger: DataFrame, di
         batch.write.mode("append").parquet(os.path.join(lines_path, f"batch_id={batch_id}"))
         seen = spark.read.schema(schema).parquet(lines_path).dropDuplicates(["sync_no", "item_no"])
         state = reports.RefreshState(ledger, seen, dim_product)
-        runs = state.runs()
-        try:
-            loaded = spark.read.parquet(runs_path).select("source_sync_no")
-            runs = runs.join(loaded, "source_sync_no", "left_anti")
-        except Exception:
-            pass
-        runs.write.mode("append").parquet(os.path.join(runs_path, f"batch_id={batch_id}"))
+        state.runs().write.mode("append").parquet(os.path.join(runs_path, f"batch_id={batch_id}"))
 
     q = stream_table(spark, root, "website_sync_lines").writeStream.foreachBatch(tick)
     return _run(q, checkpoint, available_now, processing_time)
 
 
 def loaded_refresh_runs(spark: SparkSession, out_path: str) -> DataFrame:
+    """The refresh history that the latest batch wrote."""
     runs = spark.read.parquet(os.path.join(out_path, "runs"))
-    return runs.groupBy("source_sync_no").agg(F.min_by(F.struct(*[c for c in runs.columns if c not in (
-        "source_sync_no", "batch_id")]), F.col("batch_id")).alias("s")).select("s.sync_id", "source_sync_no",
-                                                                               "s.run_at", "s.triggered_by",
-                                                                               "s.events_processed",
-                                                                               "s.numbers_changed")
+    latest = runs.agg(F.max("batch_id").alias("batch_id"))
+    return runs.join(latest, "batch_id", "left_semi").select(
+        "sync_id", "source_sync_no", "run_at", "triggered_by", "events_processed", "numbers_changed").distinct()
 
 
 # ---------------------------------------------------------------- order state machine
@@ -235,7 +229,3 @@ def stream_reservations(spark: SparkSession, root: str, out_path: str, checkpoin
 
     q = machine.writeStream.outputMode("update").foreachBatch(sink)
     return _run(q, checkpoint, available_now, processing_time)
-
-
-def order_window() -> Window:
-    return Window.partitionBy("web_order_ref")
