@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.timefns import instant
-from shelfline.operators import fulfilment, stock
+from shelfline.operators import baskets, fulfilment, stock
+from shelfline.plans import movements
+from shelfline.plans.state import NewState
 from shelfline.sources.readers import read_sources
 
 AS_OF = "2026-11-01T00:00:00Z"
@@ -31,7 +33,8 @@ def expand_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_deliveries(spark: SparkSession, root: str) -> DataFrame:
     t = read_sources(spark, root)
-    return stock.apply_deliveries(t["shelf_stock"], t["delivery_lines"], t["store_code_map"])
+    after = stock.apply_deliveries(t["shelf_stock"], t["delivery_lines"], t["store_code_map"])
+    return NewState(spark, "deliveries").store("shelf_stock", after)
 
 
 def receipt_lines(till_lines: DataFrame) -> DataFrame:
@@ -45,13 +48,31 @@ def receipt_lines(till_lines: DataFrame) -> DataFrame:
 
 def apply_sales(spark: SparkSession, root: str) -> DataFrame:
     t = read_sources(spark, root)
-    decisions, _ = stock.apply_sales(t["shelf_stock"], receipt_lines(t["till_lines"]))
-    return decisions
+    return movements.apply_sales(spark, t["shelf_stock"], receipt_lines(t["till_lines"])).read("decisions")
 
 
 def cancel_overdue(spark: SparkSession, root: str) -> DataFrame:
-    due, _ = stock.cancel_overdue(read_sources(spark, root)["reservations"], instant(AS_OF), 3)
-    return due
+    t = read_sources(spark, root)
+    return movements.cancel_overdue(spark, t["reservations"], t["shelf_stock"], instant(AS_OF)).read("overdue")
+
+
+def release_overdue_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = read_sources(spark, root)
+    return movements.release_overdue_stock(spark, t["reservations"], t["shelf_stock"], t["web_catalogue"],
+                                           instant(AS_OF)).read("released")
+
+
+def transfer_times(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.transfer_times(read_sources(spark, root)["reservations"])
+
+
+def replay_basket_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every basket command; the baskets' contents are stored beside the answers."""
+    t = read_sources(spark, root)
+    new = NewState(spark, "baskets")
+    answers = new.store("answers", baskets.replay(t["basket_commands"], t["checkout_lines"], t["postcode_areas"]))
+    new.store("contents", baskets.contents(answers))
+    return answers.select("command_no", "basket_id", "accepted", "refusal_reason", "quantity_after", "basket_lines")
 
 
 def stores_with_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +113,7 @@ def order_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_website_stock(spark: SparkSession, root: str) -> DataFrame:
     t = read_sources(spark, root)
-    return fulfilment.refresh_website_stock(t["web_catalogue"], t["shelf_stock"])
+    return movements.refresh_website(NewState(spark, "website"), t["web_catalogue"], t["shelf_stock"])
 
 
 def rank_stores_by_distance(spark: SparkSession, root: str) -> DataFrame:

@@ -13,10 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.timefns import DEFAULT_TZ, instant
+from shelfline.functions.timefns import DEFAULT_TZ, instant, local_date
 from shelfline.operators import dimensions as dims
 from shelfline.operators import etl
-from shelfline.plans import insights, reports
+from shelfline.plans import history, insights, reports
+from shelfline.plans.state import NewState
 from shelfline.sources.readers import read_sources
 
 DEFAULT_AS_OF = "2026-11-01T00:00:00Z"
@@ -43,11 +44,13 @@ class ReportContext:
     def dim_store(self) -> DataFrame:
         return dims.store_rows(self.tables["store_code_map"], self.tables["store_master"])
 
+    @cached_property
+    def masters(self) -> etl.Masters:
+        return etl.Masters(self.tables["item_allow_list"], self.dim_product, self.tables["store_code_map"], self.dim_store)
+
     @cached_property
     def validated(self) -> DataFrame:
-        masters = etl.Masters(self.tables["item_allow_list"], self.dim_product, self.tables["store_code_map"],
-                              self.dim_store)
-        return etl.transform(self.tables, self.tz, masters=masters, feeds=self.feeds)
+        return etl.transform(self.tables, self.tz, masters=self.masters, feeds=self.feeds)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -76,6 +79,10 @@ class ReportContext:
         return reports.reconciliation(self.tables["shelf_stock"], self.ledger, self.tables["store_code_map"],
                                       self.tables["item_allow_list"])
 
+    def mismatches(self) -> DataFrame:
+        return history.refresh_mismatches(self.refresh.windows, self.refresh.placed, self.tables["stock_snapshots"],
+                                          self.tables["store_code_map"], self.tables["item_allow_list"])
+
     def rejects(self) -> DataFrame:
         return etl.rejects(self.validated)
 
@@ -117,7 +124,59 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def website_refresh_load(spark: SparkSession, root: str) -> DataFrame:
-    return ReportContext(spark, root).refresh.runs()
+    """Finished refreshes as warehouse runs; runs and number changes are stored."""
+    c = ReportContext(spark, root)
+    new = NewState(spark, "refreshes")
+    new.store("sync_changes", c.refresh.all_changes())
+    mismatches = c.mismatches().select(F.col("sync_no").alias("source_sync_no"), "store_mismatches")
+    runs = c.refresh.runs().drop("store_mismatches").join(mismatches, "source_sync_no").select(
+        "sync_id", "source_sync_no", "run_at", "triggered_by", "events_processed", "numbers_changed", "store_mismatches")
+    return new.store("sync_runs", runs)
+
+
+def refresh_mismatch_history(spark: SparkSession, root: str) -> DataFrame:
+    return ReportContext(spark, root).mismatches()
+
+
+def stock_at_instant(spark: SparkSession, root: str, at: str = "2026-09-15T03:00:00Z") -> DataFrame:
+    return history.stock_at_instant(ReportContext(spark, root).ledger, instant(at))
+
+
+def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily stock table up to the report day and return it."""
+    c = ReportContext(spark, root)
+    folder = f"{NewState(spark, 'snapshots').folder}/daily_stock"
+    history.write_daily_stock(history.daily_stock(c.ledger, local_date(c.as_of, c.tz)), folder, 1)
+    return history.read_daily_stock(spark, folder)
+
+
+def stockout_spells(spark: SparkSession, root: str) -> DataFrame:
+    c = ReportContext(spark, root)
+    return history.stockout_spells(c.ledger, c.as_of)
+
+
+def sales_completeness(spark: SparkSession, root: str) -> DataFrame:
+    c = ReportContext(spark, root)
+    return history.sales_completeness(c.ledger, c.tz)
+
+
+def charged_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Only the till feed is read: its valid lines keep their charged price through validation."""
+    c = ReportContext(spark, root)
+    sales = etl.sale_events(c.feeds.sales, "unit_price")
+    valid = etl.valid_events(etl.validate_events(etl.conform_events(sales, c.masters, c.tz, keep=("unit_price",))), "unit_price")
+    return history.charged_sales(valid, c.dim_product)
+
+
+def event_search(spark: SparkSession, root: str) -> DataFrame:
+    c = ReportContext(spark, root)
+    return history.event_search(c.ledger, c.dim_product, store="S01", category="Reptile", text="CH",
+                                types=["store_sale", "supplier_delivery", "checkout_blocked"],
+                                first_day="2026-07-15", last_day="2026-10-15")
+
+
+def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return history.calendar_with_events(dims.build_dim_date(spark), ReportContext(spark, root).ledger)
 
 
 def last_sync_changes(spark: SparkSession, root: str) -> DataFrame:

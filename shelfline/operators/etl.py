@@ -93,15 +93,20 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def normalise_events(feeds: StagedFeeds) -> DataFrame:
-    """The four staged feeds as one event shape: units, UTC instants, event types, skip reasons."""
-    sales = feeds.sales.select(
+def sale_events(sales: DataFrame, *keep: str) -> DataFrame:
+    """Staged till lines as events, with the staged columns in ``keep`` beside them."""
+    return sales.select(
         "source_ref", F.lit(STG_SALE).alias("stg_table"), F.lit("STORE").alias("source_system"),
         F.lit("store_sale").alias("event_type"), _null("string").alias("skip_reason"),
         F.col("store_no").alias("store_source_code"), _null("string").alias("pickup_source_code"),
         "item_no", F.col("quantity").alias("units"), F.col("sold_at").alias("event_ts"),
-        _null("string").alias("order_ref"), F.col("received_at").alias("arrival_ts"), F.lit(0).alias("stage"),
+        _null("string").alias("order_ref"), F.col("received_at").alias("arrival_ts"), F.lit(0).alias("stage"), *keep,
     )
+
+
+def normalise_events(feeds: StagedFeeds) -> DataFrame:
+    """The four staged feeds as one event shape: units, UTC instants, event types, skip reasons."""
+    sales = sale_events(feeds.sales)
     deliveries = feeds.deliveries.select(
         "source_ref", F.lit(STG_DELIVERY).alias("stg_table"), F.lit("SUPPLY").alias("source_system"),
         F.lit("supplier_delivery").alias("event_type"), _null("string").alias("skip_reason"),
@@ -131,10 +136,10 @@ def normalise_events(feeds: StagedFeeds) -> DataFrame:
 
 
 def conform_events(events: DataFrame, masters: Masters, tz: str = DEFAULT_TZ,
-                   calendar: tuple[str, str] = ("2020-01-01", "2035-12-31")) -> DataFrame:
+                   calendar: tuple[str, str] = ("2020-01-01", "2035-12-31"), keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach product, store, pickup-store and local-date keys and signed deltas.
 
-    Store lookups go through approved (system, code) pairs only. The mapping
+    Columns in ``keep`` pass through. Store lookups go through approved (system, code) pairs only. The mapping
     and store tables are bounded by the number of stores, so they are
     broadcast after a size check; the product lookups are left to the
     optimizer because the catalogue grows.
@@ -168,7 +173,7 @@ def conform_events(events: DataFrame, masters: Masters, tz: str = DEFAULT_TZ,
     lo, hi = calendar
     in_calendar = (d >= F.to_date(F.lit(lo))) & (d <= F.to_date(F.lit(hi)))
     return joined.select(
-        *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS],
+        *[F.col(f"e.{c}").alias(c) for c in (*EVENT_COLUMNS, *keep)],
         F.when(F.col("_listed_item").isNotNull() & F.col("_dim_item").isNotNull(), F.col("e.item_no"))
         .alias("product_code"),
         F.col("_listed_item").isNotNull().alias("_listed"),
@@ -217,10 +222,10 @@ def transform(tables, tz: str = DEFAULT_TZ, masters: Masters | None = None,
     return validate_events(conform_events(normalise_events(feeds), masters, tz))
 
 
-def valid_events(validated: DataFrame) -> DataFrame:
-    """Rows that load: an event type and no reject reason, in ledger columns."""
+def valid_events(validated: DataFrame, *keep: str) -> DataFrame:
+    """Rows that load: an event type and no reject reason, in ledger columns and those in ``keep``."""
     return validated.filter(F.col("event_type").isNotNull() & F.col("reject_reason").isNull()).select(
-        *LEDGER_COLUMNS, "stg_table", "stage"
+        *LEDGER_COLUMNS, "stg_table", "stage", *keep
     )
 
 

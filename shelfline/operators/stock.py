@@ -25,6 +25,16 @@ def dedupe_stock(shelf_stock: DataFrame) -> DataFrame:
     return shelf_stock.dropDuplicates(["store_no", "item_no"])
 
 
+def move_stock(shelf_stock: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stock after moves (store_no, item_no, quantity_change, reserved_change); a new pair starts from nothing."""
+    pair = ["store_no", "item_no"]
+    change = moves.groupBy(*pair).agg(F.sum("quantity_change").alias("_q"), F.sum("reserved_change").alias("_r"))
+    now = dedupe_stock(shelf_stock).select(*pair, "in_store_quantity", "reserved_quantity")
+    return now.join(change, pair, "full_outer").select(
+        *pair, *[(F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast("long").alias(old)
+                 for old, new in (("in_store_quantity", "_q"), ("reserved_quantity", "_r"))])
+
+
 # ---------------------------------------------------------------- receipts
 
 
@@ -88,14 +98,13 @@ def _fold_receipts(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"sale_no": pd.Series(out_sale, dtype="int64"), "accepted": pd.Series(out_ok, dtype="bool")})
 
 
-def apply_sales(shelf_stock: DataFrame, receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deduct receipts from shelf stock in (sold_at, sale_no) order per store, all or nothing per receipt.
+def decide_sales(shelf_stock: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+    """Accept or refuse receipts in (sold_at, sale_no) order per store, all or nothing per receipt.
 
     ``receipt_lines`` has sale_no, store_no, item_no, quantity, sold_at. A
     (store, item) whose total demand fits its opening shelf never refuses, so
     a receipt made only of such lines is accepted by joins alone; the others
     are decided by an ordered fold per store over their contended lines.
-    Returns (decisions per sale_no, new stock snapshot).
     """
     stock = dedupe_stock(shelf_stock).select("store_no", "item_no", F.col("in_store_quantity").cast("long").alias("qty"))
     lines = receipt_lines.select("sale_no", "store_no", "item_no", F.col("quantity").cast("long").alias("qty"),
@@ -113,17 +122,8 @@ def apply_sales(shelf_stock: DataFrame, receipt_lines: DataFrame) -> tuple[DataF
     receipts = lines.groupBy("sale_no").agg(F.min("store_no").alias("store_no"))
     easy = receipts.join(hard_sales, "sale_no", "left_anti").withColumn("accepted", F.lit(True))
     decided = easy.unionByName(receipts.join(folded, "sale_no", "inner"))
-    decisions = decided.select("sale_no", "store_no", "accepted",
-                               F.when(~F.col("accepted"), F.lit("insufficient stock")).alias("refusal_reason"))
-    taken = lines.join(decided.filter("accepted").select("sale_no"), "sale_no", "left_semi") \
-        .groupBy("store_no", "item_no").agg(F.sum("qty").alias("_taken"))
-    full = dedupe_stock(shelf_stock).select("store_no", "item_no", "in_store_quantity", "reserved_quantity")
-    snapshot = full.join(taken, ["store_no", "item_no"], "full_outer").select(
-        "store_no", "item_no",
-        (F.coalesce(F.col("in_store_quantity"), F.lit(0)) - F.coalesce(F.col("_taken"), F.lit(0)))
-        .cast("long").alias("in_store_quantity"),
-        F.coalesce(F.col("reserved_quantity"), F.lit(0)).cast("long").alias("reserved_quantity"))
-    return decisions, snapshot
+    return decided.select("sale_no", "store_no", "accepted",
+                          F.when(~F.col("accepted"), F.lit("insufficient stock")).alias("refusal_reason"))
 
 
 # ---------------------------------------------------------------- deliveries
@@ -152,14 +152,8 @@ def apply_deliveries(shelf_stock: DataFrame, delivery_lines: DataFrame, store_co
     good = staged.filter((F.col("cartons") > 0) & (F.col("units_per_carton") > 0))
     loc = F.broadcast(supply_to_store_no(store_code_map))
     added = good.join(loc, "location_code", "inner").groupBy("store_no", "item_no").agg(
-        F.sum(F.col("cartons").cast("long") * F.col("units_per_carton")).alias("_added"))
-    stock = dedupe_stock(shelf_stock).select("store_no", "item_no", "in_store_quantity", "reserved_quantity")
-    merged = stock.join(added, ["store_no", "item_no"], "full_outer")
-    return merged.select(
-        "store_no", "item_no",
-        (F.coalesce(F.col("in_store_quantity"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0)))
-        .cast("long").alias("in_store_quantity"),
-        F.coalesce(F.col("reserved_quantity"), F.lit(0)).cast("long").alias("reserved_quantity"))
+        F.sum(F.col("cartons").cast("long") * F.col("units_per_carton")).alias("quantity_change"), F.lit(0).alias("reserved_change"))
+    return move_stock(shelf_stock, added)
 
 
 def shelf_totals(shelf_stock: DataFrame) -> DataFrame:
@@ -185,13 +179,13 @@ def _fold_reservations(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["attempt_no", "item_no", "reserved"])
 
 
-def reserve_lines(shelf_stock: DataFrame, allocations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move allocated units from shelf to reserved, one line at a time in (attempted_at, attempt_no, item_no) order.
+def decide_reservations(shelf_stock: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Reserve allocated lines or refuse them, one at a time in (attempted_at, attempt_no, item_no) order.
 
     ``allocations`` has attempt_no, item_no, quantity, attempted_at and
     source_store_no (null when its store is unknown). Lines of a pair whose
     total fits the shelf are reserved by joins; contended pairs are folded
-    per (store, item). Returns (per-line decisions, new stock snapshot).
+    per (store, item).
     """
     stock = dedupe_stock(shelf_stock).select("store_no", "item_no", F.col("in_store_quantity").cast("long").alias("qty"))
     alloc = allocations.select("attempt_no", "item_no", F.col("quantity").cast("long").alias("qty"),
@@ -212,20 +206,11 @@ def reserve_lines(shelf_stock: DataFrame, allocations: DataFrame) -> tuple[DataF
         portable(_fold_reservations), "attempt_no long, item_no string, reserved boolean")
     folded = folded.join(hard.select("attempt_no", "item_no", "store_no"), ["attempt_no", "item_no"], "inner")
     decided = easy.unionByName(folded.select("attempt_no", "item_no", "store_no", "reserved"))
-    decisions = decided.select(
+    return decided.select(
         "attempt_no", "item_no", F.col("store_no").alias("source_store_no"), "reserved",
         F.when(~F.col("reserved"), F.lit("insufficient stock")).alias("refusal_reason")
     ).unionByName(unknown.select("attempt_no", "item_no", F.lit(None).cast("string").alias("source_store_no"),
                                  F.lit(False).alias("reserved"), F.lit("unknown store").alias("refusal_reason")))
-    moved = known.join(decided.filter("reserved").select("attempt_no", "item_no"), ["attempt_no", "item_no"],
-                       "left_semi").groupBy("store_no", "item_no").agg(F.sum("qty").alias("_moved"))
-    full = dedupe_stock(shelf_stock).select("store_no", "item_no", "in_store_quantity", "reserved_quantity")
-    m = F.coalesce(F.col("_moved"), F.lit(0))
-    snapshot = full.join(moved, ["store_no", "item_no"], "full_outer").select(
-        "store_no", "item_no",
-        (F.coalesce(F.col("in_store_quantity"), F.lit(0)) - m).cast("long").alias("in_store_quantity"),
-        (F.coalesce(F.col("reserved_quantity"), F.lit(0)) + m).cast("long").alias("reserved_quantity"))
-    return decisions, snapshot
 
 
 def held_reservations(decisions: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -327,8 +312,12 @@ def overdue_orders(reservations: DataFrame, as_of: Column, days: int = 3) -> Dat
                       F.lit(f"Not collected within {days} days").alias("reason"))
 
 
-def cancel_overdue(reservations: DataFrame, as_of: Column, days: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Overdue orders and the cancellation rows applying :func:`cancel_orders` to them."""
-    due = overdue_orders(reservations, as_of, days)
-    cancels = cancel_orders(reservations, due.select("web_order_ref", as_of.alias("at")))
-    return due, cancels
+def update_reservations(reservations: DataFrame, changes: DataFrame, reason: str | None = None) -> DataFrame:
+    """All reservations after changes (reservation_no, new_status, at); ``reason`` is noted on cancelled ones."""
+    to = F.col("_to")
+    times = {"dispatched_at": ("in_transit",), "arrived_at": ("arrived",), "closed_at": ("collected", "cancelled")}
+    joined = reservations.join(changes.select("reservation_no", F.col("new_status").alias("_to"), F.col("at").alias("_at")),
+                               "reservation_no", "left")
+    new = {"status": F.coalesce(to, "status"), "cancel_reason": F.when(to == "cancelled", F.lit(reason)).otherwise(F.col("cancel_reason")),
+           **{name: F.when(to.isin(*states), F.col("_at")).otherwise(F.col(name)) for name, states in times.items()}}
+    return joined.withColumns(new).select(reservations.columns)

@@ -75,9 +75,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sync_no", _LONG), ("run_at", _TS), ("triggered_by", _STR), ("status", _STR),
         ("item_no", _STR), ("before_qty", _INT), ("after_qty", _INT),
     ),
+    "basket_commands": _struct(
+        ("command_no", _LONG), ("basket_id", _LONG), ("command", _STR), ("sent_at", _TS),
+        ("customer_postcode", _STR), ("item_no", _STR), ("quantity", _INT), ("website_qty_shown", _INT),
+    ),
+    "stock_snapshots": _struct(
+        ("sync_no", _LONG), ("store_no", _STR), ("item_no", _STR), ("in_store_quantity", _INT),
+        ("reserved_quantity", _INT),
+    ),
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Logs that only single jobs read, beside the source tables every load knows.
+LOG_TABLES = ("basket_commands", "stock_snapshots")
+SOURCE_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in LOG_TABLES)
 
 # The four change feeds that become ledger events, and the master data the load needs.
 FEED_TABLES = ("till_lines", "delivery_lines", "reservations", "checkout_lines")

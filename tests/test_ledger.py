@@ -54,7 +54,7 @@ def build_tables(spark) -> Tables:
         "reservations": [],
         "website_sync_lines": [(1, t(4), "scheduled", "done", "P1", 5, 16)],
     }
-    frames = {name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in SCHEMAS}
+    frames = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in SCHEMAS}
     return Tables(spark, "unused", overrides=frames)
 
 

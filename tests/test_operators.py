@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.codes import ean13_valid, haversine_km
 from shelfline.functions.timefns import instant, local_date
-from shelfline.operators import fulfilment, stock
+from shelfline.operators import stock
+from shelfline.plans import movements
 from shelfline.plans.joins import number_rows
 
 UTC = dt.timezone.utc
@@ -78,11 +79,12 @@ def test_refused_receipt_consumes_nothing(spark):
          # An item may repeat on a receipt: demand is summed.
          (5, "101", "P2", 1, ts(2, 5)), (5, "101", "P2", 1, ts(2, 5))],
         "sale_no long, store_no string, item_no string, quantity int, sold_at timestamp")
-    decisions, snapshot = stock.apply_sales(shelf, lines)
-    got = {r["sale_no"]: r["accepted"] for r in decisions.collect()}
+    new = movements.apply_sales(spark, shelf, lines)
+    got = {r["sale_no"]: r["accepted"] for r in new.read("decisions").collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: False}
-    left = {r["item_no"]: r["in_store_quantity"] for r in snapshot.collect()}
+    left = {r["item_no"]: r["in_store_quantity"] for r in new.read("shelf_stock").collect()}
     assert left == {"P1": 0, "P2": 1}
+    assert {r["sale_no"] for r in new.read("stock_events").collect()} == {1, 3}
 
 
 def _sequential_sales(stock_rows, receipts):
@@ -111,7 +113,7 @@ def test_apply_sales_equals_sequential_model_on_random_contended_input(spark):
     shelf = spark.createDataFrame([(s, i, q, 0, ts(1)) for s, i, q in stock_rows], STOCK_SCHEMA)
     line_df = spark.createDataFrame([(n, s, i, q, t) for n, s, t, ls in receipts for i, q in ls],
                                     "sale_no long, store_no string, item_no string, quantity int, sold_at timestamp")
-    decisions, _ = stock.apply_sales(shelf, line_df)
+    decisions = stock.decide_sales(shelf, line_df)
     got = {r["sale_no"]: r["accepted"] for r in decisions.collect()}
     assert got == _sequential_sales(stock_rows, receipts)
 
@@ -140,11 +142,12 @@ def test_reserve_lines_skips_short_lines_and_keeps_units(spark):
          (3, "P1", 1, ts(2, 3), "101", "101"), (4, "P1", 1, ts(2, 4), None, "101")],
         "attempt_no long, item_no string, quantity int, attempted_at timestamp, source_store_no string, "
         "pickup_store_no string")
-    decisions, snapshot = stock.reserve_lines(shelf, alloc)
-    got = {r["attempt_no"]: (r["reserved"], r["refusal_reason"]) for r in decisions.collect()}
+    new = movements.reserve_lines(spark, shelf, alloc)
+    got = {r["attempt_no"]: (r["reserved"], r["refusal_reason"]) for r in new.read("decisions").collect()}
     assert got == {1: (True, None), 2: (False, "insufficient stock"), 3: (True, None),
                    4: (False, "unknown store")}
-    row = snapshot.first()
+    assert sorted((r["attempt_no"], r["status"]) for r in new.read("reservations").collect()) == [(1, "held"), (3, "held")]
+    row = new.read("shelf_stock").first()
     assert (row["in_store_quantity"], row["reserved_quantity"]) == (0, 5)
 
 
@@ -191,21 +194,30 @@ def test_overdue_is_strictly_more_than_three_days_after_the_last_line_is_ready(s
     assert later == {"E": 2, "F": 1}
 
 
-# ---------------------------------------------------------------- competing checkouts
-
-
-def _sequential_checkouts(stock_rows, attempts, prefs):
-    left = {(s, i): q for s, i, q in stock_rows}
-    out = {}
-    for attempt, t, pickup, lines in sorted(attempts, key=lambda a: (a[1], a[0])):
-        picks = {}
-        for item, q in lines:
-            pick = next((s for s in prefs[pickup] if left.get((s, item), 0) >= q), None)
-            picks[item] = (pick, q)
-        paid = all(p is not None for p, _ in picks.values())
-        if paid:
-            for item, (s, q) in picks.items():
-                left[(s, item)] -= q
-        for item, (s, _) in picks.items():
-            out[(attempt, item)] = ("paid", s) if paid else ("blocked", None)
-    return out
+def test_a_sent_order_arrives_and_is_collected_with_its_stock(spark):
+    shelf = spark.createDataFrame([("101", "P2", 4, 2, ts(1)), ("102", "P1", 0, 1, ts(1))], STOCK_SCHEMA)
+    req = spark.createDataFrame([("A", ts(5))], "web_order_ref string, at timestamp")
+    state = _reservations(spark)
+    for step in ("send", "receive", "collect"):
+        new = movements.change_orders(spark, state, req, step, shelf)
+        state, shelf = new.read("reservations"), new.read("shelf_stock")
+    rows = {r["reservation_no"]: r for r in state.collect()}
+    assert (rows[1]["status"], rows[1]["dispatched_at"], rows[1]["arrived_at"], rows[1]["closed_at"]) == (
+        "collected", *[ts(5).replace(tzinfo=None)] * 3)
+    assert [rows[n]["status"] for n in (2, 3, 4, 5)] == ["collected", "in_transit", "arrived", "collected"]
+    assert {(r["store_no"], r["item_no"]): (r["in_store_quantity"], r["reserved_quantity"]) for r in shelf.collect()} == {
+        ("101", "P1"): (0, 0), ("101", "P2"): (4, 0), ("102", "P1"): (0, 0)}
+
+
+def test_overdue_stock_returns_to_the_shelf_and_the_website_once(spark):
+    shelf = spark.createDataFrame([("101", "P1", 2, 3, ts(1)), ("102", "P1", 5, 0, ts(1))], STOCK_SCHEMA)
+    web = spark.createDataFrame([("P1", 1), ("P7", 9)], "item_no string, available_quantity int")
+    as_of = F.lit(ts(20)).cast("timestamp")
+    new = movements.release_overdue_stock(spark, _reservations(spark), shelf, web, as_of)
+    # Order A waits to be sent, B is on its way, D is closed.
+    assert [tuple(r) for r in new.read("released").collect()] == [("101", "P1", 1, 3, 2, 5, 0, 1, 10)]
+    line = new.read("reservations").filter("reservation_no = 4").first()
+    assert (line["status"], line["cancel_reason"]) == ("cancelled", "Not collected within 3 days")
+    assert dict(map(tuple, new.read("web_catalogue").select("item_no", "available_quantity").collect())) == {"P1": 10, "P7": 0}
+    again = movements.release_overdue_stock(spark, new.read("reservations"), new.read("shelf_stock"), new.read("web_catalogue"), as_of)
+    assert again.read("released").count() == 0
