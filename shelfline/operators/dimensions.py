@@ -88,7 +88,7 @@ def store_rows(store_code_map: DataFrame, store_master: DataFrame) -> DataFrame:
     mapped = store_code_map.filter(F.col("source_system") == "STORE").select(
         "store_code", F.col("source_code").alias("store_no")
     )
-    physical = mapped.join(F.broadcast(store_master.select("store_no", "store_name", "suburb", "postcode")),
+    physical = mapped.join(store_master.select("store_no", "store_name", "suburb", "postcode"),
                            "store_no", "inner")
     physical = physical.groupBy("store_code").agg(
         F.min_by(F.struct("store_name", "suburb", "postcode"), F.col("store_no")).alias("s")

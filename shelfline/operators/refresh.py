@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.staging import refresh_runs, stage_sync_lines
-from shelfline.plans.joins import broadcast_if_small
 
 ONLINE = "ONLINE"
 
@@ -51,7 +50,8 @@ def assign_windows(events: DataFrame, windows: DataFrame, ts_col: str = "arrival
         "window_idx", "window_start", F.col("run_at").alias("window_end"),
         F.explode(F.sequence(_hour(F.col("window_start")), _hour(F.col("run_at")))).alias("_hour"),
     )
-    hours = broadcast_if_small(hours)
+    # A row per hour and refresh: ten years of a refresh every three minutes are 2 million rows, about 50 MB.
+    hours = F.broadcast(hours)
     e = events.withColumn("_hour", _hour(F.col(ts_col))).alias("e")
     h = hours.alias("h")
     joined = e.join(

@@ -150,7 +150,7 @@ def apply_deliveries(shelf_stock: DataFrame, delivery_lines: DataFrame, store_co
     """New stock snapshot: delivered cartons x pack size added at the receiving store, creating missing rows."""
     staged = staging.stage_delivery_lines(delivery_lines)
     good = staged.filter((F.col("cartons") > 0) & (F.col("units_per_carton") > 0))
-    loc = F.broadcast(supply_to_store_no(store_code_map))
+    loc = supply_to_store_no(store_code_map)
     added = good.join(loc, "location_code", "inner").groupBy("store_no", "item_no").agg(
         F.sum(F.col("cartons").cast("long") * F.col("units_per_carton")).alias("quantity_change"), F.lit(0).alias("reserved_change"))
     return move_stock(shelf_stock, added)

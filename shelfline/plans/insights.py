@@ -227,7 +227,7 @@ def blocked_detail(causes: DataFrame, checkout_items: DataFrame, dim_product: Da
 
 def attempt_audit(checkout_items: DataFrame, outcomes: DataFrame, causes: DataFrame,
                   store_code_map: DataFrame) -> DataFrame:
-    online = F.broadcast(store_code_map.filter(F.col("source_system") == "ONLINE").select(
+    online = (store_code_map.filter(F.col("source_system") == "ONLINE").select(
         F.col("source_code").alias("pickup_cp_code"), F.col("store_code").alias("pickup_store_code"))
         .dropDuplicates(["pickup_cp_code"]))
     attempts = checkout_items.groupBy("basket_id").agg(F.countDistinct("attempt_no").alias("basket_attempts"))

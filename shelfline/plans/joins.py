@@ -1,10 +1,4 @@
-"""Join helpers: size-checked broadcasts and distributed dense numbering.
-
-Broadcasts are used only for master tables whose size is set by the business
-(stores, store codes, postcodes, calendar days, refresh runs), and even then
-only after counting them against a limit; past the limit the plan falls back to
-a shuffle join, which AQE may still turn into a broadcast from real sizes.
-"""
+"""The shared checkpoint folder, and dense numbering that no single task does."""
 
 from __future__ import annotations
 
@@ -13,17 +7,6 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Only call this on master tables: the count is one cheap aggregate there.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""

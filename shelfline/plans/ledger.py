@@ -98,7 +98,7 @@ class Warehouse:
             reader = reader.schema(TABLE_SCHEMAS[table] + ", run string")
         df = reader.parquet(self.path(table))
         runs = self.spark.createDataFrame(list(tokens.items()), "run string, etl_run_id int")
-        return df.join(F.broadcast(runs), "run", "inner").drop("run")
+        return df.join(runs, "run", "inner").drop("run")
 
     def ledger(self) -> DataFrame:
         df = self._committed("ledger")

@@ -17,7 +17,6 @@ from shelfline.functions.timefns import DEFAULT_TZ, local_date, whole_minutes_be
 from shelfline.operators import dimensions as dims
 from shelfline.operators import refresh
 from shelfline.operators.etl import LOAD_ORDER
-from shelfline.plans.joins import broadcast_if_small
 
 LOW_STOCK = 2
 
@@ -44,11 +43,11 @@ def current_stock_by_store(ledger: DataFrame, dim_store: DataFrame, dim_product:
     """Dense physical store x product grid of shelf, reserved and on-hand units.
 
     The ledger is aggregated to one row per pair first; the grid is the
-    product dimension crossed with the (broadcast, size-checked) physical
+    product dimension crossed with the physical
     stores, then left-joined to the balances.
     """
     balances = pair_balances(ledger)
-    stores = broadcast_if_small(dims.physical_stores(dim_store).select("store_code", "store_name"))
+    stores = dims.physical_stores(dim_store).select("store_code", "store_name")
     products = dim_product.select("product_code", "product_name", "category")
     grid = products.crossJoin(stores)
     joined = grid.join(balances, ["store_code", "product_code"], "left")
@@ -264,7 +263,7 @@ def product_sales(ledger: DataFrame, dim_store: DataFrame, dim_product: DataFram
         F.sum("value").cast("decimal(31,2)").alias("sales_value_at_current_price"),
         F.first("product_name").alias("product_name"), F.first("category").alias("category"),
     )
-    stores = broadcast_if_small(dim_store.select("store_code", "store_name"))
+    stores = dim_store.select("store_code", "store_name")
     return agg.join(stores, "store_code", "left").select(
         "full_date", "store_code", "store_name", "product_code", "product_name", "category", "channel",
         "units_sold", "sales_value_at_current_price")
@@ -276,8 +275,8 @@ def daily_sales(ledger: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
         F.sum("units").cast("long").alias("units_sold"),
         F.sum("value").cast("decimal(31,2)").alias("sales_value_at_current_price"),
     )
-    stores = broadcast_if_small(dim_store.select("store_code", "store_name"))
-    days = broadcast_if_small(dim_date.select("full_date", "day_name", "is_weekend"))
+    stores = dim_store.select("store_code", "store_name")
+    days = dim_date.select("full_date", "day_name", "is_weekend")
     return agg.join(stores, "store_code", "left").join(days, "full_date", "left").select(
         "full_date", "day_name", "is_weekend", "store_name", "channel", "category", "units_sold",
         "sales_value_at_current_price")
@@ -332,7 +331,7 @@ def reconciliation(shelf_stock: DataFrame, ledger: DataFrame, store_code_map: Da
                    item_allow_list: DataFrame) -> DataFrame:
     """Source balance against ledger balance for every source store-item pair (source-driven)."""
     stock = shelf_stock.dropDuplicates(["store_no", "item_no"])
-    xref = broadcast_if_small(store_code_map.filter(F.col("source_system") == "STORE").select(
+    xref = (store_code_map.filter(F.col("source_system") == "STORE").select(
         F.col("source_code").alias("store_no"), "store_code").dropDuplicates(["store_no"]))
     listed = item_allow_list.select(F.col("item_no")).distinct().withColumn("product_code", F.col("item_no"))
     bal = ledger.groupBy("store_code", "product_code").agg(
