@@ -94,16 +94,19 @@ def checkout_decisions(spark: SparkSession, root: str) -> DataFrame:
         "attempt_no", "item_no", "quantity", "source_store_no", "result", "blocked")
 
 
+def _paid(t) -> DataFrame:
+    return _lines(t).filter((F.col("outcome") == "paid") & F.col("order_no").isNotNull())
+
+
 def create_orders(spark: SparkSession, root: str) -> DataFrame:
     t = read_sources(spark, root)
-    paid = _lines(t).filter((F.col("outcome") == "paid") & F.col("order_no").isNotNull())
-    return fulfilment.create_orders(paid, t["web_catalogue"], t["store_code_map"])
+    return movements.create_orders(spark, _paid(t), t["web_catalogue"], t["store_code_map"]).read("order_lines")
 
 
 def order_detail(spark: SparkSession, root: str) -> DataFrame:
     """Paid order lines beside their current reservation status."""
     t = read_sources(spark, root)
-    orders = create_orders(spark, root).select("order_no", "line_no", "item_no", "quantity")
+    orders = fulfilment.create_orders(_paid(t), t["web_catalogue"], t["store_code_map"]).select("order_no", "line_no", "item_no", "quantity")
     res = t["reservations"].select(
         F.col("web_order_ref"), F.col("web_line_no").alias("line_no"), "reservation_no", "status", "store_no")
     j = orders.withColumn("web_order_ref", F.col("order_no").cast("string")).join(

@@ -125,7 +125,7 @@ def normalise_events(feeds: StagedFeeds) -> DataFrame:
     checkouts = feeds.checkout_items.select(
         "source_ref", F.lit(STG_CHECKOUT).alias("stg_table"), F.lit("ONLINE").alias("source_system"),
         F.when(blocked, F.lit("checkout_blocked")).alias("event_type"),
-        F.when(~blocked, F.lit(SKIP_AVAILABLE)).alias("skip_reason"),
+        F.when(F.col("result") == "available", F.lit(SKIP_AVAILABLE)).alias("skip_reason"),
         F.col("pickup_cp_code").alias("store_source_code"), F.col("pickup_cp_code").alias("pickup_source_code"),
         "item_no", F.col("quantity").alias("units"), F.col("attempted_at").alias("event_ts"),
         F.concat(F.lit("basket "), F.col("basket_id").cast("string")).alias("order_ref"),

@@ -9,7 +9,7 @@ import pytest
 
 from shelfline.functions.timefns import instant
 from shelfline.operators import fulfilment
-from shelfline.plans import insights, reports
+from shelfline.plans import insights, movements, reports
 from shelfline.sources.schemas import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -120,5 +120,9 @@ def test_paid_attempts_become_numbered_order_lines(spark):
     paid = spark.createDataFrame([line("P2", 1), line("P1", 4), line("P1", 4)], SCHEMAS["checkout_lines"])
     web = spark.createDataFrame([("P1", "DOG", Decimal("2"), 3, None), ("P2", "CAT", Decimal("2"), 3, None)], SCHEMAS["web_catalogue"])
     codes = spark.createDataFrame([("STORE", "101", "S01", "s", at(1)), ("ONLINE", "CP-1", "S01", "s", at(1))], SCHEMAS["store_code_map"])
-    assert rows(fulfilment.create_orders(paid, web, codes), "order_no", "line_no", "item_no", "source_store_no", "website_after") == [
+    new = movements.create_orders(spark, paid, web, codes)
+    assert rows(new.read("web_catalogue"), "item_no", "available_quantity") == [("P1", 0), ("P2", 2)]
+    assert rows(new.read("reservations"), "web_order_ref", "web_line_no", "status", "quantity") == [("70", 1, "held", 4), ("70", 2, "held", 1)]
+    assert rows(new.read("baskets"), "basket_id") == [(7,)]
+    assert rows(new.read("order_lines"), "order_no", "line_no", "item_no", "source_store_no", "website_after") == [
         (70, 1, "P1", "101", 0), (70, 2, "P2", "101", 2)]
