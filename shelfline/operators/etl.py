@@ -139,13 +139,12 @@ def conform_events(events: DataFrame, masters: Masters, tz: str = DEFAULT_TZ,
     """Attach product, store, pickup-store and local-date keys and signed deltas.
 
     Columns in ``keep`` pass through. Store lookups go through approved (system, code) pairs only. The mapping
-    and store tables are bounded by the number of stores, so
-    Spark broadcasts them by their file size; whether it does so for products
-    depends on the catalogue.
+    and store tables are bounded by the number of stores, so they are
+    broadcast; the product lookups are left to the optimizer.
     """
-    xref = (masters.store_code_map.select("source_system", "source_code", "store_code")
+    xref = F.broadcast(masters.store_code_map.select("source_system", "source_code", "store_code")
                               .dropDuplicates(["source_system", "source_code"]))
-    physical = dims.physical_stores(masters.dim_store).select("store_code").distinct()
+    physical = F.broadcast(dims.physical_stores(masters.dim_store).select("store_code").distinct())
     # One item lookup (allow-list and product dimension together), so the skewed event stream is joined on
     # item once; AQE splits a hot item's partition.
     listed = masters.item_allow_list.select(F.col("item_no").alias("_item"), F.lit(True).alias("_l")).distinct()
