@@ -212,6 +212,61 @@ def test_licence_rules_need_their_order(spark):
     assert [r.licences for r in got] == [["MIT"], ["GPL-3.0"], [], [], [], ["CC-BY-4.0", "Proprietary"]]
 
 
+def test_whole_licence_texts_are_found(spark):
+    mit = """Copyright (c) 2020 Some Author. All rights reserved.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+    bsd = """Copyright (c) 2020, Some Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+    gpl3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    gpl2 = gpl3.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
+    whole = [(mit, "MIT"), (bsd, "BSD"), (apache, "Apache-2.0"), (gpl3, "GPL-3.0"), (gpl2, "GPL-2.0"),
+             ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0"),
+             ("Apache License\n   Version 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache-2.0")]
+    texts = [(form(text), name) for text, name in whole for form in (
+        str, lambda t: "import x\n" + re.sub("(?m)^", "# ", t) + "\nx()", lambda t: "/*\n" + re.sub("(?m)^", " * ", t) + "\n */", lambda t: " ".join(t.split()))]
+    rows = licences.find_licences(spark.createDataFrame(texts, "text string, name string").coalesce(1)).collect()
+    # On a single line, a heading without a stop can't be told from the text after it.
+    assert all(r.licences == [r.name] for r in rows if "\n" in r.text or ". " in r.text), [(r.text[:40], r.licences) for r in rows]
+    partial = "We think that permission is hereby granted, free of charge, to any person.\nThe text 'licensed under the MIT license' is short."
+    assert licences.find_licences(spark.createDataFrame([(partial,)], "text string")).first().licences == []
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = spark.createDataFrame([("bad.org", None, "block", "2025-01-10"), ("bad.org", None, "remove", "2025-02-01"), ("ok.bad.org", "/a", "allow", "2025-01-15"),
                                      (None, None, "block", "2025-01-01")], "domain string, path string, verdict string, day string")
