@@ -200,6 +200,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(card)) % 10 == 0
 
 
+def test_international_phone_numbers_are_replaced_whole(spark):
+    # Made-up numbers in the formats of their countries.
+    numbers = ["+33 1 42 68 53 00", "+33 6 12 34 56 78", "+61 2 9374 4000", "+49 30 12 34 56 78", "+49 (0)30 1234567", "+44 20 7946 0958", "+4915112345678"]
+    rows = [(f"Call {n} 2020-02-29 or write.", n) for n in numbers] + [("Not +12 34 or +1234567890123456.", None)]
+    for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "text string, number string").coalesce(1), "key").collect():
+        if r.number is None:
+            assert (r.text, r.replaced) == (rows[-1][0], [])
+            continue
+        new = r.text[5:5 + len(r.number)]
+        assert r.replaced == ["phone", "date"] and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", r.number)
+        assert new[:2] == r.number[:2] and new[-6:] != r.number[-6:]
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(7 * 5).select(pseudonyms.feistel(F.floor(F.col("id") / 5), F.col("id") % 5, (7, 5), "k", "test").alias("p"))
     assert {(r.p.l, r.p.r) for r in pairs.collect()} == {(a, b) for a in range(7) for b in range(5)}
