@@ -70,19 +70,33 @@ class Model(NamedTuple):
         return self.keys[n][row] == hashes, row
 
 
+def equal_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """The part to take of each size, so that all give the same amount, or all they have, and about ``total`` together."""
+    out = {}
+    for k, name in enumerate(sorted(sizes, key=sizes.get)):
+        share = total / (len(sizes) - k)
+        out[name] = min(1.0, share / sizes[name])
+        total -= min(share, sizes[name])
+    return out
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
           most_docs: int = 10_000, most_entries: int = 200_000, least: int = 3) -> Model:
     """Count words and character n-grams by language over about ``most_docs`` documents.
 
-    Documents are drawn by a hash of id and text. Words and n-grams seen fewer than
+    Every language gives the same number of documents, or all it has, so that a
+    rare one is learned as well beside a frequent one as alone. Documents are
+    drawn by a hash of id and text. Words and n-grams seen fewer than
     ``least`` times are dropped, and of the rest the ``most_entries`` most
     frequent of each length are kept, which bounds the model. Rows without
     language are left out.
     """
-    known = docs.filter(F.col(lang_col).isNotNull())
-    share = min(1.0, most_docs / max(1, known.count()))
-    sample = known.filter(F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    known = docs.filter(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    parts = equal_shares(dict(map(tuple, known.groupBy("lang").count().collect())), most_docs)
+    rates = docs.sparkSession.createDataFrame(list(parts.items()), "lang string, part double")
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) < F.col("part") * (1 << 40)
+    sample = known.join(F.broadcast(rates), "lang").filter(draw).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -175,6 +175,16 @@ def test_language_backs_off_to_letters(spark, none):
     assert language.identify(none, language.train(none.withColumn("lang", F.lit("en")))).count() == 0
 
 
+def test_rare_language_is_learned_beside_a_frequent_one(spark):
+    english, german = "the cat and the dog were there with them", "der hund und die katze waren dort mit ihnen"
+    table = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 200 == 0, german).otherwise(english).alias("text"),
+                                     F.when(F.col("id") % 200 == 0, "de").otherwise("en").alias("lang"))
+    model = language.train(table, most_docs=60)
+    got = language.identify(spark.createDataFrame([("Hund und Katze",), ("the dog",)], "text string").coalesce(1), model).collect()
+    assert [r.lang_pred for r in got] == ["de", "en"]
+    assert language.equal_shares({"a": 1000, "b": 10, "c": 100}, 110) == {"b": 1.0, "c": 0.5, "a": 0.05}
+
+
 def test_classifier_learns(spark, none):
     rng = random.Random(2)
     texts = [(i, " ".join(rng.choice(["sun", "sea", "sky"]) + (" %%" if i % 2 else "") for _ in range(20)), 1 - i % 2) for i in range(400)]
