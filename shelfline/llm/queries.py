@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import decontamination, language, licences, mixing, near_duplicates, pseudonyms, quality_classifier, quality_rules, sharding
+from shelfline.llm import (decontamination, language, lexical_search, licences, mixing, near_duplicates, pseudonyms, quality_classifier,
+                           quality_rules, sharding, vector_search)
 from shelfline.llm.frames import settle
 
 SHARDS = 40
@@ -97,3 +98,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = quality_classifier.train(docs.filter("not held_out"), _table(spark, folder, "labels"))
     return quality_classifier.score(docs, weights).select(
         "doc_id", "held_out", "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.search(vectors, vectors.filter("vec_id % 100 = 0"))
