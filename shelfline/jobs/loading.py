@@ -93,10 +93,7 @@ def staging_outcomes(spark: SparkSession, root: str) -> DataFrame:
     tables = read_sources(spark, root)
     wh = Warehouse.fresh(spark, "outcomes")
     run_etl(spark, tables, wh)
-    out = wh.current_outcomes()
-    if out is None:
-        return etl.staging_outcomes(etl.transform(tables).limit(0))
-    return out.select("source_ref", "stg_table", "load_status", "note")
+    return wh.current_outcomes().select("source_ref", "stg_table", "load_status", "note")
 
 
 def etl_run_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.codes import reserved_delta, reservation_event_type, shelf_delta, text_or_empty
@@ -104,8 +104,11 @@ def sale_events(sales: DataFrame, *keep: str) -> DataFrame:
 
 
 def normalise_events(feeds: StagedFeeds) -> DataFrame:
-    """The four staged feeds as one event shape: units, UTC instants, event types, skip reasons."""
-    sales = sale_events(feeds.sales)
+    """The four staged feeds as one event shape: units, UTC instants, event types, skip reasons.
+
+    Supplier lines also carry their ``delivery_no``, which is null for the rest.
+    """
+    sales = sale_events(feeds.sales).withColumn("delivery_no", _null("long"))
     deliveries = feeds.deliveries.select(
         "source_ref", F.lit(STG_DELIVERY).alias("stg_table"), F.lit("SUPPLY").alias("source_system"),
         F.lit("supplier_delivery").alias("event_type"), _null("string").alias("skip_reason"),
@@ -113,6 +116,7 @@ def normalise_events(feeds: StagedFeeds) -> DataFrame:
         "item_no", (F.col("cartons") * F.col("units_per_carton")).cast("int").alias("units"),
         instant_from_utc_wall(F.col("delivered_at_utc")).alias("event_ts"),
         _null("string").alias("order_ref"), F.col("received_at").alias("arrival_ts"), F.lit(0).alias("stage"),
+        "delivery_no",
     )
     steps = feeds.reservation_changes.select(
         "source_ref", F.lit(STG_RESERVATION).alias("stg_table"), F.lit("STORE").alias("source_system"),
@@ -120,6 +124,7 @@ def normalise_events(feeds: StagedFeeds) -> DataFrame:
         F.col("store_no").alias("store_source_code"), F.col("pickup_store_no").alias("pickup_source_code"),
         "item_no", F.col("quantity").alias("units"), F.col("changed_at").alias("event_ts"),
         F.col("web_order_ref").alias("order_ref"), F.col("changed_at").alias("arrival_ts"), "stage",
+        _null("long").alias("delivery_no"),
     )
     blocked = F.coalesce(F.col("result") == "unavailable", F.lit(False))
     checkouts = feeds.checkout_items.select(
@@ -129,7 +134,7 @@ def normalise_events(feeds: StagedFeeds) -> DataFrame:
         F.col("pickup_cp_code").alias("store_source_code"), F.col("pickup_cp_code").alias("pickup_source_code"),
         "item_no", F.col("quantity").alias("units"), F.col("attempted_at").alias("event_ts"),
         F.concat(F.lit("basket "), F.col("basket_id").cast("string")).alias("order_ref"),
-        F.col("attempted_at").alias("arrival_ts"), F.lit(0).alias("stage"),
+        F.col("attempted_at").alias("arrival_ts"), F.lit(0).alias("stage"), _null("long").alias("delivery_no"),
     )
     return sales.unionByName(deliveries).unionByName(steps).unionByName(checkouts)
 
@@ -261,19 +266,6 @@ def rejects(validated: DataFrame) -> DataFrame:
     )
 
 
-def run_audit(outcomes: DataFrame, trigger: str = "manual") -> DataFrame:
-    """One audit row for a pass: rows read, loaded, rejected and skipped; empty if nothing was read."""
-    agg = outcomes.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("load_status") == "loaded").alias("rows_loaded"),
-        F.count_if(F.col("load_status") == "rejected").alias("rows_rejected"),
-        F.count_if(F.col("load_status") == "skipped").alias("rows_skipped"),
-    )
-    return agg.filter(F.col("rows_read") > 0).select(
-        F.lit(trigger).alias("trigger_source"), "rows_read", "rows_loaded", "rows_rejected", "rows_skipped"
-    )
-
-
 def staging_ledger(validated: DataFrame) -> DataFrame:
     """All staged rows with their load status, note and the event type each loaded row became."""
     s = load_status(validated)
@@ -301,7 +293,3 @@ def source_lineage(ledger: DataFrame, feeds: StagedFeeds) -> DataFrame:
             _null("int").alias("source_line"), F.col("attempted_at").alias("source_time")))
     )
     return ledger.select("source_ref", "event_type").join(keys, "source_ref", "inner")
-
-
-def dim_date(spark: SparkSession) -> DataFrame:
-    return dims.build_dim_date(spark)

@@ -4,12 +4,19 @@ A :class:`Warehouse` is a folder of append-only Parquet tables:
 
 ``ledger/run=<token>/business_date=<d>/``
     signed stock events with their ``event_id`` (load order across all passes);
-``staging_outcomes/run=<token>/``
-    what each pass did with every row it handled (loaded, rejected, skipped),
-    with the row's normalised content so quarantined rows can be retried
-    even when the feed that carried them is a stream that will not resend them;
+``settled/run=<token>/part=<p>/``
+    the rows a pass loaded or skipped. Rows of neighbouring transactions share
+    a part, so a pass looks only into the parts that its new rows fall in;
+``quarantine/run=<token>/``
+    all rows that are still rejected after the pass, as normalised, so they can be
+    retried even when the stream that carried them will not resend them;
+``withdrawn/run=<token>/``
+    rows that a pass took back, because the supplier order they were booked
+    under turned out to belong to an earlier delivery;
 ``dim_product/run=<token>/``, ``dim_store/run=<token>/``
-    type-1 dimension snapshots, one per pass;
+    the dimension members that a pass added or changed (type 1);
+``merges/run=<token>/``
+    which folders of settled rows a merged folder replaces;
 ``etl_runs/run=<token>/``
     the run audit (run id, token, counts, largest event id). It is written
     last, so it is the commit record: readers see only attempts with an
@@ -27,7 +34,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.timefns import DEFAULT_TZ
@@ -35,7 +42,7 @@ from shelfline.operators import dimensions as dims
 from shelfline.operators import etl
 from shelfline.plans.joins import checkpoint_dir, number_rows
 
-OUTCOME_COLUMNS = etl.EVENT_COLUMNS + ["load_status", "note", "event_id"]
+OUTCOME_COLUMNS = [*etl.EVENT_COLUMNS, "delivery_no", "load_status", "note", "event_id"]
 
 # File schemas of the warehouse tables (partition columns last), so empty passes read back cleanly.
 LEDGER_SCHEMA = ("source_ref string, event_type string, product_code string, store_code string, "
@@ -45,12 +52,32 @@ LEDGER_SCHEMA = ("source_ref string, event_type string, product_code string, sto
 OUTCOME_SCHEMA = ("source_ref string, stg_table string, source_system string, event_type string, "
                   "skip_reason string, store_source_code string, pickup_source_code string, item_no string, "
                   "units int, event_ts timestamp, order_ref string, arrival_ts timestamp, stage int, "
-                  "load_status string, note string, event_id bigint")
-TABLE_SCHEMAS = {"ledger": LEDGER_SCHEMA, "staging_outcomes": OUTCOME_SCHEMA}
-
+                  "delivery_no bigint, load_status string, note string, event_id bigint, etl_run_id int")
 RUN_SCHEMA = ("etl_run_id int, run string, trigger_source string, started_at timestamp, finished_at timestamp, "
               "rows_read bigint, rows_loaded bigint, rows_rejected bigint, rows_skipped bigint, "
               "max_event_id bigint")
+MERGE_SCHEMA = "run string, level int, replaces array<string>"
+TABLE_SCHEMAS = {
+    "ledger": LEDGER_SCHEMA,
+    "withdrawn": "source_ref string",
+    "dim_product": dims.DIM_PRODUCT_SCHEMA,
+    "dim_store": dims.DIM_STORE_SCHEMA,
+}
+
+#: Parts that settled rows are split into.
+PARTS = 256
+#: Folders of settled rows that are merged into one of the next level.
+MERGED_RUNS = 16
+
+
+def transaction_of(source_ref: Column) -> Column:
+    """The receipt, supplier order, web order or checkout attempt that a reference belongs to."""
+    return F.regexp_extract(source_ref, "^(.*?) (?:line|item) ", 1)
+
+
+def part_of(source_ref: Column) -> Column:
+    """The part of the settled rows that holds a reference: a thousand neighbouring transactions share one."""
+    return F.pmod(F.xxhash64(F.regexp_replace(transaction_of(source_ref), r"\d{1,3}$", "")), F.lit(PARTS)).cast("int")
 
 
 class Warehouse:
@@ -75,11 +102,14 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(table))
         return p.getFileSystem(conf).exists(p)
 
+    def _records(self, table: str, schema: str) -> DataFrame:
+        if not self._exists(table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     def runs(self) -> DataFrame:
         """Committed pass audit rows."""
-        if not self._exists("etl_runs"):
-            return self.spark.createDataFrame([], RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).parquet(self.path("etl_runs"))
+        return self._records("etl_runs", RUN_SCHEMA)
 
     def run_state(self) -> tuple[dict[str, int], int]:
         """Committed attempts (token -> run id) and the largest event id so far; one row per pass."""
@@ -93,50 +123,117 @@ class Warehouse:
         tokens, _ = self.run_state()
         if not tokens or not self._exists(table):
             return None
-        reader = self.spark.read.option("basePath", self.path(table))
-        if table in TABLE_SCHEMAS:
-            reader = reader.schema(TABLE_SCHEMAS[table] + ", run string")
-        df = reader.parquet(self.path(table))
+        reader = self.spark.read.option("basePath", self.path(table)).schema(TABLE_SCHEMAS[table] + ", run string")
         runs = self.spark.createDataFrame(list(tokens.items()), "run string, etl_run_id int")
-        return df.join(F.broadcast(runs), "run", "inner").drop("run")
+        return reader.parquet(self.path(table)).join(F.broadcast(runs), "run", "inner").drop("run")
+
+    def _valid(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that a later pass took back."""
+        taken_back = self._committed("withdrawn")
+        if taken_back is None:
+            return rows
+        until = taken_back.groupBy("source_ref").agg(F.max("etl_run_id").alias("_until"))
+        return rows.join(until, "source_ref", "left").filter("_until is null or etl_run_id >= _until").drop("_until")
 
     def ledger(self) -> DataFrame:
         df = self._committed("ledger")
         if df is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA + ", etl_run_id int")
-        return df
-
-    def outcomes(self) -> DataFrame | None:
-        return self._committed("staging_outcomes")
-
-    def current_outcomes(self) -> DataFrame | None:
-        """Latest outcome of every staged row (a retry overwrites the earlier one)."""
-        out = self.outcomes()
-        if out is None:
-            return None
-        cols = [c for c in out.columns if c != "source_ref"]
-        latest = out.groupBy("source_ref").agg(
-            F.max_by(F.struct(*cols), F.col("etl_run_id")).alias("o"))
-        return latest.select("source_ref", "o.*")
+        return self._valid(df)
+
+    def settled_folders(self) -> dict[str, int]:
+        """Folders of settled rows in use, and how often each has been merged."""
+        folders = dict.fromkeys(self.run_state()[0], 0)
+        for merge in self._records("merges", MERGE_SCHEMA).orderBy("level").collect():
+            if all(x in folders for x in merge.replaces):
+                folders = {x: level for x, level in folders.items() if x not in merge.replaces} | {merge.run: merge.level}
+        return folders
+
+    def _settled_in(self, folders: list[str], parts: list[int] | None = None) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA + ", part int")
+        reader = self.spark.read.option("basePath", self.path("settled")).schema(OUTCOME_SCHEMA + ", run string, part int")
+        rows = reader.parquet(*(self.path("settled", x) for x in folders)).drop("run")
+        return rows if parts is None else rows.filter(F.col("part").isin(parts))
+
+    def settled(self, parts: list[int] | None = None) -> DataFrame:
+        """Rows that were loaded or skipped, each ``source_ref`` once; with ``parts``, only those are read."""
+        return self._valid(self._settled_in(list(self.settled_folders()), parts))
+
+    def quarantine(self, run_id: int | None = None) -> DataFrame:
+        """Rows that are rejected as of the latest pass, or as of pass ``run_id``."""
+        tokens = {i: token for token, i in self.run_state()[0].items()}
+        if not tokens:
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        return self.spark.read.schema(OUTCOME_SCHEMA).parquet(self.path("quarantine", tokens[run_id or max(tokens)]))
+
+    def current_outcomes(self) -> DataFrame:
+        """The outcome of every staged row: loaded, skipped or rejected."""
+        return self.settled().drop("part").unionByName(self.quarantine())
 
     def dimension(self, table: str) -> DataFrame | None:
-        df = self._committed(table)
-        if df is None:
+        """The members of a dimension, each as last changed."""
+        changes = self._committed(table)
+        if changes is None:
             return None
-        top = df.agg(F.max("etl_run_id")).first()[0]
-        return df.filter(F.col("etl_run_id") == top).drop("etl_run_id")
-
-
-def pending_events(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """New normalised rows not yet settled, plus every quarantined row (retried each pass)."""
+        code = {"dim_product": "product_code", "dim_store": "store_code"}[table]
+        columns = [c for c in changes.columns if c != "etl_run_id"]
+        latest = changes.groupBy(code).agg(F.max_by(F.struct(*columns), "etl_run_id").alias("m"))
+        return latest.select("m.*")
+
+    def merge_settled(self) -> None:
+        """Merge small folders of settled rows, so that their number follows the logarithm of the number of passes.
+
+        The folders that a merged one replaces stay, for readers that began before.
+        """
+        folders = self.settled_folders()
+        for level in sorted(set(folders.values())):
+            small = [x for x, own in folders.items() if own == level]
+            if len(small) >= MERGED_RUNS:
+                token = uuid.uuid4().hex
+                _write_parts(self._settled_in(small), self.path("settled", token))
+                merge = self.spark.createDataFrame([(token, level + 1, small)], MERGE_SCHEMA)
+                merge.coalesce(1).write.parquet(self.path("merges", token))
+                return
+
+
+def _write_parts(rows: DataFrame, path: str) -> None:
+    """Write rows in one folder a part, large parts in several files."""
+    rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+
+
+def pending_events(warehouse: Warehouse, incoming: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """What a pass has to handle, and the rows it takes back (None if there are none).
+
+    These are the new normalised rows that are not yet settled, and every
+    quarantined row. A supplier order belongs to the delivery with the smallest
+    number, in whatever order deliveries arrive: rows of a later delivery under
+    the same order are refused, and those already booked are taken back.
+    """
     incoming = incoming.dropDuplicates(["source_ref"])
-    current = warehouse.current_outcomes()
-    if current is None:
-        return incoming
-    settled = current.filter(F.col("load_status").isin("loaded", "skipped")).select("source_ref")
-    quarantined = current.filter(F.col("load_status") == "rejected").select(*etl.EVENT_COLUMNS)
-    retry = quarantined.join(incoming.select("source_ref"), "source_ref", "left_anti")
-    return incoming.join(settled, "source_ref", "left_anti").unionByName(retry)
+    if not warehouse.run_state()[0]:
+        return incoming, None
+    checkpoint_dir(warehouse.spark)
+    incoming = incoming.withColumn("part", part_of(F.col("source_ref"))).checkpoint(eager=True)
+    parts = [r["part"] for r in incoming.select("part").distinct().collect()]
+    settled = warehouse.settled(parts).select("source_ref", "delivery_no")
+    quarantine = warehouse.quarantine().select(*etl.EVENT_COLUMNS, "delivery_no")
+
+    order = transaction_of(F.col("source_ref")).alias("order")
+    booked = settled.unionByName(quarantine.select("source_ref", "delivery_no")).filter("delivery_no is not null")
+    owners = booked.groupBy(order).agg(F.min("delivery_no").alias("owner"))
+    deliveries = incoming.filter("delivery_no is not null").withColumn("order", order).join(owners, "order")
+    refused = deliveries.filter("delivery_no > owner").select("source_ref")
+    lost = deliveries.filter("delivery_no < owner").select("order").distinct().checkpoint(eager=True)
+    taken_back = None
+    if not lost.isEmpty():
+        taken_back = settled.withColumn("order", order).join(lost, "order", "left_semi").select("source_ref").checkpoint(eager=True)
+        settled = settled.join(taken_back, "source_ref", "left_anti")
+        quarantine = quarantine.withColumn("order", order).join(lost, "order", "left_anti").drop("order")
+
+    known = settled.select("source_ref").unionByName(refused)
+    new = incoming.drop("part").join(known, "source_ref", "left_anti")
+    return new.unionByName(quarantine.join(new.select("source_ref"), "source_ref", "left_anti")), taken_back
 
 
 def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "manual",
@@ -148,13 +245,14 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
     """
     if incoming is None:
         incoming = etl.normalise_events(etl.StagedFeeds.from_sources(tables))
-    pending = pending_events(warehouse, incoming.select(*etl.EVENT_COLUMNS))
+    pending, taken_back = pending_events(warehouse, incoming.select(*etl.EVENT_COLUMNS, "delivery_no"))
     tokens, top_event = warehouse.run_state()
 
     # Validation needs only dimension membership, so it runs against the incoming dimension rows; the
     # checkpoint both cuts lineage and tells cheaply whether any row is waiting.
+    checkpoint_dir(spark)
     masters = etl.Masters.from_sources(tables)
-    validated = etl.validate_events(etl.conform_events(pending, masters, tz)).checkpoint(eager=True)
+    validated = etl.validate_events(etl.conform_events(pending, masters, tz, keep=("delivery_no",))).checkpoint(eager=True)
     if validated.isEmpty():
         return None
     run_id = (max(tokens.values()) + 1) if tokens else 1
@@ -166,30 +264,35 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
                                         warehouse.dimension("dim_product"))
     dim_store = dims.load_dim_store(tables["store_code_map"], tables["store_master"],
                                     warehouse.dimension("dim_store"))
-    dim_product.drop("change").write.parquet(warehouse.path("dim_product", token))
-    dim_store.drop("change").write.parquet(warehouse.path("dim_store", token))
+    for name, members in (("dim_product", dim_product), ("dim_store", dim_store)):
+        members.filter("change <> 'unchanged'").drop("change").write.parquet(warehouse.path(name, token))
+    if taken_back is not None:
+        taken_back.write.parquet(warehouse.path("withdrawn", token))
 
     facts = number_rows(etl.valid_events(validated), etl.load_order(), "event_id", start=top_event)
     facts.write.partitionBy("business_date").parquet(warehouse.path("ledger", token))
     loaded = spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.path("ledger", token)).select(
         "source_ref", "event_id")
 
-    outcomes = validated.select(*etl.EVENT_COLUMNS, *etl.status_columns()).join(loaded, "source_ref", "left")
-    outcomes.select(*OUTCOME_COLUMNS).write.parquet(warehouse.path("staging_outcomes", token))
-    written = spark.read.schema(OUTCOME_SCHEMA).parquet(warehouse.path("staging_outcomes", token))
+    outcomes = validated.select(*etl.EVENT_COLUMNS, "delivery_no", *etl.status_columns())
+    rejected = outcomes.filter("load_status = 'rejected'").withColumn("event_id", F.lit(None).cast("long"))
+    rejected.select(*OUTCOME_COLUMNS, F.lit(run_id).alias("etl_run_id")).write.parquet(warehouse.path("quarantine", token))
+    settled = outcomes.filter("load_status <> 'rejected'").join(loaded, "source_ref", "left")
+    _write_parts(settled.select(*OUTCOME_COLUMNS, F.lit(run_id).alias("etl_run_id"), part_of(F.col("source_ref")).alias("part")),
+                 warehouse.path("settled", token))
 
-    audit = written.agg(
+    audit = outcomes.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("load_status") == "loaded").alias("rows_loaded"),
         F.count_if(F.col("load_status") == "rejected").alias("rows_rejected"),
         F.count_if(F.col("load_status") == "skipped").alias("rows_skipped"),
-        F.max("event_id").alias("max_event_id"),
     ).select(
         F.lit(run_id).alias("etl_run_id"), F.lit(token).alias("run"), F.lit(trigger).alias("trigger_source"),
         F.lit(started).cast("timestamp").alias("started_at"), F.current_timestamp().alias("finished_at"),
         "rows_read", "rows_loaded", "rows_rejected", "rows_skipped",
-        F.coalesce(F.col("max_event_id"), F.lit(top_event)).cast("long").alias("max_event_id"),
+        (F.lit(top_event) + F.col("rows_loaded")).alias("max_event_id"),
     )
     # The audit row is the commit record, written last.
     audit.coalesce(1).write.parquet(warehouse.path("etl_runs", token))
+    warehouse.merge_settled()
     return run_id

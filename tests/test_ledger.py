@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs import continuous, loading
 from shelfline.operators import dimensions as dims
+from shelfline.operators import etl
+from shelfline.plans import ledger as plan
 from shelfline.plans.ledger import Warehouse, run_etl
 from shelfline.sources.readers import Tables
 from shelfline.sources.schemas import SCHEMAS
@@ -117,3 +119,46 @@ def test_exported_report_reads_back_exactly(spark, sf_small):
 def test_odd_tables_load_without_error(spark, data_root):
     out = loading.etl_run_audit(spark, os.path.join(data_root, "odd")).first()
     assert out["rows_read"] == out["rows_loaded"] + out["rows_rejected"] + out["rows_skipped"]
+
+
+def load_in_parts(spark, tables, parts: list[dict[str, list]]) -> Warehouse:
+    """One pass for each part of the feeds, each seeing only its own rows."""
+    wh = Warehouse.fresh(spark, "test")
+    for part in parts:
+        feeds = {name: spark.createDataFrame(part.get(name, []), SCHEMAS[name]) for name in SCHEMAS if name.endswith("lines") or name == "reservations"}
+        run_etl(spark, tables, wh, incoming=etl.normalise_events(etl.StagedFeeds.from_sources(tables.replace(**feeds))))
+    return wh
+
+
+def delivery(number: int, line: int, order: str | None, units: int, item: str = "P1") -> tuple:
+    return (number, line, "LOC1", "SUP1", order, dt.datetime(2026, 10, 5, 15, number), item, units, 1, t(5, 16))
+
+
+def test_supplier_order_belongs_to_the_first_delivery_in_any_order_of_loads(spark):
+    lines = [delivery(20, 1, "PO-1", 5), delivery(20, 2, "PO-1", 6), delivery(21, 1, "PO-1", 7), delivery(21, 2, "PO-1", 8, "P2"),
+             delivery(21, 3, "PO-1", 9), delivery(22, 1, None, 3), delivery(23, 1, "PO-9022", 4)]
+    tables = build_tables(spark).replace(delivery_lines=spark.createDataFrame(lines, SCHEMAS["delivery_lines"]))
+    whole = Warehouse.fresh(spark, "test")
+    run_etl(spark, tables, whole)
+    columns = etl.LEDGER_COLUMNS
+    expected = sorted(map(tuple, whole.ledger().filter("source_system = 'SUPPLY'").select(columns).collect()))
+    assert [row[8] for row in expected] == [5, 6, 3]
+    # The later delivery comes first, is taken back, and is refused when the rest of it or a copy follows.
+    wh = load_in_parts(spark, tables, [{"delivery_lines": x} for x in ([*lines[2:4], lines[6]], [lines[0], lines[5]], [lines[1], lines[2], lines[4]])])
+    assert sorted(map(tuple, wh.ledger().select(columns).collect())) == expected
+    assert {r.source_ref[-6:]: r.load_status for r in wh.current_outcomes().collect() if "PO-1 " in r.source_ref} == {"line 1": "loaded", "line 2": "loaded"}
+
+
+def test_small_pass_reads_only_its_parts_and_writes_only_changes(spark, monkeypatch):
+    monkeypatch.setattr(plan, "MERGED_RUNS", 2)
+    tables = build_tables(spark)
+    sale = lambda number: (number, 1, "101", 1, t(3), "P1", 1, Decimal("10.00"), t(3, 10))
+    wh = load_in_parts(spark, tables, [{"till_lines": [sale(n * 1000 + 5) for n in range(30)]}, {"till_lines": [sale(7006), sale(7005)]}])
+    assert wh.ledger().count() == wh.settled().count() == 31
+    # Both passes are merged into one folder; the new receipt's part is a small share of it.
+    assert list(wh.settled_folders().values()) == [1]
+    parts = [r.part for r in spark.createDataFrame([("STORE:receipt 7006 line 1",)], "ref string").select(plan.part_of(F.col("ref")).alias("part")).collect()]
+    assert {"STORE:receipt 7005 line 1", "STORE:receipt 7006 line 1"} <= {r.source_ref for r in wh.settled(parts).collect()}
+    assert wh.settled(parts).count() < 10
+    changes = spark.read.parquet(wh.path("dim_product"))
+    assert changes.count() == wh.dimension("dim_product").count() == 1
