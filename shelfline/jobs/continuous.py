@@ -12,7 +12,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.operators import dimensions as dims
 from shelfline.operators import etl, quality
@@ -21,6 +20,8 @@ from shelfline.plans.ledger import Warehouse, run_etl
 from shelfline.sources.export import export_report, read_export
 from shelfline.sources.readers import read_sources
 from shelfline.streaming import streams
+from shelfline.streaming.website import WebsiteLog
+from shelfline.streaming.website import stream_website_refresh as stream_refreshes
 
 
 def _scratch(spark: SparkSession, name: str) -> str:
@@ -38,27 +39,33 @@ def stream_ledger_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Running balances over the written ledger read as a stream."""
-    tables = read_sources(spark, root)
+    """Running balances, kept by a stream that follows the passes of a warehouse."""
     wh = Warehouse.fresh(spark, "balances-ledger")
-    run_etl(spark, tables, wh)
-    ledger_path = wh.path("ledger")
-    schema = spark.read.option("basePath", ledger_path).parquet(ledger_path).schema
+    run_etl(spark, read_sources(spark, root), wh)
     out = _scratch(spark, "balances")
-    q = streams.stream_balances(spark, ledger_path, schema, out, _scratch(spark, "balances-ckpt"))
-    q.awaitTermination()
-    return streams.latest_by_batch(spark, out, streams.BALANCE_KEY).select(
-        "store_code", "product_code", "in_store", "reserved", "event_count", "last_event_ts")
+    streams.stream_balances(wh, out, _scratch(spark, "balances-ckpt")).awaitTermination()
+    return streams.current_balances(spark, out)
 
 
-def stream_website_refresh(spark: SparkSession, root: str) -> DataFrame:
+def _website_log(spark: SparkSession, root: str) -> WebsiteLog:
+    """Load the feeds, then run all refreshes of the website on that ledger."""
     tables = read_sources(spark, root)
-    ledger = etl.ledger_events(tables)
+    wh = Warehouse.fresh(spark, "website-ledger")
+    run_etl(spark, tables, wh)
+    log = WebsiteLog(spark, _scratch(spark, "website"))
     dim_product = dims.product_rows(tables["item_allow_list"], tables["shelf_products"])
-    out = _scratch(spark, "refresh")
-    q = streams.stream_website_refresh(spark, root, ledger, dim_product, out, _scratch(spark, "refresh-ckpt"))
-    q.awaitTermination()
-    return streams.loaded_refresh_runs(spark, out)
+    stream_refreshes(root, wh, dim_product, tables["web_catalogue"], log, _scratch(spark, "website-ckpt")).awaitTermination()
+    return log
+
+
+def stream_website_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One run per finished refresh of the website, with its events and the numbers that changed."""
+    return _website_log(spark, root).runs()
+
+
+def stream_website_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock number that a refresh of the website changed, when orders lower the numbers in between."""
+    return _website_log(spark, root).number_changes()
 
 
 def stream_reservation_state(spark: SparkSession, root: str) -> DataFrame:

@@ -30,9 +30,13 @@ def done_refreshes(website_sync_lines: DataFrame) -> DataFrame:
     refresh's run_at, null for the first). Refreshes are bounded by elapsed
     time, so ordering them in one task is cheap.
     """
-    runs = refresh_runs(website_sync_lines).filter(F.col("status") == "done")
+    return refresh_windows(refresh_runs(website_sync_lines.filter(F.col("status") == "done")))
+
+
+def refresh_windows(refreshes: DataFrame) -> DataFrame:
+    """Finished refreshes (sync_no, run_at, triggered_by) with their place in time and the start of their window."""
     w = Window.orderBy("run_at", "sync_no")
-    return runs.select(
+    return refreshes.select(
         "sync_no", "run_at", "triggered_by",
         F.row_number().over(w).alias("window_idx"),
         F.lag("run_at").over(w).alias("window_start"),
@@ -50,8 +54,6 @@ def assign_windows(events: DataFrame, windows: DataFrame, ts_col: str = "arrival
         "window_idx", "window_start", F.col("run_at").alias("window_end"),
         F.explode(F.sequence(_hour(F.col("window_start")), _hour(F.col("run_at")))).alias("_hour"),
     )
-    # A row per hour and refresh: ten years of a refresh every three minutes are 2 million rows, about 50 MB.
-    hours = F.broadcast(hours)
     e = events.withColumn("_hour", _hour(F.col(ts_col))).alias("e")
     h = hours.alias("h")
     joined = e.join(

@@ -118,14 +118,17 @@ class Warehouse:
         top = max((r["max_event_id"] or 0 for r in rows), default=0)
         return tokens, int(top)
 
-    def _committed(self, table: str) -> DataFrame | None:
-        """Rows of committed attempts only, tagged with their run id (the token map is one row per pass)."""
-        tokens, _ = self.run_state()
+    def _committed(self, table: str, after: int = 0) -> DataFrame | None:
+        """Rows of the committed passes above ``after``, tagged with their run id (the token map is one row per pass)."""
+        tokens = {token: run_id for token, run_id in self.run_state()[0].items() if run_id > after}
         if not tokens or not self._exists(table):
             return None
         reader = self.spark.read.option("basePath", self.path(table)).schema(TABLE_SCHEMAS[table] + ", run string")
         runs = self.spark.createDataFrame(list(tokens.items()), "run string, etl_run_id int")
-        return reader.parquet(self.path(table)).join(F.broadcast(runs), "run", "inner").drop("run")
+        rows = reader.parquet(self.path(table))
+        if after:
+            rows = rows.filter(F.col("run").isin(list(tokens)))
+        return rows.join(F.broadcast(runs), "run", "inner").drop("run")
 
     def _valid(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those that a later pass took back."""
@@ -135,12 +138,21 @@ class Warehouse:
         until = taken_back.groupBy("source_ref").agg(F.max("etl_run_id").alias("_until"))
         return rows.join(until, "source_ref", "left").filter("_until is null or etl_run_id >= _until").drop("_until")
 
-    def ledger(self) -> DataFrame:
-        df = self._committed("ledger")
+    def ledger(self, after: int = 0) -> DataFrame:
+        """Stock events; with ``after``, only those of later passes."""
+        df = self._committed("ledger", after)
         if df is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA + ", etl_run_id int")
         return self._valid(df)
 
+    def taken_back(self, after: int) -> DataFrame:
+        """Stock events that passes above ``after`` took back."""
+        refs, events = self._committed("withdrawn", after), self._committed("ledger")
+        if refs is None or events is None:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        until = refs.groupBy("source_ref").agg(F.max("etl_run_id").alias("_until"))
+        return events.join(until, "source_ref").filter("etl_run_id < _until").drop("_until", "etl_run_id")
+
     def settled_folders(self) -> dict[str, int]:
         """Folders of settled rows in use, and how often each has been merged."""
         folders = dict.fromkeys(self.run_state()[0], 0)

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs: continuous ledger load, running balances, website refresh, order state.
+"""Structured Streaming jobs: continuous ledger load, running balances, order state.
 
-All four keep their progress in checkpoint folders, so a restart resumes
+All keep their progress in checkpoint folders, so a restart resumes
 where the last committed batch ended. Sinks are ``foreachBatch`` writers into
 append-only folders keyed by batch id; a replayed batch writes a new attempt
 that readers reconcile (the ledger load skips every ``source_ref`` already
@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.operators import etl, staging
-from shelfline.plans import reports
-from shelfline.plans.ledger import Warehouse, run_etl
+from shelfline.plans.ledger import RUN_SCHEMA, Warehouse, run_etl
 from shelfline.plans.tasks import portable
 from shelfline.sources.readers import stream_table
 from shelfline.sources.schemas import FEED_TABLES, SCHEMAS
 
 
-def _run(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):
+def run_stream(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):
     w = query_builder.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
@@ -84,7 +83,7 @@ def stream_etl(spark: SparkSession, root: str, warehouse: Warehouse, checkpoint:
                 incoming=normalise_batch(batch))
 
     q = feed_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(load)
-    return _run(q, checkpoint, available_now, processing_time)
+    return run_stream(q, checkpoint, available_now, processing_time)
 
 
 def retry_quarantine(spark: SparkSession, masters, warehouse: Warehouse) -> int | None:
@@ -99,69 +98,58 @@ def retry_quarantine(spark: SparkSession, masters, warehouse: Warehouse) -> int
 BALANCE_KEY = ["store_code", "product_code"]
 
 
-def stream_balances(spark: SparkSession, ledger_path: str, ledger_schema, out_path: str, checkpoint: str,
-                    available_now: bool = True, processing_time: str | None = None):
-    """Running shelf and reserved balance per store and product as ledger files stream in.
-
-    An event counts once, however often its ``source_ref`` arrives: the refs seen
-    and the sums live in the state store (update mode). Every batch
-    appends its updated pairs under ``out_path/batch_id=<n>`` (a replay appends the same rows again).
-    """
-    events = spark.readStream.schema(ledger_schema).option("basePath", ledger_path).parquet(ledger_path)
-    agg = events.dropDuplicates(["source_ref"]).groupBy(*BALANCE_KEY).agg(
+def _balances(events: DataFrame) -> DataFrame:
+    return events.groupBy(*BALANCE_KEY).agg(
         F.sum("quantity_change").cast("long").alias("in_store"),
         F.sum("reserved_change").cast("long").alias("reserved"),
         F.count(F.lit(1)).alias("event_count"),
         F.max("event_ts").alias("last_event_ts"),
     )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
-    q = agg.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(q, checkpoint, available_now, processing_time)
+def stream_balances(warehouse: Warehouse, out_path: str, checkpoint: str, available_now: bool = True,
+                    processing_time: str | None = None):
+    """Running shelf and reserved balance per store and product, as passes are committed to the warehouse.
 
-
-def latest_by_batch(spark: SparkSession, out_path: str, key: list[str]) -> DataFrame:
-    """The latest row per key over all batch folders of a streaming sink."""
+    The stream follows the audit rows of the passes, so events of a failed pass
+    never count and an event counts once. A batch adds the events of its passes
+    to the balances before it and writes the pairs that they touch under
+    ``out_path/batch_id=<n>``; pairs with events that were taken back are summed
+    anew. Nothing but these balances is kept.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("etl_run_id"), F.max("etl_run_id")).first()
+        if last is None:
+            return
+        columns = [*BALANCE_KEY, "in_store", "reserved", "event_count", "last_event_ts"]
+        new = _balances(warehouse.ledger(after=first - 1).filter(F.col("etl_run_id") <= last))
+        if batch_id and first > 1:
+            before = latest_by_batch(warehouse.spark, out_path, BALANCE_KEY, before=batch_id).select(*columns)
+            anew = warehouse.taken_back(after=first - 1).select(*BALANCE_KEY).distinct()
+            summed = _balances(warehouse.ledger().filter(F.col("etl_run_id") <= last).join(anew, BALANCE_KEY, "left_semi"))
+            none = anew.join(summed, BALANCE_KEY, "left_anti").select(
+                *BALANCE_KEY, *[F.lit(0).cast("long").alias(c) for c in columns[2:5]], F.lit(None).cast("timestamp").alias("last_event_ts"))
+            added = before.join(new, BALANCE_KEY, "left_semi").unionByName(new).groupBy(*BALANCE_KEY).agg(
+                *[F.sum(c).alias(c) for c in columns[2:5]], F.max("last_event_ts").alias("last_event_ts"))
+            new = added.join(anew, BALANCE_KEY, "left_anti").unionByName(summed).unionByName(none)
+        new.select(*columns).write.mode("append").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+
+    passes = warehouse.spark.readStream.schema(RUN_SCHEMA).parquet(warehouse.path("etl_runs"))
+    return run_stream(passes.writeStream.foreachBatch(add), checkpoint, available_now, processing_time)
+
+
+def latest_by_batch(spark: SparkSession, out_path: str, key: list[str], before: int | None = None) -> DataFrame:
+    """The latest row per key over the batch folders of a streaming sink, or over those before batch ``before``."""
     df = spark.read.option("basePath", out_path).parquet(out_path)
+    if before is not None:
+        df = df.filter(F.col("batch_id") < before)
     return df.groupBy(*key).agg(F.max_by(F.struct(*[c for c in df.columns if c not in key]),
                                          F.col("batch_id")).alias("s")).select(*key, "s.*").drop("batch_id")
 
 
-# ---------------------------------------------------------------- website refresh ticks
-
-
-def stream_website_refresh(spark: SparkSession, root: str, ledger: DataFrame, dim_product: DataFrame,
-                           out_path: str, checkpoint: str, available_now: bool = True,
-                           processing_time: str | None = None):
-    """Keep the history of finished refreshes as their log streams in: run, ledger window and changed numbers.
-
-    The log seen so far is kept under ``out_path/lines``. Each batch writes the
-    history that follows from it, so a refresh whose lines arrive in several
-    batches, or after a later refresh, ends up as if all had come at once. A
-    replayed batch writes the same history again.
-    """
-    lines_path = os.path.join(out_path, "lines")
-    runs_path = os.path.join(out_path, "runs")
-    schema = SCHEMAS["website_sync_lines"]
-
-    def tick(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(os.path.join(lines_path, f"batch_id={batch_id}"))
-        seen = spark.read.schema(schema).parquet(lines_path).dropDuplicates(["sync_no", "item_no"])
-        state = reports.RefreshState(ledger, seen, dim_product)
-        state.runs().write.mode("append").parquet(os.path.join(runs_path, f"batch_id={batch_id}"))
-
-    q = stream_table(spark, root, "website_sync_lines").writeStream.foreachBatch(tick)
-    return _run(q, checkpoint, available_now, processing_time)
-
-
-def loaded_refresh_runs(spark: SparkSession, out_path: str) -> DataFrame:
-    """The refresh history that the latest batch wrote."""
-    runs = spark.read.parquet(os.path.join(out_path, "runs"))
-    latest = runs.agg(F.max("batch_id").alias("batch_id"))
-    return runs.join(latest, "batch_id", "left_semi").select(
-        "sync_id", "source_sync_no", "run_at", "triggered_by", "events_processed", "numbers_changed").distinct()
+def current_balances(spark: SparkSession, out_path: str) -> DataFrame:
+    """The balance of every store and product with an event."""
+    return latest_by_batch(spark, out_path, BALANCE_KEY).filter("event_count > 0")
 
 
 # ---------------------------------------------------------------- order state machine
@@ -228,4 +216,4 @@ def stream_reservations(spark: SparkSession, root: str, out_path: str, checkpoin
         batch.write.mode("append").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
     q = machine.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(q, checkpoint, available_now, processing_time)
+    return run_stream(q, checkpoint, available_now, processing_time)

@@ -7,10 +7,13 @@ import tempfile
 
 import pytest
 
+from shelfline.jobs import continuous, loading
 from shelfline.plans import reports
-from shelfline.plans.ledger import LEDGER_SCHEMA
+from shelfline.plans.ledger import LEDGER_SCHEMA, RUN_SCHEMA, Warehouse
+from shelfline.sources.readers import read_sources
 from shelfline.sources.schemas import SCHEMAS
 from shelfline.streaming import streams
+from shelfline.streaming.website import WebsiteLog, stream_website_refresh
 
 
 def at(day: int, hour: int = 12) -> dt.datetime:
@@ -49,25 +52,67 @@ def test_blocked_checkout_sees_the_last_number_set_for_its_product(history):
     assert got == {"b1": (10 - 2 - 1, 5 - 2 - 1, "stale website stock"), "b2": (None, 0, "stale website stock")}
 
 
-def test_refresh_split_over_batches_gives_the_history_of_one_batch(spark, history):
+def commit(spark, wh: Warehouse, run_id: int, events: list[tuple], taken_back: tuple[str, ...] = ()) -> None:
+    """Write a load pass as the warehouse stores it."""
+    spark.createDataFrame(events, LEDGER_SCHEMA).write.partitionBy("business_date").parquet(wh.path("ledger", f"t{run_id}"))
+    if taken_back:
+        spark.createDataFrame([(x,) for x in taken_back], "source_ref string").write.parquet(wh.path("withdrawn", f"t{run_id}"))
+    spark.createDataFrame([(run_id, f"t{run_id}", "test", at(1), at(1), 0, 0, 0, 0, 0)], RUN_SCHEMA).coalesce(1).write.parquet(wh.path("etl_runs", f"t{run_id}"))
+
+
+def test_refreshes_in_any_order_and_late_events_give_the_history_of_one_batch(spark, history):
     ledger, products, lines = history
+    catalogue = spark.createDataFrame([("P1",), ("P2",)], "item_no string")
     root, out, progress = (tempfile.mkdtemp(prefix="shelfline-test-") for _ in range(3))
-    table = f"{root}/website_sync_lines.parquet"
+    table, wh, log = f"{root}/website_sync_lines.parquet", Warehouse.fresh(spark, "test"), WebsiteLog(spark, out)
+    # A delivery that is taken back later, and a last refresh after all events.
+    wrong = event("d0", "supplier_delivery", "P1", at(1), 9, 9)
+    last = (4, at(7), "manual", "done", "P2", 6, 6)
     # The later refresh comes first; the earlier one comes in two parts, the second together with a repeated line.
-    for part in ([LINES[2]], [LINES[0]], [LINES[0], LINES[1], LINES[3]]):
+    for n, (part, events) in enumerate([([LINES[2]], [wrong, EVENTS[1]]), ([LINES[0]], EVENTS[2:]), ([LINES[0], LINES[1], LINES[3]], EVENTS[:1]), ([last], [])], 1):
+        commit(spark, wh, n, events, ("d0",) if n == 3 else ())
         spark.createDataFrame(part, SCHEMAS["website_sync_lines"]).coalesce(1).write.mode("append").parquet(table)
-        streams.stream_website_refresh(spark, root, ledger, products, out, progress).awaitTermination()
-    got = streams.loaded_refresh_runs(spark, out)
-    expected = reports.RefreshState(ledger, lines, products).runs().select(got.columns)
+        stream_website_refresh(root, wh, products, catalogue, log, progress).awaitTermination()
+    got = log.runs()
+    expected = reports.RefreshState(ledger, lines.union(spark.createDataFrame([last], lines.schema)), products).runs().select(got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert [r["numbers_changed"] for r in got.orderBy("sync_id").collect()] == [3, 3]
-
-
-def test_balance_counts_a_repeated_event_once(spark):
-    root, out, progress = (tempfile.mkdtemp(prefix="shelfline-test-") for _ in range(3))
-    for part in (EVENTS[:2], EVENTS[1:4]):
-        spark.createDataFrame(part, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/ledger")
-        schema = spark.read.parquet(f"{root}/ledger").schema
-        streams.stream_balances(spark, f"{root}/ledger", schema, out, progress).awaitTermination()
-    rows = streams.latest_by_batch(spark, out, streams.BALANCE_KEY).collect()
-    assert [(r["product_code"], r["in_store"], r["reserved"], r["event_count"]) for r in rows] == [("P1", 2, 3, 4)]
+    # 5 delivered; 2 and then 2 more ordered, which lowers the number before the refresh does.
+    changes = {(r.sync_no, r.item_no): (r.before_qty, r.after_qty) for r in log.number_changes().collect()}
+    assert changes == {(1, "P1"): (0, 5)}
+    assert {r.item_no: r.available_quantity for r in log.numbers(catalogue, wh).collect()} == {"P1": 1, "P2": 0}
+    # A refresh without new events is logged, and leaves earlier runs as they are.
+    assert log.read("runs").filter("batch_id = 3").count() == 1
+
+
+def test_balances_follow_committed_passes(spark):
+    wh = Warehouse.fresh(spark, "test")
+    out, progress = (tempfile.mkdtemp(prefix="shelfline-test-") for _ in range(2))
+    commit(spark, wh, 1, EVENTS[:2])
+    # A pass that failed before its audit row.
+    spark.createDataFrame(EVENTS[:4], LEDGER_SCHEMA).write.partitionBy("business_date").parquet(wh.path("ledger", "failed"))
+    balances = []
+    for run_id, events, taken_back in ((2, EVENTS[2:4], ()), (3, [event("d2", "supplier_delivery", "P2", at(6), 3, 3)], ("r1",)), (4, [], ("d2",))):
+        streams.stream_balances(wh, out, progress).awaitTermination()
+        commit(spark, wh, run_id, events, taken_back)
+    streams.stream_balances(wh, out, progress).awaitTermination()
+    rows = streams.current_balances(spark, out).collect()
+    assert [(r["product_code"], r["in_store"], r["reserved"], r["event_count"]) for r in rows] == [("P1", 4, 1, 3)]
+
+
+def test_number_log_equals_a_model_that_handles_events_one_by_one(spark, sf_small):
+    got = {(r.sync_no, r.item_no): (r.before_qty, r.after_qty) for r in continuous.stream_website_numbers(spark, sf_small).collect()}
+    tables = read_sources(spark, sf_small)
+    events = [(r.arrival_ts, 0, 0, r) for r in loading.ledger_load(spark, sf_small).collect()]
+    ticks = tables["website_sync_lines"].filter("status = 'done'").select("sync_no", "run_at").distinct().collect()
+    shown = {r.item_no: 0 for r in tables["web_catalogue"].collect()}
+    shelf, expected = dict.fromkeys(shown, 0), {}
+    for _, is_tick, sync_no, e in sorted([*events, *((x.run_at, 1, x.sync_no, None) for x in ticks)], key=lambda x: x[:3]):
+        if is_tick:
+            new = {i: max(0, n) for i, n in shelf.items()}
+            expected |= {(sync_no, i): (shown[i], new[i]) for i in new if new[i] != shown[i]}
+            shown = new
+        elif e.product_code in shelf:
+            shelf[e.product_code] += e.quantity_change
+            if e.event_type == "reservation":
+                shown[e.product_code] = max(0, shown[e.product_code] - e.units)
+    assert got == expected and expected
