@@ -20,6 +20,7 @@ from shelfline.plans.ledger import Warehouse, run_etl
 from shelfline.sources.export import export_report, read_export
 from shelfline.sources.readers import read_sources
 from shelfline.streaming import streams
+from shelfline.streaming.orders import OrderLog, stream_reservations
 from shelfline.streaming.website import WebsiteLog
 from shelfline.streaming.website import stream_website_refresh as stream_refreshes
 
@@ -69,11 +70,10 @@ def stream_website_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_reservation_state(spark: SparkSession, root: str) -> DataFrame:
-    out = _scratch(spark, "orders")
-    q = streams.stream_reservations(spark, root, out, _scratch(spark, "orders-ckpt"))
-    q.awaitTermination()
-    return streams.latest_by_batch(spark, out, ["reservation_no"]).select(
-        "web_order_ref", "reservation_no", "last_status", "events_emitted", "refused_steps")
+    """Last status of every order line, with the changes that were accepted and refused."""
+    log = OrderLog(spark, _scratch(spark, "orders"))
+    stream_reservations(root, log, _scratch(spark, "orders-ckpt")).awaitTermination()
+    return log.result()
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -1,22 +1,16 @@
 """Stock movements and reservations as bulk operators over request tables.
 
 Where a single transaction would raise an error, these operators return the
-request with a ``refusal_reason`` and apply none of it. Ordered, all-or-nothing
-admission (a refused request consumes nothing, so a running sum is not enough)
-is settled with aggregates and joins wherever the total demand of a key fits
-its stock; only contended keys go through an ordered fold in pandas, one
-group per independent key (a store for receipts, a store and item for
-reservations).
+request with a ``refusal_reason`` and apply none of it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators import staging
-from shelfline.plans.tasks import portable
+from shelfline.operators.admission import admit
 
 OPEN_STATUSES = ("held", "in_transit", "arrived")
 
@@ -74,56 +68,19 @@ def price_receipts(requests: DataFrame, shelf_products: DataFrame) -> DataFrame:
     return accepted.unionByName(refused_rows)
 
 
-def _fold_receipts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered all-or-nothing admission of one store's contended receipts, in one pass over sorted lines."""
-    stock_rows = pdf[pdf["kind"] == "stock"]
-    stock = dict(zip(stock_rows["item_no"], stock_rows["qty"].astype("int64")))
-    lines = pdf[pdf["kind"] == "line"].sort_values(["sold_at", "sale_no", "item_no"])
-    sales = lines["sale_no"].to_numpy()
-    items = lines["item_no"].to_numpy()
-    qtys = lines["qty"].to_numpy()
-    out_sale, out_ok = [], []
-    i, n = 0, len(sales)
-    while i < n:
-        sale, demand = sales[i], {}
-        while i < n and sales[i] == sale:
-            demand[items[i]] = demand.get(items[i], 0) + int(qtys[i])
-            i += 1
-        ok = all(stock.get(k, 0) >= d for k, d in demand.items())
-        if ok:
-            for k, d in demand.items():
-                stock[k] = stock.get(k, 0) - d
-        out_sale.append(int(sale))
-        out_ok.append(ok)
-    return pd.DataFrame({"sale_no": pd.Series(out_sale, dtype="int64"), "accepted": pd.Series(out_ok, dtype="bool")})
+def _on_shelf(shelf_stock: DataFrame) -> DataFrame:
+    return dedupe_stock(shelf_stock).select("store_no", "item_no", F.col("in_store_quantity").cast("long").alias("qty"))
 
 
 def decide_sales(shelf_stock: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """Accept or refuse receipts in (sold_at, sale_no) order per store, all or nothing per receipt.
 
-    ``receipt_lines`` has sale_no, store_no, item_no, quantity, sold_at. A
-    (store, item) whose total demand fits its opening shelf never refuses, so
-    a receipt made only of such lines is accepted by joins alone; the others
-    are decided by an ordered fold per store over their contended lines.
+    ``receipt_lines`` has sale_no, store_no, item_no, quantity, sold_at.
     """
-    stock = dedupe_stock(shelf_stock).select("store_no", "item_no", F.col("in_store_quantity").cast("long").alias("qty"))
-    lines = receipt_lines.select("sale_no", "store_no", "item_no", F.col("quantity").cast("long").alias("qty"),
-                                 "sold_at")
-    demand = lines.groupBy("store_no", "item_no").agg(F.sum("qty").alias("demand"))
-    contended = demand.join(stock, ["store_no", "item_no"], "left").filter(
-        F.col("demand") > F.coalesce(F.col("qty"), F.lit(0))).select("store_no", "item_no")
-    hard_lines = lines.join(contended, ["store_no", "item_no"], "left_semi")
-    hard_sales = hard_lines.select("sale_no").distinct()
-    fold_in = hard_lines.select(F.lit("line").alias("kind"), "store_no", "item_no", "qty", "sale_no", "sold_at") \
-        .unionByName(stock.join(contended, ["store_no", "item_no"], "left_semi").select(
-            F.lit("stock").alias("kind"), "store_no", "item_no", "qty",
-            F.lit(None).cast("long").alias("sale_no"), F.lit(None).cast("timestamp").alias("sold_at")))
-    folded = fold_in.groupBy("store_no").applyInPandas(portable(_fold_receipts), "sale_no long, accepted boolean")
-    receipts = lines.groupBy("sale_no").agg(F.min("store_no").alias("store_no"))
-    easy = receipts.join(hard_sales, "sale_no", "left_anti").withColumn("accepted", F.lit(True))
-    decided = easy.unionByName(receipts.join(folded, "sale_no", "inner"))
-    return decided.select("sale_no", "store_no", "accepted",
-                          F.when(~F.col("accepted"), F.lit("insufficient stock")).alias("refusal_reason"))
+    lines = receipt_lines.select("sale_no", "store_no", "item_no", F.col("quantity").cast("long").alias("qty"), "sold_at")
+    decided = admit(lines, _on_shelf(shelf_stock), ["sale_no", "store_no"], ["sold_at", "sale_no"])
+    return decided.select("sale_no", "store_no", F.col("granted").alias("accepted"),
+                          F.when(~F.col("granted"), F.lit("insufficient stock")).alias("refusal_reason"))
 
 
 # ---------------------------------------------------------------- deliveries
@@ -165,52 +122,22 @@ def shelf_totals(shelf_stock: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reservations
 
 
-def _fold_reservations(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered admission of one store-item pair: each line reserved if the shelf still covers it."""
-    start = pdf.loc[pdf["kind"] == "stock", "qty"]
-    left = int(start.iloc[0]) if len(start) else 0
-    lines = pdf[pdf["kind"] == "line"].sort_values(["attempted_at", "attempt_no", "item_no"])
-    out = []
-    for a, i, q in zip(lines["attempt_no"], lines["item_no"], lines["qty"]):
-        ok = left >= q
-        if ok:
-            left -= int(q)
-        out.append((int(a), i, bool(ok)))
-    return pd.DataFrame(out, columns=["attempt_no", "item_no", "reserved"])
-
-
 def decide_reservations(shelf_stock: DataFrame, allocations: DataFrame) -> DataFrame:
     """Reserve allocated lines or refuse them, one at a time in (attempted_at, attempt_no, item_no) order.
 
     ``allocations`` has attempt_no, item_no, quantity, attempted_at and
-    source_store_no (null when its store is unknown). Lines of a pair whose
-    total fits the shelf are reserved by joins; contended pairs are folded
-    per (store, item).
+    source_store_no (null when its store is unknown).
     """
-    stock = dedupe_stock(shelf_stock).select("store_no", "item_no", F.col("in_store_quantity").cast("long").alias("qty"))
-    alloc = allocations.select("attempt_no", "item_no", F.col("quantity").cast("long").alias("qty"),
+    lines = allocations.select("attempt_no", "item_no", F.col("quantity").cast("long").alias("qty"),
                                "attempted_at", F.col("source_store_no").alias("store_no"))
-    unknown = alloc.filter(F.col("store_no").isNull())
-    known = alloc.filter(F.col("store_no").isNotNull())
-    demand = known.groupBy("store_no", "item_no").agg(F.sum("qty").alias("demand"))
-    contended = demand.join(stock, ["store_no", "item_no"], "left").filter(
-        F.col("demand") > F.coalesce(F.col("qty"), F.lit(0))).select("store_no", "item_no")
-    hard = known.join(contended, ["store_no", "item_no"], "left_semi")
-    easy = known.join(contended, ["store_no", "item_no"], "left_anti").select(
-        "attempt_no", "item_no", "store_no", F.lit(True).alias("reserved"))
-    fold_in = hard.select(F.lit("line").alias("kind"), "store_no", "item_no", "qty", "attempt_no", "attempted_at") \
-        .unionByName(stock.join(contended, ["store_no", "item_no"], "left_semi").select(
-            F.lit("stock").alias("kind"), "store_no", "item_no", "qty",
-            F.lit(None).cast("long").alias("attempt_no"), F.lit(None).cast("timestamp").alias("attempted_at")))
-    folded = fold_in.groupBy("store_no", "item_no").applyInPandas(
-        portable(_fold_reservations), "attempt_no long, item_no string, reserved boolean")
-    folded = folded.join(hard.select("attempt_no", "item_no", "store_no"), ["attempt_no", "item_no"], "inner")
-    decided = easy.unionByName(folded.select("attempt_no", "item_no", "store_no", "reserved"))
+    decided = admit(lines.filter("store_no is not null"), _on_shelf(shelf_stock), ["attempt_no", "item_no", "store_no"],
+                    ["attempted_at", "attempt_no"])
     return decided.select(
-        "attempt_no", "item_no", F.col("store_no").alias("source_store_no"), "reserved",
-        F.when(~F.col("reserved"), F.lit("insufficient stock")).alias("refusal_reason")
-    ).unionByName(unknown.select("attempt_no", "item_no", F.lit(None).cast("string").alias("source_store_no"),
-                                 F.lit(False).alias("reserved"), F.lit("unknown store").alias("refusal_reason")))
+        "attempt_no", "item_no", F.col("store_no").alias("source_store_no"), F.col("granted").alias("reserved"),
+        F.when(~F.col("granted"), F.lit("insufficient stock")).alias("refusal_reason")
+    ).unionByName(lines.filter("store_no is null").select(
+        "attempt_no", "item_no", F.lit(None).cast("string").alias("source_store_no"),
+        F.lit(False).alias("reserved"), F.lit("unknown store").alias("refusal_reason")))
 
 
 def held_reservations(decisions: DataFrame, allocations: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs: continuous ledger load, running balances, order state.
+"""Structured Streaming jobs: continuous ledger load and running balances.
 
-All keep their progress in checkpoint folders, so a restart resumes
+Both keep their progress in checkpoint folders, so a restart resumes
 where the last committed batch ended. Sinks are ``foreachBatch`` writers into
 append-only folders keyed by batch id; a replayed batch writes a new attempt
 that readers reconcile (the ledger load skips every ``source_ref`` already
@@ -10,17 +10,13 @@ data: late rows are loaded and keep their own business dates.
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.operators import etl, staging
 from shelfline.plans.ledger import RUN_SCHEMA, Warehouse, run_etl
-from shelfline.plans.tasks import portable
 from shelfline.sources.readers import stream_table
 from shelfline.sources.schemas import FEED_TABLES, SCHEMAS
 
@@ -150,70 +146,3 @@ def latest_by_batch(spark: SparkSession, out_path: str, key: list[str], before:
 def current_balances(spark: SparkSession, out_path: str) -> DataFrame:
     """The balance of every store and product with an event."""
     return latest_by_batch(spark, out_path, BALANCE_KEY).filter("event_count > 0")
-
-
-# ---------------------------------------------------------------- order state machine
-
-
-PICKUP_PATH = {None: {"held"}, "held": {"collected", "cancelled"}}
-TRANSFER_PATH = {None: {"held"}, "held": {"in_transit", "cancelled"}, "in_transit": {"arrived"},
-                 "arrived": {"collected", "cancelled"}}
-STAGE = {"held": 1, "in_transit": 2, "arrived": 3, "collected": 4, "cancelled": 5}
-CLOSED = {"collected", "cancelled"}
-
-ORDER_STATE_OUT = "web_order_ref string, reservation_no long, last_status string, events_emitted long, " \
-                  "refused_steps long"
-ORDER_STATE = "lines string"
-
-
-def _order_machine(key, batches, state: GroupState):
-    """Apply one order's reservation steps in time order; emit its lines; drop state once closed."""
-    (order_ref,) = key
-    lines = json.loads(state.get[0]) if state.exists else {}
-    frames = list(batches)
-    steps = pd.concat(frames) if frames else pd.DataFrame()
-    if len(steps):
-        steps = steps.assign(_stage=steps["change_type"].map(STAGE)).sort_values(
-            ["changed_at", "_stage", "reservation_no"], na_position="last")
-        for r in steps.itertuples(index=False):
-            rid = str(int(r.reservation_no))
-            line = lines.setdefault(rid, {"status": None, "emitted": 0, "refused": 0, "seen": [], "pickup": None})
-            if r.change_type in line["seen"]:
-                continue
-            line["seen"].append(r.change_type)
-            if r.change_type == "held":
-                line["pickup"] = r.store_no == r.pickup_store_no
-            path = PICKUP_PATH if line["pickup"] else TRANSFER_PATH
-            if r.change_type in path.get(line["status"], set()):
-                line["status"] = r.change_type
-                line["emitted"] += 1
-            else:
-                line["refused"] += 1
-    out = pd.DataFrame(
-        [(order_ref, int(rid), v["status"], v["emitted"], v["refused"]) for rid, v in lines.items()],
-        columns=["web_order_ref", "reservation_no", "last_status", "events_emitted", "refused_steps"])
-    if lines and all(v["status"] in CLOSED for v in lines.values()):
-        state.remove()
-    else:
-        state.update((json.dumps(lines),))
-    yield out
-
-
-def stream_reservations(spark: SparkSession, root: str, out_path: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None):
-    """Per-order reservation state machine over the streamed reservation table.
-
-    Keyed by order because collection and cancellation guard whole orders.
-    State is dropped when every line of an order is closed; open orders have
-    no timeout.
-    """
-    changes = staging.stage_reservation_changes(stream_table(spark, root, "reservations")).select(
-        "web_order_ref", "reservation_no", "change_type", "store_no", "pickup_store_no", "changed_at")
-    machine = changes.groupBy("web_order_ref").applyInPandasWithState(
-        portable(_order_machine), ORDER_STATE_OUT, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
-
-    q = machine.writeStream.outputMode("update").foreachBatch(sink)
-    return run_stream(q, checkpoint, available_now, processing_time)
