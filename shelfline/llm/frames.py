@@ -11,24 +11,27 @@ from pyspark.sql.types import StructType
 from shelfline.plans.joins import checkpoint_dir
 
 
-#: Most bytes of rows that go to Python at once.
-BATCH_BYTES = 4 << 20
-
-
-def bound_batches(df: DataFrame) -> DataFrame:
-    """Have the session of ``df`` pass rows to Python in batches of at most 4 MB, and return ``df``.
-
-    Spark's own bound is 64 MB, which a task holds several times over: in the
-    JVM, in Python and again on the way back. The setting stays for the session.
-    """
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+#: Session settings that bound what the operators take. They stay for the session.
+BOUNDS = {
+    # Most bytes of rows that go to Python at once. Spark's own bound is 64 MB, which a task holds several times
+    # over: in the JVM, in Python and again on the way back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # Delete the shuffle files of a job when it ends, and not when the driver happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+def bound_session(df: DataFrame) -> DataFrame:
+    """Apply the settings to the session of ``df``, and return ``df``."""
+    for name, value in BOUNDS.items():
+        df.sparkSession.conf.set(name, value)
     return df
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` with bounded batches."""
-    return bound_batches(df).mapInArrow(run, schema)
+    return bound_session(df).mapInArrow(run, schema)
 
 
 def settle(df: DataFrame) -> DataFrame:

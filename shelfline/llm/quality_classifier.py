@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import bound_batches, map_batches, put, schema_with
+from shelfline.llm.frames import bound_session, map_batches, put, schema_with
 from shelfline.llm.words import Alphabet, Texts, alphabet, hash_words, ngrams, text_groups
 
 SLOTS = 1 << 18
@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         weights = learn([example for _, example in found]).astype(np.float32)
         yield pa.RecordBatch.from_pydict({"n": [len(found)], "weights": [weights.tobytes()]})
 
-    models = bound_batches(rows).groupBy("learner").applyInArrow(fit, "n long, weights binary").collect()
+    models = bound_session(rows).groupBy("learner").applyInArrow(fit, "n long, weights binary").collect()
     total = sum(m.n for m in models)
     return sum((np.frombuffer(m.weights, np.float32) * (m.n / total) for m in models), np.zeros(SLOTS, np.float32)).astype(np.float32)
 
