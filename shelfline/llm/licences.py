@@ -153,7 +153,7 @@ def find_licences(docs: DataFrame, text_col: str = "text", known: dict[str, str]
         return F.coalesce(*[F.when(found.rlike(rf"\A(?:{'|'.join(p)})\z"), F.lit(mark)) for mark, p in by_mark.items()])
 
     def marks(line: Column) -> Column:
-        gaps = F.transform(F.split(F.regexp_replace(line, whole, "|"), r"\|", -1), lambda gap: F.when(gap.rlike(r"\A\n?(?:(?:copyright|c) [^\n]*\n(?:inc\n|ltd\n)?)*\z"), "").otherwise("-"))
+        gaps = F.transform(F.split(F.regexp_replace(line, whole, "|"), r"\|", -1), lambda gap: F.when(gap.rlike(r"\A\n?(?:(?:copyright|c) [^\n]*\n(?:inc\n|ltd\n)?)*+\z"), "").otherwise("-"))
         found = F.transform(F.regexp_extract_all(line, F.lit(whole), F.lit(0)), name)
         return F.filter(F.flatten(F.zip_with(gaps, found, lambda gap, mark: F.array(gap, mark))), lambda m: m != "")
 
