@@ -40,7 +40,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
     """Append verdict, rule (domain and path) and rule_since: the list entry in force when the page was fetched.
 
     An entry covers its domain, all subdomains and, if it has a path, only URLs
-    below that. The most specific active entry decides (longest domain, then
+    of that path and below it; a path covers whole names between slashes. The most specific active entry decides (longest domain, then
     longest path). Captures without an active entry, without host or without
     fetch time are ``unlisted`` with a null rule. Columns with these names are
     replaced; repeated captures are each judged.
@@ -59,8 +59,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
            .agg(F.collect_list(F.struct(F.length("domain").alias("reach"), F.length("path").alias("depth"), "since", "until", "domain", "path", "verdict")).alias(listed))
            .withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).withColumnRenamed("host", host))
 
-    time, path = F.col(time_col), path_of(F.col(url_col))
-    active = F.filter(listed, lambda e: (e.since <= time) & (e.until.isNull() | (time < e.until)) & F.startswith(path, e.path))
+    time, path = F.col(time_col), F.concat(path_of(F.col(url_col)), F.lit("/"))
+    active = F.filter(listed, lambda e: (e.since <= time) & (e.until.isNull() | (time < e.until)) & F.startswith(path, F.concat(F.rtrim(e.path, F.lit("/")), F.lit("/"))))
     out = found.join(own, [host, part], "left").withColumn(best, F.array_max(active))
     return out.withColumns({"verdict": F.coalesce(F.col(best)["verdict"], F.lit("unlisted")), "rule": F.concat(F.col(best)["domain"], F.col(best)["path"]),
                             "rule_since": F.col(best)["since"]}).drop(host, part, listed, best)
