@@ -81,14 +81,12 @@ def equal_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-          most_docs: int = 10_000, most_entries: int = 200_000, least: int = 3) -> Model:
+          most_docs: int = 10_000) -> Model:
     """Count words and character n-grams by language over about ``most_docs`` documents.
 
     Every language gives the same number of documents, or all it has, so that a
     rare one is learned as well beside a frequent one as alone. Documents are
-    drawn by a hash of id and text. Words and n-grams seen fewer than
-    ``least`` times are dropped, and of the rest the ``most_entries`` most
-    frequent of each length are kept, which bounds the model. Rows without
+    drawn by a hash of id and text; their number bounds the model. Rows without
     language are left out.
     """
     known = docs.filter(F.col(lang_col).isNotNull()).select(
@@ -116,10 +114,10 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 
     counts = map_batches(sample, count, "lang string, length long, hash long, n long").groupBy("length", "hash", "lang").agg(F.sum("n").alias("n"))
     entries = settle(counts.groupBy("length", "hash").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).filter(F.col("total") >= least))
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")))
     keys, logs, languages, parts = [], [], set(), []
     for n in range(LONGEST + 1):
-        rows = entries.filter(F.col("length") == n).orderBy(F.desc("total"), "hash").limit(most_entries).select("hash", F.explode("by")).toArrow()
+        rows = entries.filter(F.col("length") == n).select("hash", F.explode("by")).toArrow()
         parts.append(rows)
         languages |= set(rows.column("key").unique().to_pylist())
     names = sorted(languages)
