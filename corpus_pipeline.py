@@ -20,37 +20,55 @@ from shelfline.plans.joins import checkpoint_dir
 BLOCK_WORDS = 2048
 
 
+def _beside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with only the ``used`` columns in sight, so that no other can clash with what an operator adds."""
+    return docs.select(*used, F.struct([c for c in docs.columns if c not in used] or [F.lit(0)]).alias("_others"))
+
+
+def _restore(out: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return out.select(*[F.col(c if c in used else f"_others.`{c}`").alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose quality score is below 0.3; learns from all labels."""
-    weights = quality_classifier.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality_classifier.score(docs, weights, out="_quality")
-    return scored.filter(F.col("_quality") >= KEEP_FROM).select(docs.columns)
+    """Drop documents whose quality score is below 0.3; learns from all labels. Null texts are scored as empty ones."""
+    weights = quality_classifier.train(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = quality_classifier.score(_beside(docs, "text"), weights)
+    return _restore(scored.filter(F.col("score") >= KEEP_FROM), docs, "text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; repeated rows count once."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each near-duplicate group.
+
+    Documents are told apart by a hash of id and text, so those with a null or
+    repeated id are judged like any other; rows equal in both count once.
+    """
+    rows = _beside(docs, "text").withColumn("row", F.xxhash64("_others.doc_id", "text"))
+    kept = near_duplicates.near_duplicates(rows.select("row", "text"), id_col="row").filter("kept").select("row")
+    return _restore(rows.join(kept, "row", "left_semi").dropDuplicates(["row"]), docs, "text")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(F.size("leaks") == 0).select(docs.columns)
+    """Drop documents that hold a passage of the benchmark. Null texts hold none."""
+    found = decontamination.find_leaks(_beside(docs, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _restore(found.filter(F.size("leaks") == 0), docs, "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's share of words; a document appears as often, and as far, as the mix takes it."""
-    sized = mixing.with_word_count(docs.withColumn("source", F.col("source").cast("string")), out="_size")
-    mixed = mixing.mix_sources(sized, WEIGHTS, size_col="_size", text_col="text", block_words=BLOCK_WORDS)
-    return mixed.filter("shard is not null").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Take each source's share of words; a document appears as often, and as far, as the mix takes it.
+
+    A null source counts as one more source. Texts without words go.
+    """
+    used = ("doc_id", "text", "source")
+    sized = mixing.with_word_count(_beside(docs, *used).withColumn("source", F.col("source").cast("string")))
+    mixed = mixing.mix_sources(sized, WEIGHTS, text_col="text", block_words=BLOCK_WORDS)
+    return _restore(mixed.filter("shard is not null"), docs, *used).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the mix into shards of near-equal bytes."""
+    """Deal the mix into shards of near-equal bytes; adds shard and slot, in place of columns with these names."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
-    return sharding.shard_by_bytes(docs, F.xxhash64("text"), size, F.col("doc_id"), SHARDS)
+    return sharding.shard_by_bytes(docs.drop("shard", "slot"), F.xxhash64("text"), size, F.col("doc_id"), SHARDS)
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", keep_one_of_each), ("decontamination", drop_leaks), ("mix", mix), ("shards", shard)]
