@@ -203,15 +203,15 @@ class Warehouse:
             small = [x for x, own in folders.items() if own == level]
             if len(small) >= MERGED_RUNS:
                 token = uuid.uuid4().hex
-                _write_parts(self._settled_in(small), self.path("settled", token))
+                _write_by("part", self._settled_in(small), self.path("settled", token))
                 merge = self.spark.createDataFrame([(token, level + 1, small)], MERGE_SCHEMA)
                 merge.coalesce(1).write.parquet(self.path("merges", token))
                 return
 
 
-def _write_parts(rows: DataFrame, path: str) -> None:
-    """Write rows in one folder a part, large parts in several files."""
-    rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+def _write_by(column: str, rows: DataFrame, path: str) -> None:
+    """Write rows in a folder for each value of ``column``: few files each, and several only where there are many rows."""
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
 
 
 def pending_events(warehouse: Warehouse, incoming: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -282,7 +282,7 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
         taken_back.write.parquet(warehouse.path("withdrawn", token))
 
     facts = number_rows(etl.valid_events(validated), etl.load_order(), "event_id", start=top_event)
-    facts.write.partitionBy("business_date").parquet(warehouse.path("ledger", token))
+    _write_by("business_date", facts, warehouse.path("ledger", token))
     loaded = spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.path("ledger", token)).select(
         "source_ref", "event_id")
 
@@ -290,8 +290,8 @@ def run_etl(spark: SparkSession, tables, warehouse: Warehouse, trigger: str = "m
     rejected = outcomes.filter("load_status = 'rejected'").withColumn("event_id", F.lit(None).cast("long"))
     rejected.select(*OUTCOME_COLUMNS, F.lit(run_id).alias("etl_run_id")).write.parquet(warehouse.path("quarantine", token))
     settled = outcomes.filter("load_status <> 'rejected'").join(loaded, "source_ref", "left")
-    _write_parts(settled.select(*OUTCOME_COLUMNS, F.lit(run_id).alias("etl_run_id"), part_of(F.col("source_ref")).alias("part")),
-                 warehouse.path("settled", token))
+    settled = settled.select(*OUTCOME_COLUMNS, F.lit(run_id).alias("etl_run_id"), part_of(F.col("source_ref")).alias("part"))
+    _write_by("part", settled, warehouse.path("settled", token))
 
     audit = outcomes.agg(
         F.count(F.lit(1)).alias("rows_read"),
