@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.operators import dimensions as dims
 from shelfline.operators import etl, staging
 from shelfline.plans.ledger import Warehouse, run_etl
+from shelfline.plans.state import NewState
 from shelfline.sources.readers import read_sources, source_feed_summary
 
 
@@ -27,8 +28,12 @@ def stage_sale_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
-    t = read_sources(spark, root)
-    return staging.stage_delivery_lines(t["delivery_lines"]).select(
+    """Delivery lines as staged; deliveries under a supplier order that is taken are reported in ``refused_deliveries``."""
+    staged = staging.stage_delivery_lines(read_sources(spark, root)["delivery_lines"], with_refusals=True)
+    new = NewState(spark, "deliveries")
+    new.store("refused_deliveries", staged.filter("refusal_reason is not null").select(
+        "delivery_no", "supplier_id", "supplier_order_no", "refusal_reason"))
+    return staged.filter("refusal_reason is null").select(
         "source_ref", "delivery_no", "line_no", "supplier_id", "supplier_order_no", "location_code", "item_no",
         "cartons", "units_per_carton", "delivered_at_utc")
 
@@ -77,9 +82,9 @@ def ledger_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_load(spark: SparkSession, root: str) -> DataFrame:
-    """One full load pass into a new warehouse; returns the ledger it wrote."""
+    """One load pass into the session's warehouse, or else into a new one; returns the whole ledger."""
     tables = read_sources(spark, root)
-    wh = Warehouse.fresh(spark, "ledger")
+    wh = Warehouse.stored(spark) or Warehouse.fresh(spark, "ledger")
     run_etl(spark, tables, wh)
     return wh.ledger().select(*etl.LEDGER_COLUMNS)
 
@@ -117,14 +122,16 @@ def source_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
-    t = read_sources(spark, root)
-    return dims.load_dim_product(t["item_allow_list"], t["shelf_products"]).select(
+    """The product dimension; members that the session's warehouse has keep their keys."""
+    t, wh = read_sources(spark, root), Warehouse.stored(spark)
+    return dims.load_dim_product(t["item_allow_list"], t["shelf_products"], wh and wh.dimension("dim_product")).select(
         "product_key", "product_code", "product_name", "category", "unit_price")
 
 
 def load_dim_store(spark: SparkSession, root: str) -> DataFrame:
-    t = read_sources(spark, root)
-    return dims.load_dim_store(t["store_code_map"], t["store_master"]).select(
+    """The store dimension; members that the session's warehouse has keep their keys."""
+    t, wh = read_sources(spark, root), Warehouse.stored(spark)
+    return dims.load_dim_store(t["store_code_map"], t["store_master"], wh and wh.dimension("dim_store")).select(
         "store_key", "store_code", "store_name", "channel", "suburb", "postcode")
 
 

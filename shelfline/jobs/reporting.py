@@ -1,8 +1,9 @@
 """Report and dashboard jobs over the source folder.
 
-Each job rebuilds the ledger as a lazy plan from the source feeds (what a
-full load would write) and runs one report on it; Catalyst prunes the plan to
-the columns and feeds the report needs. Time-relative reports use a fixed
+Each job runs one report on the ledger of the session's warehouse
+(``spark.shelfline.warehouse``). Without one, it rebuilds the ledger as a lazy
+plan from the source feeds (what a full load would write); Catalyst prunes the
+plan to the columns and feeds the report needs. Time-relative reports use a fixed
 ``as_of`` instant, by default the end of the data period.
 """
 
@@ -17,6 +18,7 @@ from shelfline.functions.timefns import DEFAULT_TZ, instant, local_date
 from shelfline.operators import dimensions as dims
 from shelfline.operators import etl
 from shelfline.plans import history, insights, reports
+from shelfline.plans.ledger import Warehouse
 from shelfline.plans.state import NewState
 from shelfline.sources.readers import read_sources
 
@@ -54,6 +56,9 @@ class ReportContext:
 
     @cached_property
     def ledger(self) -> DataFrame:
+        stored = Warehouse.stored(self.spark)
+        if stored:
+            return stored.ledger().select(*etl.LEDGER_COLUMNS, "stg_table", "stage")
         return etl.valid_events(self.validated)
 
     @cached_property
@@ -124,14 +129,14 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def website_refresh_load(spark: SparkSession, root: str) -> DataFrame:
-    """Finished refreshes as warehouse runs; runs and number changes are stored."""
+    """Finished refreshes as warehouse runs; those not stored yet are added, with the numbers they changed."""
     c = ReportContext(spark, root)
-    new = NewState(spark, "refreshes")
-    new.store("sync_changes", c.refresh.all_changes())
+    wh = Warehouse.stored(spark) or Warehouse.fresh(spark, "refreshes")
+    wh.append("sync_changes", c.refresh.all_changes(), "sync_no")
     mismatches = c.mismatches().select(F.col("sync_no").alias("source_sync_no"), "store_mismatches")
     runs = c.refresh.runs().drop("store_mismatches").join(mismatches, "source_sync_no").select(
         "sync_id", "source_sync_no", "run_at", "triggered_by", "events_processed", "numbers_changed", "store_mismatches")
-    return new.store("sync_runs", runs)
+    return wh.append("sync_runs", runs, "source_sync_no")
 
 
 def refresh_mismatch_history(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Table validation: key, not-null, reference and state-rule violations, and barcode checks.
 
 Checks that a transactional database would enforce on write are run here over
-whole tables after the fact, each as a filter or aggregate, and reported as
-(table, row key, rule) rows.
+whole tables after the fact, and reported as (table, row key, rule) rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,49 +61,56 @@ def _row_key(table: str) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in TABLE_KEYS[table]])
 
 
-def _violations(df: DataFrame, table: str, rule: str, cond: Column) -> DataFrame:
-    return df.filter(F.coalesce(cond, F.lit(False))).select(
-        F.lit(table).alias("table_name"), _row_key(table).alias("row_key"), F.lit(rule).alias("rule"))
+def _is_one_of(column: str, values: tuple[str, ...]) -> Column:
+    return F.coalesce(F.col(column).isin(*values), F.lit(False))
+
+
+def state_rules(table: str) -> list[tuple[str, Column]]:
+    """(rule, condition of its violation) for the states that a table's rows can have."""
+    if table == "reservations":
+        return [
+            ("status_invalid", ~_is_one_of("status", RESERVATION_STATUSES)),
+            ("closed_mismatch", F.col("status").isin("collected", "cancelled") != F.col("closed_at").isNotNull()),
+            ("reason_mismatch", F.col("status").isin("cancelled") != F.col("cancel_reason").isNotNull()),
+            ("transfer_same_store", F.col("status").isin("in_transit", "arrived") & (F.col("store_no") == F.col("pickup_store_no"))),
+        ]
+    if table == "checkout_lines":
+        known = F.col("result").isNull() | F.col("result").isin(*CHECKOUT_RESULTS)
+        return [("status_invalid", (F.col("outcome").isNotNull() & ~F.col("outcome").isin(*CHECKOUT_OUTCOMES)) | ~known)]
+    if table == "website_sync_lines":
+        return [("status_invalid", ~F.col("status").isin(*SYNC_STATUSES))]
+    return []
+
+
+def table_violations(table: str, rows: DataFrame, codes: DataFrame, items: DataFrame) -> DataFrame:
+    """(table_name, row_key, rule) for every rule that a row of one table breaks.
+
+    The table is read once: each row becomes its key and the list of its broken
+    rules as bits, and one aggregation by key joins these and counts the rows.
+    """
+    checks = [("null_required", F.col(c).isNull()) for c in REQUIRED.get(table, ())]
+    checks += [("quantity_not_positive", F.col(c) <= 0) for c in POSITIVE.get(table, ())] + state_rules(table)
+    for n, (column, system) in enumerate(STORE_CODES.get(table, ())):
+        known = codes.filter(F.col("source_system") == system).select(F.col("source_code").alias(column), F.lit(True).alias(f"_store{n}"))
+        rows = rows.join(known, column, "left")
+        checks.append(("unknown_store", F.col(f"_store{n}").isNull()))
+    if table in ITEM_TABLES:
+        rows = rows.join(items.withColumn("_item", F.lit(True)), "item_no", "left")
+        checks.append(("unknown_item", F.col("_item").isNull()))
+    broken = F.lit(0)
+    for n, (_, violated) in enumerate(checks):
+        broken = broken + F.when(violated, 1 << n).otherwise(0)
+    keys = rows.withColumn("_broken", broken).groupBy(*TABLE_KEYS[table]).agg(F.count("*").alias("_n"), F.bit_or("_broken").alias("_broken"))
+    rules = [F.when(F.col("_broken").bitwiseAND(1 << n) != 0, rule) for n, (rule, _) in enumerate(checks)]
+    found = F.array_distinct(F.array_compact(F.array(F.when(F.col("_n") > 1, "duplicate_key"), *rules)))
+    return keys.select(F.lit(table).alias("table_name"), _row_key(table).alias("row_key"), F.explode(found).alias("rule"))
 
 
 def audit_constraints(tables) -> DataFrame:
     """Every violation of the source tables' rules, one row per (table, row key, rule)."""
-    parts: list[DataFrame] = []
-    xref = tables["store_code_map"].select("source_system", "source_code").distinct()
+    codes = tables["store_code_map"].select("source_system", "source_code").distinct()
     items = tables["shelf_products"].select("item_no").distinct()
-    for name, keys in TABLE_KEYS.items():
-        df = tables[name]
-        dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        parts.append(dup.select(F.lit(name).alias("table_name"), _row_key(name).alias("row_key"),
-                                F.lit("duplicate_key").alias("rule")))
-        for c in REQUIRED.get(name, ()):
-            parts.append(_violations(df, name, "null_required", F.col(c).isNull()))
-        for c, system in STORE_CODES.get(name, ()):
-            codes = xref.filter(F.col("source_system") == system).select(F.col("source_code").alias(c))
-            parts.append(_violations(df.join(codes, c, "left_anti"), name, "unknown_store", F.lit(True)))
-        if name in ITEM_TABLES:
-            parts.append(_violations(df.join(items, "item_no", "left_anti"), name, "unknown_item", F.lit(True)))
-        for c in POSITIVE.get(name, ()):
-            parts.append(_violations(df, name, "quantity_not_positive", F.col(c) <= 0))
-    r = tables["reservations"]
-    st = F.col("status")
-    parts.append(_violations(r, "reservations", "status_invalid", ~st.isin(*RESERVATION_STATUSES) | st.isNull()))
-    parts.append(_violations(r, "reservations", "closed_mismatch",
-                             st.isin("collected", "cancelled") != F.col("closed_at").isNotNull()))
-    parts.append(_violations(r, "reservations", "reason_mismatch",
-                             (st == "cancelled") != F.col("cancel_reason").isNotNull()))
-    parts.append(_violations(r, "reservations", "transfer_same_store",
-                             st.isin("in_transit", "arrived") & (F.col("store_no") == F.col("pickup_store_no"))))
-    c = tables["checkout_lines"]
-    parts.append(_violations(c, "checkout_lines", "status_invalid",
-                             ~F.col("outcome").isin(*CHECKOUT_OUTCOMES)
-                             | (F.col("result").isNotNull() & ~F.col("result").isin(*CHECKOUT_RESULTS))))
-    w = tables["website_sync_lines"]
-    parts.append(_violations(w, "website_sync_lines", "status_invalid", ~F.col("status").isin(*SYNC_STATUSES)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.union, (table_violations(name, tables[name], codes, items) for name in TABLE_KEYS)).distinct()
 
 
 def audit_barcodes(shelf_products: DataFrame) -> DataFrame:

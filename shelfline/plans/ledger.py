@@ -64,6 +64,8 @@ TABLE_SCHEMAS = {
     "dim_store": dims.DIM_STORE_SCHEMA,
 }
 
+#: Session setting that names the folder of a standing warehouse. Jobs add to it, and reports read its ledger.
+WAREHOUSE_SETTING = "spark.shelfline.warehouse"
 #: Parts that settled rows are split into.
 PARTS = 256
 #: Folders of settled rows that are merged into one of the next level.
@@ -92,6 +94,12 @@ class Warehouse:
         """A new, empty warehouse folder under the cluster's shared checkpoint folder."""
         return cls(spark, os.path.join(checkpoint_dir(spark), f"shelfline-{name}-{uuid.uuid4().hex}"))
 
+    @classmethod
+    def stored(cls, spark: SparkSession) -> "Warehouse | None":
+        """The warehouse that the session names in ``spark.shelfline.warehouse``, if it does."""
+        folder = spark.conf.get(WAREHOUSE_SETTING, None)
+        return cls(spark, folder) if folder else None
+
     def path(self, table: str, token: str | None = None) -> str:
         base = f"{self.root}/{table}"
         return base if token is None else f"{base}/run={token}"
@@ -183,6 +191,13 @@ class Warehouse:
         """The outcome of every staged row: loaded, skipped or rejected."""
         return self.settled().drop("part").unionByName(self.quarantine())
 
+    def append(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add the rows whose ``key`` the table doesn't hold yet, and return the whole table."""
+        if self._exists(table):
+            rows = rows.join(self.spark.read.parquet(self.path(table)).select(key).distinct(), key, "left_anti").select(rows.columns)
+        rows.write.mode("append").parquet(self.path(table))
+        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+
     def dimension(self, table: str) -> DataFrame | None:
         """The members of a dimension, each as last changed."""
         changes = self._committed(table)
