@@ -167,8 +167,7 @@ def online_staleness(state: RefreshState, ledger_placed: DataFrame, products_out
         F.count_if(F.col("event_type").isin(*ORDER_EVENT_TYPES)).alias("pending_order_events"),
         F.count_if(F.col("event_type") == "checkout_blocked").alias("pending_checkout_blocks"),
     )
-    one = state.windows.spark_session if hasattr(state.windows, "spark_session") else state.windows.sparkSession
-    base = one.range(1).select(F.lit(1).alias("_k"))
+    base = state.windows.sparkSession.range(1).select(F.lit(1).alias("_k"))
     latest = state.latest().select(
         F.lit(1).alias("_k"), F.col("sync_no").alias("last_sync_no"), F.col("run_at").alias("last_sync_at"),
         F.col("triggered_by").alias("last_sync_trigger"))
@@ -185,6 +184,10 @@ def online_staleness(state: RefreshState, ledger_placed: DataFrame, products_out
     )
 
 
+#: Length of the slices in which events are put in order.
+SLICE_SECONDS = 600
+
+
 def checkout_blocked_causes(state: RefreshState, website_sync_lines: DataFrame) -> DataFrame:
     """Per blocked checkout line: website number and true combined stock at that moment, and the cause.
 
@@ -192,26 +195,31 @@ def checkout_blocked_causes(state: RefreshState, website_sync_lines: DataFrame)
     the after-number of the latest earlier refresh that lists the product, less
     the product's reservations since then; the true stock is the product's shelf
     total after window k-1 plus the shelf changes in window k before the event.
-    Events are therefore put in order only inside (product, window) partitions
-    that hold a blocked line; all else comes from totals by window.
+
+    Those changes are summed in two levels: totals of the ten-minute slices
+    before the event's own, and the events before it in its slice. Events are put
+    in order only inside slices of a product that hold a blocked line, so a
+    product with very many events is spread over many tasks.
     """
-    placed = state.placed
-    blocked_keys = placed.filter(F.col("event_type") == "checkout_blocked").select(
-        "product_code", "window_idx").distinct()
-    in_windows = placed.join(blocked_keys, ["product_code", "window_idx"], "left_semi")
-    w = Window.partitionBy("product_code", "window_idx").orderBy(*[F.col(c).asc_nulls_last() for c in LOAD_ORDER])
-    wprev = w.rowsBetween(Window.unboundedPreceding, -1)
     res_units = F.when(F.col("event_type") == "reservation", F.col("units")).otherwise(0)
-    ordered = in_windows.select(
-        "*",
-        F.coalesce(F.sum(res_units).over(wprev), F.lit(0)).alias("_res_before"),
-        F.coalesce(F.sum("quantity_change").over(wprev), F.lit(0)).alias("_shelf_before"),
-    ).filter(F.col("event_type") == "checkout_blocked")
+    placed = state.placed.withColumn("_slice", F.coalesce(F.floor(F.unix_seconds("arrival_ts") / SLICE_SECONDS), F.lit(2**62)))
+    key = ["product_code", "window_idx", "_slice"]
+    totals = placed.groupBy(*key).agg(F.sum("quantity_change").alias("_dq"), F.sum(res_units).alias("_rq"))
+    slices = Window.partitionBy("product_code", "window_idx").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*key, F.sum("_dq").over(slices).alias("_dq"), F.sum("_rq").over(slices).alias("_rq"))
+
+    blocked = F.col("event_type") == "checkout_blocked"
+    rows = placed.join(placed.filter(blocked).select(*key).distinct(), key, "left_semi")
+    own = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in LOAD_ORDER]).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    ordered = rows.withColumns({"_res": F.sum(res_units).over(own), "_shelf": F.sum("quantity_change").over(own)}).filter(blocked).join(before, key).select(
+        "source_ref", "order_ref", "event_ts", "product_code", "window_idx", "units", "store_code",
+        (F.coalesce("_rq", zero) + F.coalesce("_res", zero)).alias("_res_before"),
+        (F.coalesce("_dq", zero) + F.coalesce("_shelf", zero)).alias("_shelf_before"))
 
     # What each product enters a window with: running sums of the totals of earlier windows, and the last number
     # a refresh set, which holds until the next refresh that lists the product.
-    per_window = placed.groupBy("product_code", "window_idx").agg(
-        F.sum("quantity_change").alias("_dq"), F.sum(res_units).alias("_rq"))
+    per_window = totals.groupBy("product_code", "window_idx").agg(F.sum("_dq").alias("_dq"), F.sum("_rq").alias("_rq"))
     shown = refresh.stage_sync_lines(website_sync_lines).join(state.windows.select("sync_no", "window_idx"), "sync_no").select(
         F.col("item_no").alias("product_code"), "window_idx", "after_qty")
     by_product = Window.partitionBy("product_code").orderBy("window_idx")
@@ -355,7 +363,3 @@ def reconciliation(shelf_stock: DataFrame, ledger: DataFrame, store_code_map: Da
 def seven_day_floor(as_of: Column, tz: str = DEFAULT_TZ, days: int = 7) -> Column:
     """Business dates strictly after this are 'the last 7 days' (local date of as_of minus 7 days)."""
     return F.date_sub(local_date(as_of, tz), days)
-
-
-def dim_date(spark: SparkSession) -> DataFrame:
-    return dims.build_dim_date(spark)
