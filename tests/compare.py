@@ -12,11 +12,14 @@ import duckdb
 from shelfline.sources.schemas import SOURCE_TABLES
 
 
-def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, root: str, **views: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables under ``root``, and ``views`` with the Parquet folder of each."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for name, folder in views.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -52,9 +55,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_matches_sql(df, sql: str, root: str) -> None:
+def assert_matches_sql(df, sql: str, root: str, **views: str) -> None:
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(sql, root)
+    d_cols, d_rows = duckdb_rows(sql, root, **views)
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalise(s_rows), normalise(d_rows)
     assert len(a) == len(b), (len(a), len(b))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shelfline.jobs import continuous, loading, operations, reporting
-from shelfline.jobs.sql import reference_sql
+from shelfline.jobs.sql import ledger_sql, reference_sql
 from tests.compare import assert_matches_sql
 
 JOBS = {}
@@ -25,3 +25,18 @@ SQL = reference_sql()
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
     assert_matches_sql(JOBS[name](spark, root), SQL[name], root)
+
+
+LEDGER_SQL = ledger_sql()
+
+
+@pytest.fixture(scope="module")
+def ledger(spark, sf_small, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("ledger") / "ledger")
+    loading.ledger_events(spark, sf_small).write.parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(LEDGER_SQL))
+def test_report_matches_reference_sql_over_the_ledger(spark, sf_small, ledger, name):
+    assert_matches_sql(JOBS[name](spark, sf_small), LEDGER_SQL[name], sf_small, ledger=ledger)
