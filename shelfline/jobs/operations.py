@@ -94,6 +94,13 @@ def checkout_decisions(spark: SparkSession, root: str) -> DataFrame:
         "attempt_no", "item_no", "quantity", "source_store_no", "result", "blocked")
 
 
+def place_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Play all checkouts in time order against the stock there is: who gets it, and from which store."""
+    t = read_sources(spark, root)
+    return movements.place_orders(spark, t["checkout_lines"], t["shelf_stock"], t["store_code_map"], t["store_master"]).read(
+        "decisions").select("attempt_no", "item_no", "outcome", "source_store_no")
+
+
 def _paid(t) -> DataFrame:
     return _lines(t).filter((F.col("outcome") == "paid") & F.col("order_no").isNotNull())
 
