@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.timefns import DEFAULT_TZ, instant, local_date
 from shelfline.operators import dimensions as dims
 from shelfline.operators import etl
-from shelfline.plans import history, insights, reports
+from shelfline.plans import followup, history, insights, reports
 from shelfline.plans.ledger import Warehouse
 from shelfline.plans.state import NewState
 from shelfline.sources.readers import read_sources
@@ -180,6 +180,35 @@ def event_search(spark: SparkSession, root: str) -> DataFrame:
                                 first_day="2026-07-15", last_day="2026-10-15")
 
 
+def blocked_demand_outcome(spark: SparkSession, root: str) -> DataFrame:
+    t = read_sources(spark, root)
+    return followup.blocked_demand_outcome(t["checkout_lines"], t["shelf_products"])
+
+
+def order_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored milestones up to date - only orders that moved on are written - and return them."""
+    t = read_sources(spark, root)
+    wh = Warehouse.stored(spark) or Warehouse.fresh(spark, "orders")
+    return wh.update("order_milestones", followup.order_milestones(t["reservations"], t["checkout_lines"], t["basket_commands"]), "web_order_ref")
+
+
+def explain_stock_differences(spark: SparkSession, root: str) -> DataFrame:
+    c = ReportContext(spark, root)
+    return followup.explain_stock_differences(
+        c.refresh.latest(), c.ledger, c.validated, c.tables["delivery_lines"], c.tables["stock_snapshots"], c.tables["store_code_map"],
+        c.tables["item_allow_list"])
+
+
+def refresh_interval_trial(spark: SparkSession, root: str) -> DataFrame:
+    c = ReportContext(spark, root)
+    return followup.refresh_interval_trial(c.ledger, c.tables["web_catalogue"], c.as_of)
+
+
+def forecast_store_demand(spark: SparkSession, root: str, cut_off: str = "2026-10-17T13:00:00Z") -> DataFrame:
+    c = ReportContext(spark, root)
+    return followup.forecast_store_demand(c.ledger, instant(cut_off), tz=c.tz)
+
+
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
     return history.calendar_with_events(dims.build_dim_date(spark), ReportContext(spark, root).ledger)
 

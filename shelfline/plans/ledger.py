@@ -198,6 +198,21 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def update(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Write the rows that are new or differ from the last ones under their ``key``, and return the latest of each."""
+        edition = 1
+        if self._exists(table):
+            edition += self.spark.read.parquet(self.path(table)).agg(F.max("edition")).first()[0] or 0
+            held = self._latest(table, key).alias("h")
+            same = [F.col(f"r.{c}").eqNullSafe(F.col(f"h.{c}")) for c in rows.columns if c != key]
+            rows = rows.alias("r").join(held, [F.col(f"r.{key}") == F.col(f"h.{key}"), *same], "left_anti")
+        rows.withColumn("edition", F.lit(edition)).write.mode("append").parquet(self.path(table))
+        return self._latest(table, key).select(rows.columns)
+
+    def _latest(self, table: str, key: str) -> DataFrame:
+        changes = self.spark.read.parquet(self.path(table))
+        return changes.groupBy(key).agg(F.max_by(F.struct(*[c for c in changes.columns if c != key]), "edition").alias("m")).select(key, "m.*")
+
     def dimension(self, table: str) -> DataFrame | None:
         """The members of a dimension, each as last changed."""
         changes = self._committed(table)
