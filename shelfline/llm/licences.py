@@ -18,11 +18,12 @@ _GNU = [
     ("lgpl2", "{library|lesser} general", "2", "june 1991", "LGPL-2.0"),
     ("agpl3", "affero general", "3", "19 november 2007", "AGPL-3.0"),
 ]
-#: Creative Commons licences by their short and long names.
+#: Creative Commons licences by their short and long names, and their versions.
 _CC = {
-    "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution noderivatives",
-    "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution {noderivatives|noderivs}",
+    "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial {noderivatives|noderivs}",
 }
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 
 def _gnu_sentences(mark: str, name: str, version: str, date: str) -> dict[str, str]:
@@ -72,10 +73,22 @@ SENTENCES = {
     "mozilla public license version 2.0": "mpl-title",
     **{sentence: mark for *gnu, _ in _GNU for sentence, mark in _gnu_sentences(*gnu).items()},
     "this program is free software": "gpl-free",
-    **{f"{_STATED} {{the|a|}} {{cc {short}|creative commons {name}}} 4.0 {{international|}} {{public|}} {{license|}}": f"cc-{short}" for short, name in _CC.items()},
-    **{f"spdx-license-identifier: {name}": mark for name, mark in {
+    **{f"{_STATED} {{the|a|}} {{cc {short}|creative commons {name}}} {version} {{international|unported|generic|united states|}} {{public|}} {{license|}}": f"cc-{short}-{version}"
+       for short, name in _CC.items() for version in _CC_VERSIONS},
+    f"{_STATED} {{the|a|}} {{cc0|creative commons {{cc0|zero}}}} {{1.0|}} {{universal|}} {{public domain dedication|}} {{license|}}": "cc0",
+    "cc0 1.0 universal": "cc0",
+    "to the extent possible under law, * {has|have} waived all copyright and related or neighboring rights to *": "cc0",
+    f"{_STATED} the boost software license {{version|}} 1.0": "boost",
+    "boost software license version 1.0 august 17th, 2003": "boost",
+    'permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation '
+    'covered by this license (the "software") to use, reproduce, display, distribute, execute, and transmit the software, and to prepare derivative '
+    "works of the software, and to permit third-parties to whom the software is furnished to do so, all subject to the following": "boost",
+    **{f"{{{{this program and the accompanying materials are made available under the terms of|{_STATED}}} the|}} eclipse public license {{version|v|}} "
+       f"{{{version}|v{version}}} {{{{which {{accompanies this distribution, and|}}|and}} is available at *|}}": f"epl-{version}" for version in ("1.0", "2.0")},
+    **{f"spdx-license-identifier: {name} {{with *|}}": mark for name, mark in {
         "apache-2.0": "apache-grant", "mit": "mit-grant", "{bsd-2-clause|bsd-3-clause}": "bsd-grant", "isc": "isc-grant", "zlib": "zlib-grant",
-        "mpl-2.0": "mpl-grant", "unlicense": "unlicense", **{f"cc-{short}-4.0": f"cc-{short}" for short in _CC},
+        "mpl-2.0": "mpl-grant", "unlicense": "unlicense", "cc0-1.0": "cc0", "bsl-1.0": "boost", "epl-1.0": "epl-1.0", "epl-2.0": "epl-2.0",
+        **{f"cc-{short}-{version}": f"cc-{short}-{version}" for short in _CC for version in _CC_VERSIONS},
         **{f"{name} {{only|or-later|}}": f"{mark}-grant" for mark, *_, name in _GNU}}.items()},
     "all rights reserved": "reserved",
 }
@@ -95,12 +108,13 @@ _SOFTWARE = [
     ("BSD", ("bsd-grant",)),
     *[(name, (f"{mark}-{kind}",)) for name, mark, kinds in (
         ("ISC", "isc", ("permission", "grant")), ("Zlib", "zlib", ("permission", "grant")), ("MPL-2.0", "mpl", ("notice", "grant", "title"))) for kind in kinds],
-    ("Unlicense", ("unlicense",)),
+    *[(name, (mark,)) for name, mark in (("Unlicense", "unlicense"), ("BSL-1.0", "boost"), ("EPL-1.0", "epl-1.0"), ("EPL-2.0", "epl-2.0"))],
 ]
 #: All rules. Rights reserved in the copyright line above a software licence are part of its notice.
 RULES = [
     *[(name, ids) for name, rule in _SOFTWARE for ids in (("reserved", *rule), rule)],
-    *[(f"CC-{short.upper()}-4.0", (f"cc-{short}",)) for short in _CC],
+    *[(f"CC-{short.upper()}-{version}", (f"cc-{short}-{version}",)) for short in _CC for version in _CC_VERSIONS],
+    ("CC0-1.0", ("cc0",)),
     ("Proprietary", ("reserved",)),
 ]
 
@@ -115,6 +129,12 @@ def sentences(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
 
 
+def each_identifier(text: Column) -> Column:
+    """Lower-case ``text`` with every licence of an SPDX expression on a line of its own."""
+    mark = "spdx-license-identifier:"
+    return F.when(F.contains(text, F.lit(mark)), F.regexp_replace(text, rf"(?<={mark}[^\n]{{0,200}})[ \t)]+(?:or|and)[ \t(]+", f"\n{mark} ")).otherwise(text)
+
+
 def _pattern(sentence: str) -> str:
     """A regular expression for a known sentence in what ``sentences`` returns."""
     signs = {"{": "(?:", "}": ")", "|": "|", "*": r"(?:[^ \n]++[ \n]){1,20}?"}
@@ -147,7 +167,7 @@ def find_licences(docs: DataFrame, text_col: str = "text", known: dict[str, str]
     for sentence, mark in known.items():
         by_mark.setdefault(mark, []).append(_pattern(sentence))
     whole = r"(?<=\n)(?:" + "|".join(map(_pattern, known)) + r")(?<=\n)"
-    text = F.replace(F.lower(F.col(text_col)), F.lit("licence"), F.lit("license"))
+    text = each_identifier(F.replace(F.lower(F.col(text_col)), F.lit("licence"), F.lit("license")))
 
     def name(found: Column) -> Column:
         return F.coalesce(*[F.when(found.rlike(rf"\A(?:{'|'.join(p)})\z"), F.lit(mark)) for mark, p in by_mark.items()])

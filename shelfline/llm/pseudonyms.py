@@ -18,8 +18,15 @@ from shelfline.llm.frames import spare
 ROUNDS = 8
 
 _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d)"
-#: An international number has 7 to 15 digits, in groups of any length; a date after it is not part of it.
-_ABROAD = rf"\+\d(?:(?! {_DATE})\)?[ .-]?\(?\d){{6,14}}(?!\d)"
+#: Country calling codes of one and two digits; all others have three.
+_COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+#: Countries whose numbers all have the same number of digits after the country code.
+_NATIONAL_DIGITS = {8: "45|47|65|852", 9: "27|31|33|34|41|48|61|351|380|420", 10: "7|30|44|52|90|91"}
+#: The next digit of an international number, with what may stand before it; a date after the number is not part of it.
+_NEXT = rf"(?:(?! {_DATE})\)?[ .-]?\(?\d)"
+#: An international number has 7 to 15 digits. Where its length is open, a single digit after a blank is not part of it.
+_ABROAD = "|".join([rf"\+(?:{codes})(?:[ .-]?\(0\))?{_NEXT}{{{n}}}(?!\d)" for n, codes in _NATIONAL_DIGITS.items()]
+                   + [rf"\+\d{_NEXT}{{6,14}}(?!\d)(?<![ .-]\d)"])
 #: What may be personal data. Quantifiers are possessive or bounded, so that matching stays linear in the text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -32,8 +39,8 @@ PATTERNS = {
 #: All of them; one look at the next character rules most places out for the numbers.
 ANY = PATTERNS["email"] + r"|(?=[\d(+])(?:" + "|".join(p for k, p in PATTERNS.items() if k != "email") + ")"
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
-#: Dates are permuted within 340 * 215 days from this day, up to February 2100.
-FIRST_DAY, DATE_SIDES = "1900-01-01", (340, 215)
+#: Dates are permuted within spans of 340 * 215 days, about two centuries. One begins on this day; the others, from 1099 to 9905, join it.
+FIRST_DAY, DATE_SIDES, DATE_SPANS = "1900-01-01", (340, 215), (-4, 39)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -114,11 +121,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keep the country code: what stands apart after the plus sign, or else all but ten digits."""
+    """Keep the country code, and a zero in brackets after it that is only dialled at home; the rest doesn't depend on the spelling."""
 
     def renumber(digits: Column) -> Column:
-        country = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?!\d)", 1))
-        kept = F.when(country > 0, country).when(value.startswith("+"), F.greatest(F.lit(1), F.length(digits) - 10)).otherwise(0)
+        country = F.when(value.startswith("+"), F.when(digits.rlike(f"^(?:{_COUNTRY})"), F.length(F.regexp_extract(digits, f"^(?:{_COUNTRY})", 0))).otherwise(3)).otherwise(0)
+        kept = country + F.when(value.rlike(r"^\+\d{1,3}[ .-]?\(0\)"), 1).otherwise(0)
         return let(kept, lambda k: F.concat(F.substr(digits, F.lit(1), k), permute_digits(F.substr(digits, k + 1, F.length(digits)), key, "phone")))
 
     return _pour(value, let(_digits(value), renumber))
@@ -138,10 +145,11 @@ def _date(value: Column, key: str) -> Column:
                          for i, form in enumerate(DATE_FORMATS)])
 
     def move(x: Column) -> Column:
-        new = let(feistel(F.floor(x.day / q), x.day % q, DATE_SIDES, key, "date"), lambda s: F.date_add(first, (s.l * q + s.r).cast("int")))
+        day = F.pmod(x.day, F.lit(p * q))
+        new = let(feistel(F.floor(day / q), day % q, DATE_SIDES, key, "date"), lambda s: F.date_add(first, (x.day - day + s.l * q + s.r).cast("int")))
         return let(new, lambda d: F.array(*[F.date_format(d, form) for form in DATE_FORMATS]))[x.form]
 
-    return F.get(F.transform(F.filter(readings, lambda x: x.day.between(0, p * q - 1)), move), F.lit(0))
+    return F.get(F.transform(F.filter(readings, lambda x: x.day.between(DATE_SPANS[0] * p * q, (DATE_SPANS[1] + 1) * p * q - 1)), move), F.lit(0))
 
 
 def _email(value: Column, key: str) -> Column:

@@ -223,6 +223,28 @@ def test_international_phone_numbers_are_replaced_whole(spark):
         assert new[:2] == r.number[:2] and new[-6:] != r.number[-6:]
 
 
+def test_a_phone_number_has_one_pseudonym_in_all_its_spellings(spark):
+    # Made-up numbers; the digits after them are not part of them.
+    spellings = [["+33 1 42 68 53 00", "+33142685300", "+33 (0)1 42 68 53 00", "+33-1-42-68-53-00"], ["+49 30 12 34 56 78", "+493012345678", "+49 (0)30 12345678"],
+                 ["+1 (663) 555-6869", "(663) 555-6869", "663-555-6869", "+16635556869"]]
+    rows = [(i, f"At {n} 5 times", n) for i, same in enumerate(spellings) for n in same]
+    new = {i: set() for i in range(3)}
+    for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "i int, text string, n string").coalesce(1), "key").collect():
+        assert r.replaced == ["phone"] and r.text.endswith(" 5 times")
+        number = r.text[3:-8]
+        assert re.sub("[0-9]", "9", number) == re.sub("[0-9]", "9", r.n) and number != r.n
+        new[r.i].add(re.sub("[^0-9]", "", number.replace("(0)", ""))[-10 if r.i else -11:])
+    assert [len(x) for x in new.values()] == [1, 1, 1]
+
+
+def test_dates_of_all_centuries_are_replaced_and_told_apart(spark):
+    dates = ["1899-12-31", "1900-01-01", "1750-06-01", "2150-06-01", "2100-02-19", "2100-02-20"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([(d,) for d in dates], "text string").coalesce(1), "key").collect()
+    new = [r.text for r in rows]
+    assert all(r.replaced == ["date"] for r in rows) and not set(new) & set(dates) and len(set(new)) == len(dates)
+    assert [d < "1900-01-01" for d in new] == [d < "1900-01-01" for d in dates]
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(7 * 5).select(pseudonyms.feistel(F.floor(F.col("id") / 5), F.col("id") % 5, (7, 5), "k", "test").alias("p"))
     assert {(r.p.l, r.p.r) for r in pairs.collect()} == {(a, b) for a in range(7) for b in range(5)}
@@ -235,6 +257,21 @@ def test_licence_rules_need_their_order(spark):
     assert [r.licences for r in got] == [["MIT"], ["GPL-3.0"], [], [], [], ["CC-BY-4.0", "Proprietary"]]
 
 
+def test_licences_by_version_and_in_expressions(spark):
+    texts = [("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+             ("Licensed under CC BY-NC-ND 2.5", ["CC-BY-NC-ND-2.5"]),
+             ("To the extent possible under law, Some Author has waived all copyright and related\nor neighboring rights to Some Work.", ["CC0-1.0"]),
+             ("// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+             ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at "
+              "https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
+             ("Eclipse Public License - v 1.0\n", ["EPL-1.0"]),
+             ("# SPDX-License-Identifier: Apache-2.0 OR MIT\nx or y", ["Apache-2.0", "MIT"]),
+             ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND (CC0-1.0 OR BSD-3-Clause) */", ["GPL-2.0", "BSD", "CC0-1.0"]),
+             ("SPDX-License-Identifier: CC-BY-4.0", ["CC-BY-4.0"]), ("Both or neither, and public domain or not.", [])]
+    got = licences.find_licences(spark.createDataFrame(texts, "text string, names array<string>").coalesce(1)).collect()
+    assert [r.licences for r in got] == [r.names for r in got]
+
+
 def test_whole_licence_texts_are_found(spark):
     mit = """Copyright (c) 2020 Some Author. All rights reserved.
 
