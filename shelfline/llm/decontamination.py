@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.frames import map_batches, put, settle
 from shelfline.llm.words import ALNUM_LOWER, hash_words, text_groups
 
-#: Benchmark items whose windows are held in memory at a time.
-BLOCK_ITEMS = 20_000
+#: Text of benchmark items whose windows are held in memory at a time: about 100 MB of windows, 250 MB if all words have one letter.
+BLOCK_BYTES = 4 << 20
 
 
 class Windows(NamedTuple):
@@ -138,16 +138,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     benchmark is empty. Items without id or words are passed over; items that
     share an id count as one.
 
-    The benchmark is taken in blocks of 20,000 items: each is sent to the tasks
-    and met by every document, so its size is never a limit. Documents aren't
-    shuffled.
+    The benchmark is taken in blocks of about 4 MB of text, however many items that
+    is: each is sent to the tasks and met by every document, so its size is never a
+    limit. Documents aren't shuffled.
     """
     out = docs.drop("n_words", "leaks", "leaked_items").withColumns({
         "n_words": F.lit(0).cast("long"), "leaks": F.array().cast("array<struct<begin:long,end:long>>"),
         "leaked_items": F.array().cast("array<string>")})
     items = benchmark.filter(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    blocks = -(-items.count() // BLOCK_ITEMS) or 1
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) or 1
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         if block:

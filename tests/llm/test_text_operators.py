@@ -107,6 +107,14 @@ def test_shards_keep_copies_together_and_slots_gapless(docs, rows, none):
     assert sharding.shard_by_bytes(none, F.col("text"), size, F.col("doc_id"), 5).count() == 0
 
 
+def test_leaks_are_the_same_whatever_the_size_of_a_block(spark, docs, rows, monkeypatch):
+    words = words_of(rows[0][1])
+    benchmark = spark.createDataFrame([(i, " ".join(words[i:i + 11])) for i in range(6)], "item_id long, text string")
+    whole = sorted(map(str, decontamination.find_leaks(docs, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    assert sorted(map(str, decontamination.find_leaks(docs, benchmark).collect())) == whole
+
+
 def test_leaks_equal_every_window(spark, docs, rows, none):
     items = [(1, " ".join(words_of(rows[0][1])[:12])), (10, " ".join(words_of(rows[6][1]))), (2, "ONE"), (3, None), (4, "?!"), (2, "w1 w2")]
     letters = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
