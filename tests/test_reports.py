@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.functions.timefns import instant
-from shelfline.operators import fulfilment
+from shelfline.operators import etl, fulfilment
 from shelfline.plans import insights, movements, reports
 from shelfline.sources.schemas import SCHEMAS
 
@@ -126,3 +127,46 @@ def test_paid_attempts_become_numbered_order_lines(spark):
     assert rows(new.read("baskets"), "basket_id") == [(7,)]
     assert rows(new.read("order_lines"), "order_no", "line_no", "item_no", "source_store_no", "website_after") == [
         (70, 1, "P1", "101", 0), (70, 2, "P2", "101", 2)]
+
+
+def test_stores_see_their_work_and_what_needs_attention(ledger, stores, products):
+    lines, as_of = reports.open_order_lines(ledger, instant(AS_OF)), instant(AS_OF)
+    assert rows(insights.store_workload(lines), "store_code", "lines_to_send", "lines_in_transit", "orders_ready", "orders_overdue") == [
+        ("S01", 1, 0, 0, 0), ("S02", 0, 0, 1, 1)]
+    assert rows(insights.order_worklist(lines), "role", "store_code", "position", "order_ref") == [
+        ("pickup", "S02", 1, "O1"), ("pickup", "S02", 2, "O2"), ("source", "S01", 1, "O2")]
+    grid = reports.current_stock_by_store(ledger, stores, products)
+    attention = insights.store_attention(ledger, grid, lines, stores.filter("channel = 'physical'"), as_of)
+    assert rows(attention, "store_code", "blocked", "empty_shelves", "overdue_orders") == [("S01", 0, 1, 0), ("S02", 1, 2, 1)]
+
+
+def test_refreshes_count_the_events_and_numbers_of_their_window(spark, ledger, products):
+    # The third refresh hasn't finished, and the warehouse doesn't know P9.
+    lines = [(1, 2, "done", "P1", 0, 7), (1, 2, "done", "P2", 0, 0), (2, 6, "done", "P1", 9, 6), (2, 6, "done", "P9", 5, 1), (3, 7, "running", "P1", 6, 5)]
+    state = reports.RefreshState(ledger, spark.createDataFrame(
+        [(n, at(day, 5), "scheduled", status, item, before, after) for n, day, status, item, before, after in lines], SCHEMAS["website_sync_lines"]), products)
+    bounds = [F.date_format(c, "d H") for c in ("window_start", "window_end")]
+    assert rows(state.window_counts, "sync_no", *bounds, "events") == [(1, None, "2 5", 2), (2, "2 5", "6 5", 5)]
+    assert rows(state.summary, "sync_no", "store_numbers_changed", "website_numbers_changed", "numbers_changed") == [(1, 1, 1, 2), (2, 3, 1, 4)]
+    assert rows(reports.last_sync_changes(state), "store_or_channel", "measure", "before_qty", "after_qty", "difference") == [
+        ("ONLINE", "online_available", 9, 6, -3), ("S01", "in_store", 7, 2, -5), ("S01", "reserved", 0, 2, 2), ("S02", "reserved", 0, 3, 3)]
+
+
+def test_rows_are_rejected_for_their_first_fault(spark):
+    good = {"event_type": "store_sale", "skip_reason": None, "_listed": True, "store_code": "S01", "_in_dim": True, "_store_physical": True,
+            "_pickup_physical": True, "units": 1, "event_ts": at(1), "business_date": dt.date(2026, 8, 1)}
+    # In the order in which faults are looked for.
+    faults = [("_listed", False, "Unknown item P1: not on the warehouse product list"), ("store_code", None, "No approved STORE store mapping for code 101"),
+              ("_in_dim", False, "Item P1 is not in dim_product yet"), ("_store_physical", False, "Store S01 is not in dim_store (no STORE mapping)"),
+              ("_pickup_physical", False, "No approved STORE store mapping for pickup store 102"), ("units", 0, "Quantity must be positive"),
+              ("event_ts", None, "Missing event time"), ("business_date", None, "Event date outside dim_date")]
+    made = [({**good, name: value}, reason) for name, value, reason in faults]
+    made += [({**good, **{n: v for n, v, _ in faults[i:] if n != "store_code" or i < 2}}, faults[i][2]) for i in (0, 1, 4, 6)]
+    made += [(good, None), ({**good, "event_type": None, "_listed": False}, None)]
+    schema = ("event_type string, skip_reason string, _listed boolean, store_code string, _in_dim boolean, _store_physical boolean, "
+              "_pickup_physical boolean, units int, event_ts timestamp, business_date date, expected string")
+    table = spark.createDataFrame([(*row.values(), reason) for row, reason in made], schema).selectExpr(
+        "*", "'P1' item_no", "'STORE' source_system", "'101' store_source_code", "'102' pickup_source_code", "'x' source_ref", "'t' stg_table", "event_ts arrival_ts")
+    checked = etl.validate_events(table)
+    assert checked.filter("not (reject_reason <=> expected)").select("reject_reason", "expected").collect() == []
+    assert sorted(r.load_status for r in etl.load_status(checked).collect()) == ["loaded"] + ["rejected"] * 12 + ["skipped"]
