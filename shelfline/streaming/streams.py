@@ -57,7 +57,7 @@ def normalise_batch(batch: DataFrame) -> DataFrame:
         return batch.filter(F.col("feed") == name).select(f"{name}.*")
 
     feeds = etl.StagedFeeds(
-        staging.stage_sale_lines(rows("till_lines")),
+        staging.sale_lines_as_sent(rows("till_lines")),
         staging.stage_delivery_lines(rows("delivery_lines")),
         staging.stage_reservation_changes(rows("reservations")),
         staging.stage_checkout_items(rows("checkout_lines")),

@@ -162,3 +162,27 @@ def test_small_pass_reads_only_its_parts_and_writes_only_changes(spark, monkeypa
     assert wh.settled(parts).count() < 10
     changes = spark.read.parquet(wh.path("dim_product"))
     assert changes.count() == wh.dimension("dim_product").count() == 1
+
+
+def test_pass_stores_no_row_twice_on_the_way(spark, tmp_path, monkeypatch):
+    """A load leaves only its tables behind: outcomes, ledger and quarantine, no uncompressed copies of all rows."""
+    from pyspark.sql import DataFrame
+
+    stored = []
+    real = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: stored.append(df.columns) or real(df, eager))
+    tables = build_tables(spark)
+    wh = Warehouse.fresh(spark, "test")
+    run_etl(spark, tables, wh)
+    run_etl(spark, tables, wh)
+    assert not [columns for columns in stored if "source_ref" in columns]
+
+
+def test_event_ids_follow_load_order_over_passes_and_tasks(spark):
+    tables = build_tables(spark)
+    sale = lambda number, hour: (number, 1, "101", 1, t(3), "P1", 1, Decimal("10.00"), t(3, hour))
+    first = [sale(n, n % 20) for n in range(1, 60)]
+    wh = load_in_parts(spark, tables, [{"till_lines": [*first, *first]}, {"till_lines": [sale(100, 3), *first, sale(99, 2)]}])
+    rows = wh.ledger().orderBy("etl_run_id", *etl.load_order()).collect()
+    assert [r.event_id for r in rows] == list(range(1, 62))
+    assert [r.source_ref for r in rows[-2:]] == ["STORE:receipt 99 line 1", "STORE:receipt 100 line 1"]
