@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
+from shelfline.operators.admission import Rounds
 from shelfline.plans import movements
 from shelfline.sources.schemas import SCHEMAS
 
@@ -49,3 +51,13 @@ def test_first_to_check_out_wins(spark):
     assert {(r.store_no, r.item_no): r.in_store_quantity for r in new.read("shelf_stock").collect()} == expected["left"]
     paid = {n // 2 for (n, _), (outcome, _) in got.items() if outcome == "paid"}
     assert {r.basket_id for r in new.read("open_baskets").collect()} == {n // 2 for n in range(1, 201)} - paid | {999}
+
+
+def test_rounds_keep_the_latest_and_all_answers(spark):
+    """The disk that competing requests take doesn't grow with the number of rounds."""
+    rounds = Rounds(spark)
+    for n in range(1, 5):
+        latest = rounds.store(spark.range(n))
+        answers = rounds.answer(latest.filter(f"id = {n - 1}"))
+    assert latest.count() == 4 and sorted(r.id for r in answers.collect()) == [0, 1, 2, 3]
+    assert len(os.listdir(rounds.folder.removeprefix("file:"))) == 2
