@@ -7,7 +7,7 @@ attempts are orders, the refresh log's finished runs are refresh ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.timefns import instant
@@ -39,11 +39,12 @@ def apply_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_lines(till_lines: DataFrame) -> DataFrame:
     """Distinct till lines that form sale requests: with a sale time and a positive quantity."""
-    lines = till_lines.dropDuplicates(["sale_no", "line_no"]).filter(
-        F.col("sold_at").isNotNull() & (F.col("quantity") > 0))
-    header = lines.groupBy("sale_no").agg(F.min("sold_at").alias("_sold_at"), F.min("store_no").alias("_store_no"))
-    return lines.join(header, "sale_no").select(
-        "sale_no", F.col("_store_no").alias("store_no"), "item_no", "quantity", F.col("_sold_at").alias("sold_at"))
+    # Dealt out by receipt once, which serves the copies, the header and the sums by receipt that follow.
+    lines = till_lines.repartition("sale_no").dropDuplicates(["sale_no", "line_no"]).filter(
+        F.col("sale_no").isNotNull() & F.col("sold_at").isNotNull() & (F.col("quantity") > 0))
+    receipt = Window.partitionBy("sale_no")
+    return lines.select(
+        "sale_no", F.min("store_no").over(receipt).alias("store_no"), "item_no", "quantity", F.min("sold_at").over(receipt).alias("sold_at"))
 
 
 def apply_sales(spark: SparkSession, root: str) -> DataFrame:

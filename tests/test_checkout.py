@@ -7,6 +7,7 @@ import os
 import random
 from decimal import Decimal
 
+from shelfline.jobs.operations import receipt_lines
 from shelfline.operators.admission import Rounds
 from shelfline.plans import movements
 from shelfline.sources.schemas import SCHEMAS
@@ -61,3 +62,15 @@ def test_rounds_keep_the_latest_and_all_answers(spark):
         answers = rounds.answer(latest.filter(f"id = {n - 1}"))
     assert latest.count() == 4 and sorted(r.id for r in answers.collect()) == [0, 1, 2, 3]
     assert len(os.listdir(rounds.folder.removeprefix("file:"))) == 2
+
+
+def test_receipts_are_dealt_out_once(spark):
+    """Copies, the header and the sums by receipt all work on one shuffle of the till lines."""
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    rows = [(1, 1, "101", 1, at(5), "P1", 2, Decimal(1), at(9)), (1, 2, "101", 1, at(4), "P2", 3, Decimal(1), at(9)),
+            (2, 1, "102", 1, None, "P1", 1, Decimal(1), at(9))]
+    lines = receipt_lines(spark.createDataFrame([*rows, rows[0]], SCHEMAS["till_lines"]))
+    assert sorted(map(tuple, lines.select("sale_no", "store_no", "item_no", "quantity").collect())) == [(1, "101", "P1", 2), (1, "101", "P2", 3)]
+    assert lines.select("sold_at").distinct().count() == 1
+    sums = lines.groupBy("sale_no", "store_no", "item_no", "sold_at").sum("quantity")
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
