@@ -72,43 +72,49 @@ def assign_windows(events: DataFrame, windows: DataFrame, ts_col: str = "arrival
     return joined.withColumn("window_idx", idx).drop("_idx", "_hour", "n", "first_end")
 
 
-def sync_windows(windows: DataFrame, placed: DataFrame) -> DataFrame:
-    """Per finished refresh: window bounds and events arriving in it (empty windows kept)."""
-    counts = placed.groupBy("window_idx").agg(F.count(F.lit(1)).alias("events"))
+def window_moves(placed: DataFrame) -> DataFrame:
+    """What each window's events moved, per store and product, and how many they were."""
+    return placed.groupBy("store_code", "product_code", "window_idx").agg(
+        F.sum("quantity_change").alias("quantity_change"), F.sum("reserved_change").alias("reserved_change"),
+        F.count(F.lit(1)).alias("events"))
+
+
+def sync_windows(windows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per finished refresh: window bounds and events arriving in it (empty windows kept).
+
+    ``counted`` has a window and a number of ``events`` in each row.
+    """
+    counts = counted.groupBy("window_idx").agg(F.sum("events").alias("events"))
     return windows.join(counts, "window_idx", "left").select(
         "sync_no", "window_idx", "window_start", F.col("run_at").alias("window_end"),
         F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
     )
 
 
-def sync_store_changes(windows: DataFrame, placed: DataFrame) -> DataFrame:
+def sync_store_changes(windows: DataFrame, moves: DataFrame) -> DataFrame:
     """Shelf and reserved balance before and after each window for every pair touched in it.
 
     'in_store' rows always; 'reserved' rows only when before or after is
-    non-zero. ``changed`` is before != after.
+    non-zero. ``changed`` is before != after. Both come from one pass over ``moves``.
     """
     n_windows = windows.select("window_idx", "sync_no")
-    per_window = placed.groupBy("store_code", "product_code", "window_idx").agg(
-        F.sum("quantity_change").alias("dq"), F.sum("reserved_change").alias("dr"))
-    per_window = per_window.join(F.broadcast(n_windows), "window_idx", "inner")
+    per_window = moves.join(F.broadcast(n_windows), "window_idx", "inner")
     w = Window.partitionBy("store_code", "product_code").orderBy("window_idx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = per_window.select(
         "sync_no", "store_code", "product_code",
-        F.sum("dq").over(w).alias("after_in"), F.sum("dr").over(w).alias("after_res"), "dq", "dr",
+        F.sum("quantity_change").over(w).alias("in_store"), F.sum("reserved_change").over(w).alias("reserved"),
+        "quantity_change", "reserved_change",
     )
-    shelf = running.select(
-        "sync_no", "store_code", "product_code", F.lit("in_store").alias("measure"),
-        (F.col("after_in") - F.col("dq")).cast("long").alias("before_qty"),
-        F.col("after_in").cast("long").alias("after_qty"),
-    )
-    reserved = running.select(
-        "sync_no", "store_code", "product_code", F.lit("reserved").alias("measure"),
-        (F.col("after_res") - F.col("dr")).cast("long").alias("before_qty"),
-        F.col("after_res").cast("long").alias("after_qty"),
-    ).filter((F.col("before_qty") != 0) | (F.col("after_qty") != 0))
-    both = shelf.unionByName(reserved)
-    return both.withColumn("changed", F.col("before_qty") != F.col("after_qty"))
+
+    def measure(name: str, change: str) -> Column:
+        return F.struct(F.lit(name).alias("measure"), (F.col(name) - F.col(change)).cast("long").alias("before_qty"),
+                        F.col(name).cast("long").alias("after_qty"))
+
+    both = running.select("sync_no", "store_code", "product_code", F.inline(
+        F.array(measure("in_store", "quantity_change"), measure("reserved", "reserved_change"))))
+    return both.filter("measure = 'in_store' or before_qty <> 0 or after_qty <> 0").withColumn(
+        "changed", F.col("before_qty") != F.col("after_qty"))
 
 
 def sync_website_changes(website_sync_lines: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ on a lazily computed ledger as well as on the written one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,13 +90,23 @@ def online_vs_actual(ledger: DataFrame, web_catalogue: DataFrame, dim_product: D
 
 
 class RefreshState:
-    """Finished refreshes, the ledger placed in their windows and the derived change tables."""
+    """Finished refreshes, the ledger placed in their windows and the derived change tables.
+
+    Reports that need several of these tables give ``store``, which writes a
+    table and returns it as written: then the ledger is computed once, for the
+    sums of each window, and all tables are made from these.
+    """
 
-    def __init__(self, ledger: DataFrame, website_sync_lines: DataFrame, dim_product: DataFrame):
+    def __init__(self, ledger: DataFrame, website_sync_lines: DataFrame, dim_product: DataFrame,
+                 store: Callable[[DataFrame], DataFrame] | None = None):
         self.windows = refresh.done_refreshes(website_sync_lines)
         self.placed = refresh.assign_windows(ledger, self.windows)
-        self.window_counts = refresh.sync_windows(self.windows, self.placed)
-        self.store_changes = refresh.sync_store_changes(self.windows, self.placed)
+        self.moves = refresh.window_moves(self.placed)
+        counted = self.placed.withColumn("events", F.lit(1))
+        if store is not None:
+            counted = self.moves = store(self.moves)
+        self.window_counts = refresh.sync_windows(self.windows, counted)
+        self.store_changes = refresh.sync_store_changes(self.windows, self.moves)
         self.website_changes = refresh.sync_website_changes(website_sync_lines, dim_product)
         self.summary = refresh.sync_summary(self.windows, self.store_changes, self.website_changes)
 
@@ -199,40 +211,34 @@ def checkout_blocked_causes(state: RefreshState, website_sync_lines: DataFrame)
     Those changes are summed in two levels: totals of the ten-minute slices
     before the event's own, and the events before it in its slice. Events are put
     in order only inside slices of a product that hold a blocked line, so a
-    product with very many events is spread over many tasks.
+    product with very many events is spread over many tasks. A product's slices
+    are summed by one task; their number grows with time and not with data.
     """
     res_units = F.when(F.col("event_type") == "reservation", F.col("units")).otherwise(0)
     placed = state.placed.withColumn("_slice", F.coalesce(F.floor(F.unix_seconds("arrival_ts") / SLICE_SECONDS), F.lit(2**62)))
     key = ["product_code", "window_idx", "_slice"]
     totals = placed.groupBy(*key).agg(F.sum("quantity_change").alias("_dq"), F.sum(res_units).alias("_rq"))
-    slices = Window.partitionBy("product_code", "window_idx").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(*key, F.sum("_dq").over(slices).alias("_dq"), F.sum("_rq").over(slices).alias("_rq"))
+
+    # A refresh sets its number after all slices of its window. It holds until the next refresh that lists the product.
+    shown = refresh.stage_sync_lines(website_sync_lines).join(state.windows.select("sync_no", "window_idx"), "sync_no").select(
+        F.col("item_no").alias("product_code"), "window_idx", F.lit(2**62 + 1).alias("_slice"), "after_qty")
+    in_order = Window.partitionBy("product_code").orderBy("window_idx", "_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    reserved = F.coalesce(F.sum("_rq").over(in_order.rowsBetween(Window.unboundedPreceding, 0)), zero)
+    before = totals.unionByName(shown, allowMissingColumns=True).withColumn("_reserved", reserved).select(
+        *key, F.coalesce(F.sum("_dq").over(earlier), zero).alias("_opening"),
+        (F.last(F.col("after_qty") + F.col("_reserved"), ignorenulls=True).over(earlier) - F.last("_reserved").over(earlier)).alias("_shown"))
 
     blocked = F.col("event_type") == "checkout_blocked"
-    rows = placed.join(placed.filter(blocked).select(*key).distinct(), key, "left_semi")
+    line = F.when(blocked, F.struct("order_ref", "units", "store_code")).alias("_line")  # other events only need their sums
+    rows = placed.select(*key, *LOAD_ORDER, "quantity_change", res_units.alias("_rq"), line).join(
+        placed.filter(blocked).select(*key).distinct(), key, "left_semi")
     own = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in LOAD_ORDER]).rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0)
-    ordered = rows.withColumns({"_res": F.sum(res_units).over(own), "_shelf": F.sum("quantity_change").over(own)}).filter(blocked).join(before, key).select(
-        "source_ref", "order_ref", "event_ts", "product_code", "window_idx", "units", "store_code",
-        (F.coalesce("_rq", zero) + F.coalesce("_res", zero)).alias("_res_before"),
-        (F.coalesce("_dq", zero) + F.coalesce("_shelf", zero)).alias("_shelf_before"))
-
-    # What each product enters a window with: running sums of the totals of earlier windows, and the last number
-    # a refresh set, which holds until the next refresh that lists the product.
-    per_window = totals.groupBy("product_code", "window_idx").agg(F.sum("_dq").alias("_dq"), F.sum("_rq").alias("_rq"))
-    shown = refresh.stage_sync_lines(website_sync_lines).join(state.windows.select("sync_no", "window_idx"), "sync_no").select(
-        F.col("item_no").alias("product_code"), "window_idx", "after_qty")
-    by_product = Window.partitionBy("product_code").orderBy("window_idx")
-    earlier = by_product.rowsBetween(Window.unboundedPreceding, -1)
-    reserved = F.coalesce(F.sum("_rq").over(by_product.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
-    opening = per_window.join(shown, ["product_code", "window_idx"], "full_outer").withColumn("_reserved", reserved).select(
-        "product_code", "window_idx", F.coalesce(F.sum("_dq").over(earlier), F.lit(0)).alias("_opening"),
-        (F.last(F.col("after_qty") + F.col("_reserved"), ignorenulls=True).over(earlier)
-         - F.last("_reserved").over(earlier)).alias("_shown"))
-
-    j = ordered.join(opening, ["product_code", "window_idx"], "left")
-    actual = (F.coalesce(F.col("_opening"), F.lit(0)) + F.col("_shelf_before")).cast("long")
-    website = (F.col("_shown") - F.col("_res_before")).cast("long")
+    sums = rows.withColumns({"_res": F.sum("_rq").over(own), "_shelf": F.sum("quantity_change").over(own)})
+    j = sums.filter("_line is not null").select(*key, "source_ref", "event_ts", "_line.*", "_res", "_shelf").join(before, key)
+    actual = (F.col("_opening") + F.coalesce("_shelf", zero)).cast("long")
+    website = (F.col("_shown") - F.coalesce("_res", zero)).cast("long")
     return j.select(
         "source_ref", F.col("order_ref").alias("basket"), F.col("event_ts").alias("attempted_at"), "product_code",
         F.col("units").alias("quantity_in_bag"), F.col("store_code").alias("pickup_store"),
