@@ -32,7 +32,8 @@ def daily_stock(ledger: DataFrame, last_day: Column, first_day: Column | None =
 
     A pair starts on the first day its stock moves. Only days with movements
     are summed; the days between repeat the balance they were left with.
-    ``first_day`` leaves out the days before it.
+    ``first_day`` leaves out the days before it. Rows are dealt out by week
+    before they are repeated for each day, so that far fewer are shuffled.
     """
     moved = (F.col("quantity_change") != 0) | (F.col("reserved_change") != 0)
     change = F.col("quantity_change")
@@ -47,7 +48,9 @@ def daily_stock(ledger: DataFrame, last_day: Column, first_day: Column | None =
         *PAIR, "business_date", "units_in", "units_out", until.alias("until"),
         F.sum(F.col("units_in") - F.col("units_out")).over(so_far).alias("closing"), F.sum("reserved").over(so_far).alias("closing_reserved"),
     ).filter(F.col("until") >= since)
-    each = spans.withColumn("snapshot_date", F.explode(F.sequence(since, F.col("until"))))
+    weeks = spans.withColumn("week", F.explode(F.sequence(F.date_trunc("week", since).cast("date"), F.col("until"), F.expr("interval 7 days"))))
+    dealt = weeks.repartition("week", F.pmod(F.xxhash64(*PAIR), F.lit(8)))
+    each = dealt.withColumn("snapshot_date", F.explode(F.sequence(F.greatest(since, "week"), F.least("until", F.date_add("week", 6)))))
     today = F.col("snapshot_date") == F.col("business_date")
     units_in, units_out = (F.when(today, F.col(c)).otherwise(0).cast("long") for c in ("units_in", "units_out"))
     return each.select(
@@ -56,16 +59,25 @@ def daily_stock(ledger: DataFrame, last_day: Column, first_day: Column | None =
 
 
 def write_daily_stock(days: DataFrame, folder: str, edition: int) -> None:
-    """Add an edition of some days to a snapshot table; earlier editions of these days stay but are no longer read."""
-    days.repartition("snapshot_date", F.pmod(F.xxhash64(*PAIR), F.lit(8))).write.partitionBy("snapshot_date").parquet(
-        f"{folder}/edition={edition}")
+    """Add an edition of some days, as ``daily_stock`` deals them out, to a snapshot table.
+
+    Earlier editions of these days stay but are no longer read. A task writes
+    the files of its days side by side, so it need not sort their rows first.
+    """
+    conf, setting = days.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, "200")
+    try:
+        days.write.partitionBy("snapshot_date").parquet(f"{folder}/edition={edition}")
+    finally:
+        conf.set(setting, before)
 
 
 def read_daily_stock(spark: SparkSession, folder: str) -> DataFrame:
     """The latest edition of every day."""
     table = spark.read.parquet(folder)
     latest = table.groupBy("snapshot_date").agg(F.max("edition").alias("edition"))
-    return table.join(latest, ["snapshot_date", "edition"]).select(
+    return table.join(F.broadcast(latest), ["snapshot_date", "edition"]).select(
         "snapshot_date", *PAIR, "opening_units", "units_in", "units_out", "closing_units", "closing_reserved")
 
 
@@ -102,7 +114,7 @@ def refresh_mismatches(windows: DataFrame, placed: DataFrame, stock_snapshots: D
     """Per finished refresh, how many source balances agreed with the ledger at that moment.
 
     ``windows`` are the finished refreshes, ``placed`` the ledger with the
-    window each event arrived in; refresh numbers grow with time. Snapshots
+    window each event arrived in, or its sums per window; refresh numbers grow with time. Snapshots
     list changed pairs only. A pair's outcome can change only at a refresh
     with a new balance or after events, so each pair gives one row for every
     such change, and a running sum over the refreshes does the rest.

@@ -132,3 +132,9 @@ def test_basket_log_is_answered_in_order(spark):
         9: ("Quantity must be positive", 1, 1), 10: ("Basket 7 is not open", None, 1), 11: ("Unknown postcode ", None, 0),
         12: ("Basket 8 is not open", None, 0)}
     assert [tuple(r) for r in baskets.contents(answers).collect()] == [(7, "P2", 1)]
+
+
+def test_days_are_dealt_out_before_they_are_repeated(ledger):
+    plan = history.daily_stock(ledger, F.lit(dt.date(2026, 8, 20)))._jdf.queryExecution().optimizedPlan().toString()
+    days, shuffle = plan.index("Generate explode(sequence("), plan.index("RepartitionByExpression [week")
+    assert days < shuffle  # a plan lists its last step first
