@@ -314,7 +314,8 @@ def blocked_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def attempt_audit(spark: SparkSession, root: str) -> DataFrame:
     c = ReportContext(spark, root)
-    return insights.attempt_audit(c.feeds.checkout_items, etl.staging_outcomes(c.validated), c.causes(),
+    outcomes = etl.staging_outcomes(c.validated).filter(F.col("stg_table") == etl.STG_CHECKOUT)  # the other feeds aren't read for it
+    return insights.attempt_audit(c.feeds.checkout_items, outcomes, c.causes(),
                                   c.tables["store_code_map"])
 
 

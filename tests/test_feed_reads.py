@@ -12,3 +12,7 @@ def till_reads(report) -> int:
 def test_blocked_causes_read_the_till_feed_twice(spark, sf_small):
     """Once for the sums of all slices and once for the events beside a blocked line."""
     assert till_reads(reporting.checkout_blocked_causes(spark, sf_small)) == 2
+
+
+def test_attempt_audit_reads_the_till_feed_for_causes_only(spark, sf_small):
+    assert till_reads(reporting.attempt_audit(spark, sf_small)) == 2
