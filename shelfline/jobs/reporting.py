@@ -65,6 +65,12 @@ class ReportContext:
     def refresh(self) -> reports.RefreshState:
         return reports.RefreshState(self.ledger, self.tables["website_sync_lines"], self.dim_product)
 
+    @cached_property
+    def stored_refresh(self) -> reports.RefreshState:
+        """The same from stored sums, for jobs that need several of its tables."""
+        new = NewState(self.spark, "refresh-windows")
+        return reports.RefreshState(self.ledger, self.tables["website_sync_lines"], self.dim_product, lambda moves: new.store("moves", moves))
+
     def stock(self) -> DataFrame:
         return reports.current_stock_by_store(self.ledger, self.dim_store, self.dim_product)
 
@@ -84,8 +90,8 @@ class ReportContext:
         return reports.reconciliation(self.tables["shelf_stock"], self.ledger, self.tables["store_code_map"],
                                       self.tables["item_allow_list"])
 
-    def mismatches(self) -> DataFrame:
-        return history.refresh_mismatches(self.refresh.windows, self.refresh.placed, self.tables["stock_snapshots"],
+    def mismatches(self, state: reports.RefreshState) -> DataFrame:
+        return history.refresh_mismatches(state.windows, state.moves, self.tables["stock_snapshots"],
                                           self.tables["store_code_map"], self.tables["item_allow_list"])
 
     def rejects(self) -> DataFrame:
@@ -132,15 +138,17 @@ def website_refresh_load(spark: SparkSession, root: str) -> DataFrame:
     """Finished refreshes as warehouse runs; those not stored yet are added, with the numbers they changed."""
     c = ReportContext(spark, root)
     wh = Warehouse.stored(spark) or Warehouse.fresh(spark, "refreshes")
-    wh.append("sync_changes", c.refresh.all_changes(), "sync_no")
-    mismatches = c.mismatches().select(F.col("sync_no").alias("source_sync_no"), "store_mismatches")
-    runs = c.refresh.runs().drop("store_mismatches").join(mismatches, "source_sync_no").select(
+    state = c.refresh
+    wh.append("sync_changes", state.all_changes(), "sync_no")
+    mismatches = c.mismatches(state).select(F.col("sync_no").alias("source_sync_no"), "store_mismatches")
+    runs = state.runs().drop("store_mismatches").join(mismatches, "source_sync_no").select(
         "sync_id", "source_sync_no", "run_at", "triggered_by", "events_processed", "numbers_changed", "store_mismatches")
     return wh.append("sync_runs", runs, "source_sync_no")
 
 
 def refresh_mismatch_history(spark: SparkSession, root: str) -> DataFrame:
-    return ReportContext(spark, root).mismatches()
+    c = ReportContext(spark, root)
+    return c.mismatches(c.refresh)
 
 
 def stock_at_instant(spark: SparkSession, root: str, at: str = "2026-09-15T03:00:00Z") -> DataFrame:
@@ -214,7 +222,7 @@ def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_sync_changes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.last_sync_changes(ReportContext(spark, root).refresh)
+    return reports.last_sync_changes(ReportContext(spark, root).stored_refresh)
 
 
 def refresh_history(spark: SparkSession, root: str) -> DataFrame:

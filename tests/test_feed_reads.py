@@ -16,3 +16,7 @@ def test_blocked_causes_read_the_till_feed_twice(spark, sf_small):
 
 def test_attempt_audit_reads_the_till_feed_for_causes_only(spark, sf_small):
     assert till_reads(reporting.attempt_audit(spark, sf_small)) == 2
+
+
+def test_last_refresh_is_reported_from_stored_sums(spark, sf_small):
+    assert till_reads(reporting.last_sync_changes(spark, sf_small)) == 0
