@@ -138,7 +138,7 @@ def website_refresh_load(spark: SparkSession, root: str) -> DataFrame:
     """Finished refreshes as warehouse runs; those not stored yet are added, with the numbers they changed."""
     c = ReportContext(spark, root)
     wh = Warehouse.stored(spark) or Warehouse.fresh(spark, "refreshes")
-    state = c.refresh
+    state = c.stored_refresh
     wh.append("sync_changes", state.all_changes(), "sync_no")
     mismatches = c.mismatches(state).select(F.col("sync_no").alias("source_sync_no"), "store_mismatches")
     runs = state.runs().drop("store_mismatches").join(mismatches, "source_sync_no").select(

@@ -20,3 +20,11 @@ def test_attempt_audit_reads_the_till_feed_for_causes_only(spark, sf_small):
 
 def test_last_refresh_is_reported_from_stored_sums(spark, sf_small):
     assert till_reads(reporting.last_sync_changes(spark, sf_small)) == 0
+
+
+def test_refresh_load_computes_the_ledger_once(spark, sf_small, monkeypatch):
+    states = []
+    made = reporting.reports.RefreshState
+    monkeypatch.setattr(reporting.reports, "RefreshState", lambda *a: states.append(made(*a)) or states[-1])
+    reporting.website_refresh_load(spark, sf_small)
+    assert [till_reads(x) for s in states for x in (s.all_changes(), s.runs(), s.moves)] == [0, 0, 0]
