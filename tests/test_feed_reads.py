@@ -28,3 +28,7 @@ def test_refresh_load_computes_the_ledger_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(reporting.reports, "RefreshState", lambda *a: states.append(made(*a)) or states[-1])
     reporting.website_refresh_load(spark, sf_small)
     assert [till_reads(x) for s in states for x in (s.all_changes(), s.runs(), s.moves)] == [0, 0, 0]
+
+
+def test_blocked_detail_reads_the_till_feed_for_causes_only(spark, sf_small):
+    assert till_reads(reporting.blocked_detail(spark, sf_small)) == 2
