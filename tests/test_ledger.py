@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfline.jobs import continuous, loading
@@ -186,3 +188,14 @@ def test_event_ids_follow_load_order_over_passes_and_tasks(spark):
     rows = wh.ledger().orderBy("etl_run_id", *etl.load_order()).collect()
     assert [r.event_id for r in rows] == list(range(1, 62))
     assert [r.source_ref for r in rows[-2:]] == ["STORE:receipt 99 line 1", "STORE:receipt 100 line 1"]
+
+
+def test_columns_that_hardly_repeat_are_stored_without_dictionaries(spark):
+    wh = Warehouse.fresh(spark, "test")
+    run_etl(spark, build_tables(spark), wh)
+    for table in ("settled", "ledger", "quarantine"):
+        files = list(Path(wh.path(table).removeprefix("file:")).rglob("*.parquet"))
+        groups = [meta.row_group(i) for meta in map(pq.read_metadata, files) for i in range(meta.num_row_groups)]
+        columns = [group.column(i) for group in groups for i in range(group.num_columns)]
+        unique = [c for c in columns if c.path_in_schema in ("source_ref", "event_ts", "arrival_ts", "event_id")]
+        assert unique and not [c.path_in_schema for c in unique if c.has_dictionary_page], table
