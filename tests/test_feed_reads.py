@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfline.jobs import reporting
+from shelfline.jobs import loading, reporting
 
 
 def till_reads(report) -> int:
@@ -32,3 +32,9 @@ def test_refresh_load_computes_the_ledger_once(spark, sf_small, monkeypatch):
 
 def test_blocked_detail_reads_the_till_feed_for_causes_only(spark, sf_small):
     assert till_reads(reporting.blocked_detail(spark, sf_small)) == 2
+
+
+def test_till_lines_are_compared_without_copying_them(spark, sf_small):
+    """Copies of a till line are found by a window; an aggregate would copy all values of each line."""
+    plan = loading.stage_sale_lines(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
