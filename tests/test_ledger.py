@@ -199,3 +199,13 @@ def test_columns_that_hardly_repeat_are_stored_without_dictionaries(spark):
         columns = [group.column(i) for group in groups for i in range(group.num_columns)]
         unique = [c for c in columns if c.path_in_schema in ("source_ref", "event_ts", "arrival_ts", "event_id")]
         assert unique and not [c.path_in_schema for c in unique if c.has_dictionary_page], table
+
+
+def test_references_keep_their_part(spark):
+    """A standing warehouse finds a row again only in the part that it was stored in."""
+    refs = [f"STORE:receipt {n} line 1" for n in (7, 999, -1234, 1000, 12345, 7000000001000, "null")] + [
+        "STORE:order 1000000009000 line 2 held", "ONLINE:checkout attempt 3000000000040 item P1", "SUPPLY:supplier S line 1 order PO-1 line 2", "other"]
+    rows = spark.createDataFrame([(r,) for r in refs], "ref string")
+    by_pattern = F.regexp_replace(F.regexp_extract("ref", "^(.*?) (?:line|item) ", 1), r"\d{1,3}$", "")
+    parts = rows.select(plan.part_of(F.col("ref")).alias("part"), F.pmod(F.xxhash64(by_pattern), F.lit(plan.PARTS)).alias("expected")).collect()
+    assert [r.part for r in parts] == [r.expected for r in parts]
