@@ -58,7 +58,7 @@ def normalise_batch(batch: DataFrame) -> DataFrame:
 
     feeds = etl.StagedFeeds(
         staging.sale_lines_as_sent(rows("till_lines")),
-        staging.stage_delivery_lines(rows("delivery_lines")),
+        staging.delivery_lines_as_sent(rows("delivery_lines")),
         staging.stage_reservation_changes(rows("reservations")),
         staging.stage_checkout_items(rows("checkout_lines")),
     )

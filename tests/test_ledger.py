@@ -209,3 +209,30 @@ def test_references_keep_their_part(spark):
     by_pattern = F.regexp_replace(F.regexp_extract("ref", "^(.*?) (?:line|item) ", 1), r"\d{1,3}$", "")
     parts = rows.select(plan.part_of(F.col("ref")).alias("part"), F.pmod(F.xxhash64(by_pattern), F.lit(plan.PARTS)).alias("expected")).collect()
     assert [r.part for r in parts] == [r.expected for r in parts]
+
+
+def test_sorts_stay_small_and_events_follow_no_item_lookup(spark, monkeypatch):
+    """Many rows are split over more tasks, and a long item list doesn't make a pass shuffle all events by item."""
+    monkeypatch.setattr(plan, "TASK_ROWS", 100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    conformed = []
+    real = etl.conform_events
+    monkeypatch.setattr(etl, "conform_events", lambda *args, **kwargs: conformed.append(real(*args, **kwargs)) or conformed[-1])
+    sale = lambda number: (number, 1, "101", 1, t(3), "P2" if number % 50 == 0 else "P1", 1, Decimal("10.00"), t(3, number % 20))
+    sales = [sale(n * 701) for n in range(1, 1501)]
+    tables = build_tables(spark).replace(till_lines=spark.createDataFrame(sales + sales[:200], SCHEMAS["till_lines"]))
+    wh = Warehouse.fresh(spark, "test")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert run_etl(spark, tables, wh) == 1
+        plan_text = conformed[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [item_no" not in plan_text
+    sold = wh.ledger().filter("event_type = 'store_sale'")
+    assert sold.count() == sold.select("source_ref").distinct().count() == 1470
+    assert wh.quarantine().filter("item_no = 'P2' and stg_table = 'stg_store_sale_line'").count() == 30
+    for table in ("ledger", "settled"):
+        files = spark.read.parquet(wh.path(table)).groupBy(F.input_file_name()).count()
+        assert files.agg(F.max("count")).first()[0] <= 250, table
+    assert sorted(r.event_id for r in wh.ledger().select("event_id").collect()) == list(range(1, wh.ledger().count() + 1))
